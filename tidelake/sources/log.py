@@ -98,9 +98,14 @@ def parse_strict(df: DataFrame, schema: StructType, keep: tuple[str, ...] = ())
 
     A missing field or JSON null is NULL and other fields are ignored; a value that is not a JSON
     object of these types fails the query.
+
+    The fields are flattened through a generator rather than a projection. The optimizer never
+    pushes a filter on generated columns below the generator, so the strict decode only sees rows
+    that passed the filters beneath it (such as the topic filter): a filter on a decoded field
+    can never make another topic's messages fail this reader.
     """
     parsed = F.from_json(F.col("value").cast("string"), schema, {"mode": "FAILFAST"})
-    return df.select(*keep, parsed.alias("_msg")).select(*keep, "_msg.*")
+    return df.select(*keep, F.inline(F.array(parsed)))
 
 
 def read_typed_topic(
