@@ -87,7 +87,10 @@ def validated_from_raw(raw: DataFrame) -> DataFrame:
 def drain_to_raw(spark: SparkSession, config: ClientsConfig, run_ts: datetime | str) -> None:
     """Process what the log holds into the raw zone and stop; the next drain takes only new messages."""
     prepare_session(spark)
-    stream = raw_rows(read_topics_stream(spark, config.log, config.topic_pattern), run_ts)
+    log = LogSource(path=config.log) if isinstance(config.log, str) else config.log
+    if log.kind == "directory" and not path_exists(spark, log.path):
+        return  # nothing has arrived yet
+    stream = raw_rows(read_topics_stream(spark, log, config.topic_pattern), run_ts)
     start_zone_stream(
         stream, config.raw_path, config.checkpoint("raw"), query_name=None
     ).awaitTermination()
@@ -191,3 +194,39 @@ def rebuild_client_zones(
     write_zone(client_dlq(validated, run_ts), paths["dlq"])
     write_zone(client_processed(validated, run_ts), paths["processed"])
     return paths
+
+
+def snapshot_regressions(final_snapshot: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Clients whose final snapshot row holds an older event than another accepted event of theirs.
+
+    ``candidates`` are every row that competed for the snapshot (the stored rows and all processed
+    rows). Because the snapshot follows processing order, an old event processed late can replace
+    a newer one; this lists, per such client, the kept event and the newest candidate event
+    (greatest event_timestamp, then greatest event_id).
+    """
+    newest = latest_per_key(
+        candidates.where(F.col("event_timestamp").isNotNull()).select(
+            "client_id", "event_id", "event_timestamp"
+        ),
+        ["client_id"],
+        ["event_timestamp", "event_id"],
+    ).select(
+        "client_id",
+        F.col("event_id").alias("newest_event_id"),
+        F.col("event_timestamp").alias("newest_event_timestamp"),
+    )
+    kept = final_snapshot.select(
+        "client_id",
+        F.col("event_id").alias("kept_event_id"),
+        F.col("event_timestamp").alias("kept_event_timestamp"),
+    )
+    regressed = F.col("kept_event_timestamp").isNull() | (
+        F.col("newest_event_timestamp") > F.col("kept_event_timestamp")
+    )
+    return kept.join(newest, "client_id").where(regressed).select(
+        F.col("client_id").cast("int").alias("client_id"),
+        "kept_event_id",
+        "kept_event_timestamp",
+        "newest_event_id",
+        "newest_event_timestamp",
+    )

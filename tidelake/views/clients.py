@@ -289,3 +289,31 @@ def zone_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         "processed_rows",
         ((F.col("dlq_rows") + F.col("processed_rows")) == F.col("raw_rows")).alias("balanced"),
     )
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their names), used to test
+# the views above: each states the same result independently of Spark.
+
+#: Client v1 messages with the log's seven columns.
+CLIENT_MESSAGES_SQL = r"""
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM client_log
+WHERE regexp_full_match(topic, 'clients\.(create|update|delete)\.v1')
+"""
+
+#: Client v1 messages as text: source topic, key, value and log timestamp.
+DECODED_CLIENT_MESSAGES_SQL = r"""
+SELECT topic AS source_topic, decode(key) AS key, decode(value) AS value, "timestamp" AS kafka_timestamp
+FROM client_log
+WHERE regexp_full_match(topic, 'clients\.(create|update|delete)\.v1')
+"""
+
+#: Zero-padded UTC date parts of each client v1 message's log timestamp.
+CLIENT_LOG_DATE_PARTS_SQL = r"""
+SELECT topic, "partition", "offset",
+       strftime("timestamp" AT TIME ZONE 'UTC', '%Y') AS year,
+       strftime("timestamp" AT TIME ZONE 'UTC', '%m') AS month,
+       strftime("timestamp" AT TIME ZONE 'UTC', '%d') AS day
+FROM client_log
+WHERE regexp_full_match(topic, 'clients\.(create|update|delete)\.v1')
+"""

@@ -254,3 +254,55 @@ def preview_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         .awaitTermination()
     )
     return spark.read.schema(SALE_CREATE_SCHEMA).parquet(f"{root}/out")
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their names), used to test
+# the views above: each states the same result independently of Spark. Event seconds are
+# raw_timestamp_sec when present, else timestamp; milliseconds are truncated, never rounded.
+
+_SALE_SECONDS_SQL = r"""
+  SELECT topic, "partition", "offset", "timestamp" AS log_ts,
+         CASE topic WHEN 'sales.create.v1' THEN 'CREATE' WHEN 'sales.update.v1' THEN 'UPDATE'
+                    ELSE 'DELETE' END AS event_type,
+         coalesce(json_extract_string(decode(value), '$.raw_timestamp_sec')::DOUBLE,
+                  json_extract_string(decode(value), '$.timestamp')::DOUBLE) AS seconds
+  FROM sale_log
+  WHERE topic IN ('sales.create.v1', 'sales.update.v1', 'sales.delete.v1')
+"""
+
+#: Event seconds of every sale message and the instant they truncate to.
+SALE_EVENT_INSTANTS_SQL = (
+    "SELECT topic, \"partition\", \"offset\", seconds,\n"
+    "       timezone('UTC', epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT))) AS ts\n"
+    f"FROM ({_SALE_SECONDS_SQL})"
+)
+
+#: Integer UTC year, month and day of every sale message's event time.
+SALE_EVENT_DATE_PARTS_SQL = (
+    "SELECT topic, \"partition\", \"offset\",\n"
+    "       year(epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT)))::INT AS year,\n"
+    "       month(epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT)))::INT AS month,\n"
+    "       day(epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT)))::INT AS day\n"
+    f"FROM ({_SALE_SECONDS_SQL})"
+)
+
+#: Sale events per event-day partition and type, the partition without time included.
+SALES_PARTITION_COUNTS_SQL = (
+    f"SELECT year, month, day, event_type, count(*)::BIGINT AS rows FROM (\n"
+    "  SELECT event_type,\n"
+    "         year(epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT)))::INT AS year,\n"
+    "         month(epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT)))::INT AS month,\n"
+    "         day(epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT)))::INT AS day\n"
+    f"  FROM ({_SALE_SECONDS_SQL})\n"
+    ") GROUP BY year, month, day, event_type"
+)
+
+#: Sale events whose UTC event day differs from their UTC arrival day, with the lag in seconds.
+LATE_SALES_SQL = (
+    "SELECT topic, \"partition\", \"offset\", event_type, ts, log_ts,\n"
+    "       (epoch_us(log_ts) - epoch_us(ts)) / 1000000.0 AS lag_seconds\n"
+    "FROM (\n"
+    "  SELECT *, timezone('UTC', epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT))) AS ts\n"
+    f"  FROM ({_SALE_SECONDS_SQL}) WHERE seconds IS NOT NULL\n"
+    ") WHERE CAST(ts AT TIME ZONE 'UTC' AS DATE) <> CAST(log_ts AT TIME ZONE 'UTC' AS DATE)"
+)
