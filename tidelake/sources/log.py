@@ -116,5 +116,10 @@ def read_typed_topic(
     streaming: bool = False,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One JSON topic as a typed table (or stream) of its fields, decoded strictly."""
-    return parse_strict(read_topic(spark, log, topic, streaming), schema, keep)
+    """One JSON topic as a typed table (or stream) of its fields, decoded strictly.
+
+    Tombstones (messages with a NULL value) carry no event and yield no row; empty or malformed
+    values fail the query.
+    """
+    messages = read_topic(spark, log, topic, streaming).where(F.col("value").isNotNull())
+    return parse_strict(messages, schema, keep)

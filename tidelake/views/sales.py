@@ -137,6 +137,7 @@ def late_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = []
     for op in ("create", "update", "delete"):
         msgs = logsrc.read_topic(spark, _log_path(tables_dir), logsrc.SALES_TOPICS[op], False)
+        msgs = msgs.where(F.col("value").isNotNull())
         msgs = msgs.withColumnRenamed("timestamp", "log_ts")
         typed = logsrc.parse_strict(msgs, _SCHEMAS[op], (*POSITION, "log_ts"))
         parts.append(
@@ -267,7 +268,7 @@ _SALE_SECONDS_SQL = r"""
          coalesce(json_extract_string(decode(value), '$.raw_timestamp_sec')::DOUBLE,
                   json_extract_string(decode(value), '$.timestamp')::DOUBLE) AS seconds
   FROM sale_log
-  WHERE topic IN ('sales.create.v1', 'sales.update.v1', 'sales.delete.v1')
+  WHERE topic IN ('sales.create.v1', 'sales.update.v1', 'sales.delete.v1') AND value IS NOT NULL
 """
 
 #: Event seconds of every sale message and the instant they truncate to.
