@@ -53,7 +53,7 @@ def publish_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     outbox = load(spark, tables_dir, "outbox")
     published = publish(outbox, log_path).select("outbox_id", *_POSITION)
     read = _read_back(spark, log_path)
-    joined = published.join(read, list(_POSITION), "inner").join(
+    joined = published.join(read, list(_POSITION), "left").join(
         outbox.select(*[F.col(c).alias(f"o_{c}") for c in outbox.columns]),
         F.col("outbox_id") == F.col("o_outbox_id"),
     )
@@ -61,7 +61,6 @@ def publish_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     checks = [
         _same(F.col("event_id"), F.col("o_event_id")),
         _same(F.col("timestamp"), F.col("o_event_time")),
-        F.when(is_sales | F.col("topic").endswith("create.v1"), True).otherwise(True),
     ]
     sale_checks = [
         _same(F.col("sale_id"), F.col("o_sale_id")),
@@ -85,6 +84,6 @@ def publish_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         return out
 
     ok = all_of(checks) & F.when(is_sales, all_of(sale_checks)).otherwise(all_of(client_checks))
-    read_ok = joined.select("outbox_id", "topic", ok.alias("read_ok"))
-    # Rows whose message was never read back (on a topic the readers skip) are not reported.
-    return read_ok
+    # A message that no reader returned (its event_id is NULL after the outer join) is not ok.
+    read_back = F.col("event_id").isNotNull() | F.col("o_event_id").isNull()
+    return joined.select("outbox_id", "topic", F.coalesce(ok & read_back, F.lit(False)).alias("read_ok"))
