@@ -241,20 +241,11 @@ def run_continuous(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A separate, self-ending preview of the typed sales create stream, written to a scratch sink."""
-    prepare_session(spark)
     root = new_work_root(spark, "preview")
-    stream = logsrc.read_typed_topic(
-        spark, _log_path(tables_dir), logsrc.SALES_TOPICS["create"], SALE_CREATE_SCHEMA, streaming=True
-    )
-    (
-        stream.writeStream.format("parquet")
-        .option("path", f"{root}/out")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
+    return job.preview_typed_topic(
+        spark, _log_path(tables_dir), logsrc.SALES_TOPICS["create"], SALE_CREATE_SCHEMA,
+        f"{root}/out", f"{root}/checkpoint",
     )
-    return spark.read.schema(SALE_CREATE_SCHEMA).parquet(f"{root}/out")
 
 
 # Reference SQL (DuckDB, over the tables registered as views under their names), used to test
