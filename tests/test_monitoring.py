@@ -117,3 +117,34 @@ def test_retries_counted_in_raw(spark, tables):
     with_values = raw.where(F.col("value").isNotNull()).count()
     unusable = views.unparseable_client_messages(spark, tables).where(F.col("kind") != "null").count()
     assert extra <= with_values - distinct_payloads + unusable
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sales_event_lag_exact(spark, data_root, folder):
+    import json
+
+    from tidelake.views import sales as sales_views
+
+    tables = f"{data_root}/{folder}"
+    groups = defaultdict(lambda: {"lags": [], "untimed": 0})
+    for row in pq.read_table(f"{tables}/sale_log.parquet").to_pylist():
+        if row["topic"] not in ("sales.create.v1", "sales.update.v1", "sales.delete.v1") or row["value"] is None:
+            continue
+        obj = json.loads(row["value"])
+        seconds = obj.get("raw_timestamp_sec")
+        seconds = obj.get("timestamp") if seconds is None else seconds
+        log_ts = rules.utc(row["timestamp"])
+        g = groups[(row["topic"], log_ts.date())]
+        if seconds is None:
+            g["untimed"] += 1
+        else:
+            g["lags"].append(int(log_ts.timestamp() * 1000) / 1000.0 - float(seconds))
+    got = {(r.source_topic, r.arrival_date): r for r in sales_views.sales_event_lag(spark, tables).collect()}
+    assert set(got) == set(groups)
+    for key, g in groups.items():
+        r, lags = got[key], g["lags"]
+        assert (r.events, r.untimed_events) == (len(lags), g["untimed"])
+        if lags:
+            assert r.min_lag == min(lags) and r.max_lag == max(lags)
+            assert math.isclose(r.avg_lag, sum(lags) / len(lags), rel_tol=1e-12, abs_tol=1e-6)
+            assert r.late_events == sum(x > 3600 for x in lags) and r.early_events == sum(x < 0 for x in lags)

@@ -24,6 +24,7 @@ from tidelake.sources import log as logsrc
 from tidelake.streaming.runner import await_caught_up, stop_all
 from tidelake.sources.tables import declared_columns, ensure_sales_tables as ensure_tables
 from tidelake.views import table_path
+from tidelake.views.monitoring import LATE_AFTER_SECONDS
 
 POSITION = ("topic", "partition", "offset")
 _SCHEMAS = {"create": SALE_CREATE_SCHEMA, "update": SALE_UPDATE_SCHEMA, "delete": SALE_DELETE_SCHEMA}
@@ -154,6 +155,35 @@ def late_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sales_event_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far sales event time trails arrival, per topic and UTC arrival day.
+
+    ``events`` counts messages with an event time; ``untimed_events`` those without one, which
+    land in the NULL partition. Lag is the log timestamp minus the event seconds; ``late_events``
+    trail by more than an hour, ``early_events`` claim a later time than their arrival.
+    """
+    prepare_session(spark)
+    parts = []
+    for op in ("create", "update", "delete"):
+        msgs = logsrc.read_topic(spark, _log_path(tables_dir), logsrc.SALES_TOPICS[op], False)
+        msgs = msgs.where(F.col("value").isNotNull()).withColumnRenamed("timestamp", "log_ts")
+        typed = logsrc.parse_strict(msgs, _SCHEMAS[op], ("topic", "log_ts"))
+        parts.append(typed.select("topic", "log_ts", F.coalesce("raw_timestamp_sec", "timestamp").alias("seconds")))
+    events = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    lag = F.unix_millis("log_ts") / F.lit(1000.0) - F.col("seconds")
+    return events.groupBy(
+        F.col("topic").alias("source_topic"), F.to_date("log_ts").alias("arrival_date")
+    ).agg(
+        F.count("seconds").alias("events"),
+        F.count_if(F.col("seconds").isNull()).alias("untimed_events"),
+        F.min(lag).alias("min_lag"),
+        F.max(lag).alias("max_lag"),
+        F.avg(lag).alias("avg_lag"),
+        F.count_if(lag > F.lit(LATE_AFTER_SECONDS)).alias("late_events"),
+        F.count_if(lag < 0).alias("early_events"),
+    )
+
+
 def sales_config(spark: SparkSession, tables_dir: str, label: str) -> job.SalesConfig:
     """A fresh namespace, warehouse folder and checkpoint root over the sale log."""
     root = new_work_root(spark, label)
