@@ -7,7 +7,6 @@ from datetime import datetime
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tidelake.functions import (
     date_parts_int,

@@ -92,3 +92,15 @@ def stop_all(queries: Iterable[StreamingQuery]) -> None:
     """Stop queries; their checkpoints stay, so a restart resumes where they left off."""
     for query in queries:
         query.stop()
+
+
+def commit_history(query: StreamingQuery) -> list[tuple[int, int, str]]:
+    """The micro-batches a query committed in this run: (batch id, input rows, trigger time).
+
+    Batch ids continue across restarts from the same checkpoint, so they number a sink's commits.
+    """
+    out = []
+    for progress in query.recentProgress:
+        if progress.get("numInputRows", 0) > 0:
+            out.append((int(progress["batchId"]), int(progress["numInputRows"]), progress["timestamp"]))
+    return out

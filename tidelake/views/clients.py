@@ -27,7 +27,7 @@ from tidelake.session import new_work_root, prepare_session
 from tidelake.sources import log as logsrc
 from tidelake.sources.snapshot import read_snapshot as read_snap
 from tidelake.sources.snapshot import write_snapshot as write_snap
-from tidelake.sources.zones import read_zone, start_zone_stream, write_zone
+from tidelake.sources.zones import read_zone, write_zone
 from tidelake.views import NEXT_RUN_TS, RUN_TS, load, table_path
 
 POSITION = ("topic", "partition", "offset")

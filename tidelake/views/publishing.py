@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.operators.envelope import decode_envelope, parse_client_events
@@ -42,7 +44,7 @@ def _read_back(spark: SparkSession, log_path: str) -> DataFrame:
     return out
 
 
-def _same(a, b) -> F.Column:
+def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
 
@@ -78,10 +80,7 @@ def publish_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
 
     def all_of(cols):
-        out = cols[0]
-        for c in cols[1:]:
-            out = out & c
-        return out
+        return functools.reduce(lambda a, b: a & b, cols)
 
     ok = all_of(checks) & F.when(is_sales, all_of(sale_checks)).otherwise(all_of(client_checks))
     # A message that no reader returned (its event_id is NULL after the outer join) is not ok.
