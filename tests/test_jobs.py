@@ -185,3 +185,34 @@ def test_publish_round_trip_small(spark, scratch):
     assert list(values[1]) == ["event_id", "client_id", "name", "email", "timestamp"]
     assert values[1]["name"] == "Zoë" and values[3]["new_value"] == 12.5
     assert values[4]["timestamp"] is None and values[4] == values[5]
+
+
+def test_upserting_twice_changes_nothing(spark, scratch, tables):
+    from tidelake.views import clients as views
+
+    root = f"{scratch}/snapshot"
+    write_snapshot(views.stored_snapshot(spark, tables), root)
+    new = views.client_processed(spark, tables)
+    first = clients_job.upsert_latest(spark, new, root)
+    once = read_snapshot(spark, root).data
+    second = clients_job.upsert_latest(spark, new, root)
+    twice = read_snapshot(spark, root).data
+    assert (first, second) == (2, 3)
+    assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+
+
+def test_batch_rebuild_equals_streaming_run(spark, scratch, tables):
+    from tidelake.views import clients as views
+
+    run_ts = "2024-03-16 02:00:00"
+    config = clients_job.ClientsConfig(f"{tables}/client_log.parquet", f"{scratch}/lake", f"{scratch}/ckpt")
+    clients_job.run_clients(spark, config, run_ts, stop_after="processed")
+    paths = clients_job.rebuild_client_zones(spark, config.log, f"{scratch}/rebuilt", run_ts)
+    for zone, schema, streamed in (
+        ("dlq", CLIENT_DLQ_SCHEMA, config.dlq_path),
+        ("processed", CLIENT_PROCESSED_SCHEMA, config.processed_path),
+    ):
+        a, b = read_zone(spark, streamed, schema), read_zone(spark, paths[zone], schema)
+        assert a.count() == b.count() > 0
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    assert views.read_topics_batch(spark, tables).count() == read_zone(spark, config.raw_path, CLIENT_RAW_SCHEMA).count()

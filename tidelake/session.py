@@ -29,13 +29,16 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def shared_checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job state.
 
-    It is read from ``spark.checkpoint.dir``. Only when the session names none (a local test
-    session) is a fresh local folder created and registered, so lineage cuts still work.
+    It is read from ``spark.checkpoint.dir``. Only a local-mode session that names none (a test
+    session) gets a fresh local folder; on a cluster a machine-local folder would not survive the
+    loss of an executor, so an unset folder is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
         root = tempfile.mkdtemp(prefix="tidelake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
