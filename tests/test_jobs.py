@@ -216,3 +216,18 @@ def test_batch_rebuild_equals_streaming_run(spark, scratch, tables):
         assert a.count() == b.count() > 0
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     assert views.read_topics_batch(spark, tables).count() == read_zone(spark, config.raw_path, CLIENT_RAW_SCHEMA).count()
+
+
+def test_rate_limited_drain_commits_in_batches(spark, scratch):
+    from tidelake.sources.log import LogSource
+
+    log_dir = f"{scratch}/log"
+    for i in range(3):
+        _append_log(spark, log_dir, [_client(f"r{i}", i, "x", 1.0)], start_offset=i)
+    config = clients_job.ClientsConfig(
+        LogSource(path=log_dir, options={"maxFilesPerTrigger": "1"}), f"{scratch}/lake", f"{scratch}/ckpt"
+    )
+    clients_job.drain_to_raw(spark, config, "2024-03-02 01:00:00")
+    raw = read_zone(spark, config.raw_path, CLIENT_RAW_SCHEMA)
+    assert raw.count() == 3
+    assert len(spark.read.parquet(config.raw_path).inputFiles()) >= 3

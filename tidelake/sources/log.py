@@ -33,7 +33,9 @@ class LogSource:
     """Where messages come from.
 
     ``kind`` is ``"directory"`` (Parquet log directory at ``path``) or ``"kafka"`` (``options``
-    carries ``kafka.bootstrap.servers`` and any other Kafka source settings).
+    carries ``kafka.bootstrap.servers`` and any other Kafka source settings). ``options`` also
+    carries rate limits, so a first drain of a large retained log commits in bounded
+    micro-batches: ``maxFilesPerTrigger`` for a directory, ``maxOffsetsPerTrigger`` for Kafka.
     """
 
     path: str = ""
@@ -59,7 +61,7 @@ def _read(spark: SparkSession, log: LogSource, streaming: bool, kafka_select: di
         return reader.format("kafka").options(**opts).load()
     if log.kind != "directory":
         raise ValueError(f"unknown log kind: {log.kind}")
-    reader = reader.schema(LOG_SCHEMA)
+    reader = reader.schema(LOG_SCHEMA).options(**log.options)
     path = log.path.rstrip("/")
     if streaming and is_file(spark, path):
         # A streaming file source watches a directory: watch the file's folder for that name only.
