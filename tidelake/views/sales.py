@@ -196,11 +196,16 @@ def sales_config(spark: SparkSession, tables_dir: str, label: str) -> job.SalesC
 
 
 def ensure_sales_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the sales database and tables (twice, to show it is idempotent); report their columns."""
-    prepare_session(spark)
+    """Set up the sales tables as the job does before reading the log, run the job over the
+    whole sale log, and set up again: the second setup must change nothing and keep every row.
+    Reports the declared columns of both tables."""
     config = sales_config(spark, tables_dir, "ensure-sales-tables")
-    ensure_tables(spark, config.namespace, config.warehouse)
+    names = job.run_sales(spark, config)
+    before = {t: spark.table(n).count() for t, n in names.items()}
     names = ensure_tables(spark, config.namespace, config.warehouse)
+    after = {t: spark.table(n).count() for t, n in names.items()}
+    if before != after:
+        raise RuntimeError(f"setting up existing sales tables changed their rows: {before} -> {after}")
     return declared_columns(spark, names)
 
 
