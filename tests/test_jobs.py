@@ -231,3 +231,18 @@ def test_rate_limited_drain_commits_in_batches(spark, scratch):
     raw = read_zone(spark, config.raw_path, CLIENT_RAW_SCHEMA)
     assert raw.count() == 3
     assert len(spark.read.parquet(config.raw_path).inputFiles()) >= 3
+
+
+def test_later_rows_merge_matches_general_merge(spark, scratch, tables):
+    from tidelake.views import clients as views
+
+    new = views.client_processed(spark, tables)
+    results = []
+    for i, later in enumerate((False, True)):
+        root = f"{scratch}/snapshot{i}"
+        write_snapshot(views.stored_snapshot(spark, tables), root)
+        clients_job.upsert_latest(spark, new, root, new_rows_are_later=later)
+        results.append(read_snapshot(spark, root).data)
+    general, fast = results
+    assert general.columns == fast.columns
+    assert general.exceptAll(fast).isEmpty() and fast.exceptAll(general).isEmpty()

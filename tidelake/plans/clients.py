@@ -118,16 +118,29 @@ def upsert_latest(
     snapshot_root: str,
     keys: tuple[str, ...] = ("client_id",),
     order: tuple[str, ...] = CLIENT_ORDER,
+    new_rows_are_later: bool = False,
 ) -> int | None:
     """Merge new rows into the stored snapshot and write the result as a new version.
 
     Whole rows are replaced by processing order and nothing is deleted. With no new rows nothing
     is written and None is returned; otherwise the new version number.
+
+    ``new_rows_are_later`` promises that every new row comes before every stored row in
+    ``order`` (true when the new rows were processed after the snapshot's newest row). Then
+    only the new rows are ranked, and stored rows pass through an anti-join on the keys: the
+    snapshot is neither sorted nor ranked, and when the run's new rows are small the adaptive
+    planner broadcasts them so the snapshot is not shuffled at all.
     """
     if new.isEmpty():
         return None
     stored = read_snapshot(spark, snapshot_root)
-    combined = union_evolving(stored.data, new) if stored.exists else new
+    if not stored.exists:
+        return write_snapshot(latest_per_key(new, keys, order), snapshot_root)
+    if new_rows_are_later:
+        best_new = latest_per_key(new, keys, order)
+        kept = stored.data.join(best_new.select(*keys), list(keys), "left_anti")
+        return write_snapshot(union_evolving(kept, best_new), snapshot_root)
+    combined = union_evolving(stored.data, new)
     return write_snapshot(latest_per_key(combined, keys, order), snapshot_root)
 
 
@@ -151,7 +164,9 @@ def unmerged_processed(spark: SparkSession, config: ClientsConfig) -> DataFrame:
 def refresh_snapshot(spark: SparkSession, config: ClientsConfig) -> int | None:
     """Bring the snapshot up to date with every processed row not yet merged."""
     prepare_session(spark)
-    return upsert_latest(spark, unmerged_processed(spark, config), config.snapshot_root)
+    new = unmerged_processed(spark, config)
+    # Unmerged rows were processed after the snapshot's newest row, so they win for their client.
+    return upsert_latest(spark, new, config.snapshot_root, new_rows_are_later=True)
 
 
 def run_clients(
