@@ -246,3 +246,20 @@ def test_later_rows_merge_matches_general_merge(spark, scratch, tables):
     general, fast = results
     assert general.columns == fast.columns
     assert general.exceptAll(fast).isEmpty() and fast.exceptAll(general).isEmpty()
+
+
+def test_publish_halves_then_run_lands_each_message_once(spark, scratch, tables):
+    outbox = spark.read.parquet(f"{tables}/outbox.parquet")
+    config = clients_job.ClientsConfig(f"{scratch}/log", f"{scratch}/lake", f"{scratch}/ckpt")
+    publish_events(outbox.where(F.col("outbox_id") % 2 == 0), config.log)
+    clients_job.run_clients(spark, config, "2024-03-10 01:00:00")
+    after_first = _zones(spark, config)
+    publish_events(outbox.where(F.col("outbox_id") % 2 == 1), config.log)
+    clients_job.run_clients(spark, config, "2024-03-11 01:00:00")
+    raw, dlq, processed = _zones(spark, config)
+    expected = outbox.where(F.col("domain") == "clients").count()
+    assert raw == expected and dlq + processed == raw
+    assert 0 < after_first[0] < raw
+    ids = read_zone(spark, config.raw_path, CLIENT_RAW_SCHEMA).groupBy("event_id").count()
+    dupes = outbox.where(F.col("domain") == "clients").groupBy("event_id").count().where("count > 1").count()
+    assert ids.where("count > 1").count() == dupes
