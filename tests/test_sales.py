@@ -132,6 +132,10 @@ def _norm(value):
 REFERENCE = [
     ("read_topics_batch", client_views.read_topics_batch, client_views.CLIENT_MESSAGES_SQL),
     ("decode_envelope", client_views.decode_envelope, client_views.DECODED_CLIENT_MESSAGES_SQL),
+    ("parse_client_events", client_views.parse_client_events, client_views.PARSED_CLIENT_EVENTS_SQL),
+    ("is_valid_client_id", client_views.is_valid_client_id, client_views.CLIENT_ID_RULE_SQL),
+    ("conform_sale_create", views.conform_sale_create, views.CONFORMED_SALE_CREATES_SQL),
+    ("conform_sale_delete", views.conform_sale_delete, views.CONFORMED_SALE_DELETES_SQL),
     ("date_parts_padded", client_views.date_parts_padded, client_views.CLIENT_LOG_DATE_PARTS_SQL),
     ("unparseable_client_messages", monitoring_views.unparseable_client_messages,
      monitoring_views.UNPARSEABLE_CLIENT_MESSAGES_SQL),
@@ -145,7 +149,7 @@ REFERENCE = [
 
 
 @pytest.mark.parametrize("name,view,sql", REFERENCE, ids=[r[0] for r in REFERENCE])
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_against_reference_sql(spark, data_root, folder, name, view, sql):
     tables = f"{data_root}/{folder}"
     df = view(spark, tables)

@@ -317,3 +317,38 @@ SELECT topic, "partition", "offset",
 FROM client_log
 WHERE regexp_full_match(topic, 'clients\.(create|update|delete)\.v1')
 """
+
+# A JSON member as a 32-bit integer, NULL when absent, not an integer or out of range; and as a
+# double, NULL when absent or not a number. Values that are not JSON objects give NULL.
+_CLIENT_FIELDS_SQL = r"""
+  SELECT *,
+    CASE WHEN try(json_type(decode(value))) = 'OBJECT' THEN decode(value) END AS obj
+  FROM client_log
+  WHERE regexp_full_match(topic, 'clients\.(create|update|delete)\.v1')
+"""
+
+#: Client v1 messages with their five JSON fields parsed permissively.
+PARSED_CLIENT_EVENTS_SQL = (
+    "SELECT topic AS source_topic, decode(key) AS key, decode(value) AS value,\n"
+    "       \"timestamp\" AS kafka_timestamp,\n"
+    "       json_extract_string(obj, '$.event_id') AS event_id,\n"
+    "       CASE WHEN json_type(obj, '$.client_id') IN ('BIGINT', 'UBIGINT')\n"
+    "             AND json_extract_string(obj, '$.client_id')::HUGEINT BETWEEN -2147483648 AND 2147483647\n"
+    "            THEN json_extract_string(obj, '$.client_id')::INTEGER END AS client_id,\n"
+    "       json_extract_string(obj, '$.name') AS name,\n"
+    "       json_extract_string(obj, '$.email') AS email,\n"
+    "       CASE WHEN json_type(obj, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE')\n"
+    "            THEN json_extract_string(obj, '$.timestamp')::DOUBLE END AS event_timestamp\n"
+    f"FROM ({_CLIENT_FIELDS_SQL})"
+)
+
+#: The client-id rule per client v1 message.
+CLIENT_ID_RULE_SQL = (
+    "SELECT topic, \"partition\", \"offset\", client_id, client_id IS NOT NULL AS client_id_ok FROM (\n"
+    "  SELECT topic, \"partition\", \"offset\",\n"
+    "         CASE WHEN json_type(obj, '$.client_id') IN ('BIGINT', 'UBIGINT')\n"
+    "               AND json_extract_string(obj, '$.client_id')::HUGEINT BETWEEN -2147483648 AND 2147483647\n"
+    "              THEN json_extract_string(obj, '$.client_id')::INTEGER END AS client_id\n"
+    f"  FROM ({_CLIENT_FIELDS_SQL})\n"
+    ")"
+)

@@ -333,3 +333,41 @@ LATE_SALES_SQL = (
     f"  FROM ({_SALE_SECONDS_SQL}) WHERE seconds IS NOT NULL\n"
     ") WHERE CAST(ts AT TIME ZONE 'UTC' AS DATE) <> CAST(log_ts AT TIME ZONE 'UTC' AS DATE)"
 )
+
+_CONFORMED_SQL = r"""
+SELECT json_extract_string(v, '$.event_id') AS event_id,
+       json_extract_string(v, '$.sale_id')::INTEGER AS sale_id,
+       {client_id} AS client_id, {price} AS price, {items} AS items,
+       NULL::VARCHAR AS changed_field, NULL::VARCHAR AS new_value, {reason} AS reason,
+       '{event_type}' AS event_type,
+       epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT)) AS "timestamp",
+       year(epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT)))::INT AS year,
+       month(epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT)))::INT AS month,
+       day(epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT)))::INT AS day
+FROM (
+  SELECT decode(value) AS v,
+         coalesce(json_extract_string(decode(value), '$.raw_timestamp_sec')::DOUBLE,
+                  json_extract_string(decode(value), '$.timestamp')::DOUBLE) AS seconds
+  FROM sale_log WHERE topic = '{topic}' AND value IS NOT NULL
+)
+"""
+
+#: Sales creates in the unified typed shape (time as UTC wall time, milliseconds truncated).
+CONFORMED_SALE_CREATES_SQL = _CONFORMED_SQL.format(
+    client_id="json_extract_string(v, '$.client_id')::INTEGER",
+    price="json_extract_string(v, '$.price')::DOUBLE",
+    items="json_extract_string(v, '$.items')::INTEGER",
+    reason="NULL::VARCHAR",
+    event_type="CREATE",
+    topic="sales.create.v1",
+)
+
+#: Sales deletes in the unified typed shape.
+CONFORMED_SALE_DELETES_SQL = _CONFORMED_SQL.format(
+    client_id="NULL::INTEGER",
+    price="NULL::DOUBLE",
+    items="NULL::INTEGER",
+    reason="json_extract_string(v, '$.reason')",
+    event_type="DELETE",
+    topic="sales.delete.v1",
+)
