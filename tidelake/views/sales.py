@@ -21,8 +21,8 @@ from tidelake.schemas import (
 )
 from tidelake.session import new_work_root, prepare_session
 from tidelake.sources import log as logsrc
-from tidelake.streaming.runner import await_caught_up, stop_all
 from tidelake.sources.tables import declared_columns, ensure_sales_tables as ensure_tables
+from tidelake.streaming.runner import await_caught_up, stop_all
 from tidelake.views import table_path
 from tidelake.views.monitoring import LATE_AFTER_SECONDS
 
@@ -65,23 +65,19 @@ def read_typed_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _typed(spark, tables_dir, "update", ())
 
 
-def _trusted_shape(conformed: DataFrame) -> DataFrame:
-    return ops.sales_trusted(conformed)
-
-
 def conform_sale_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales creates in the unified typed shape."""
-    return _trusted_shape(_conformed(spark, tables_dir, "create"))
+    return ops.sales_trusted(_conformed(spark, tables_dir, "create"))
 
 
 def conform_sale_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales updates in the unified typed shape."""
-    return _trusted_shape(_conformed(spark, tables_dir, "update"))
+    return ops.sales_trusted(_conformed(spark, tables_dir, "update"))
 
 
 def conform_sale_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales deletes in the unified typed shape."""
-    return _trusted_shape(_conformed(spark, tables_dir, "delete"))
+    return ops.sales_trusted(_conformed(spark, tables_dir, "delete"))
 
 
 def epoch_to_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,24 +128,30 @@ def sales_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trusted.groupBy("year", "month", "day", "event_type").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def late_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales events whose UTC event day differs from the day the log received them."""
+def _events_with_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale event with its position, type, arrival (log) time and event seconds."""
     prepare_session(spark)
     parts = []
     for op in ("create", "update", "delete"):
         msgs = logsrc.read_topic(spark, _log_path(tables_dir), logsrc.SALES_TOPICS[op], False)
-        msgs = msgs.where(F.col("value").isNotNull())
-        msgs = msgs.withColumnRenamed("timestamp", "log_ts")
+        msgs = msgs.where(F.col("value").isNotNull()).withColumnRenamed("timestamp", "log_ts")
         typed = logsrc.parse_strict(msgs, _SCHEMAS[op], (*POSITION, "log_ts"))
         parts.append(
             typed.select(
                 *POSITION,
                 F.lit(ops.EVENT_TYPES[op]).alias("event_type"),
-                to_ts(F.coalesce("raw_timestamp_sec", "timestamp")).alias("ts"),
                 "log_ts",
+                F.coalesce("raw_timestamp_sec", "timestamp").alias("seconds"),
             )
         )
-    events = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def late_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales events whose UTC event day differs from the day the log received them."""
+    events = _events_with_arrival(spark, tables_dir).select(
+        *POSITION, "event_type", to_ts("seconds").alias("ts"), "log_ts"
+    )
     return events.where(F.to_date("ts") != F.to_date("log_ts")).withColumn(
         "lag_seconds", (F.unix_micros("log_ts") - F.unix_micros("ts")) / F.lit(1_000_000.0)
     )
@@ -162,14 +164,7 @@ def sales_event_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     land in the NULL partition. Lag is the log timestamp minus the event seconds; ``late_events``
     trail by more than an hour, ``early_events`` claim a later time than their arrival.
     """
-    prepare_session(spark)
-    parts = []
-    for op in ("create", "update", "delete"):
-        msgs = logsrc.read_topic(spark, _log_path(tables_dir), logsrc.SALES_TOPICS[op], False)
-        msgs = msgs.where(F.col("value").isNotNull()).withColumnRenamed("timestamp", "log_ts")
-        typed = logsrc.parse_strict(msgs, _SCHEMAS[op], ("topic", "log_ts"))
-        parts.append(typed.select("topic", "log_ts", F.coalesce("raw_timestamp_sec", "timestamp").alias("seconds")))
-    events = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    events = _events_with_arrival(spark, tables_dir)
     lag = F.unix_millis("log_ts") / F.lit(1000.0) - F.col("seconds")
     return events.groupBy(
         F.col("topic").alias("source_topic"), F.to_date("log_ts").alias("arrival_date")
