@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: Run time used by the single-run client views: the last scheduled clients run.
+#: Default run time of the single-run client views (each takes ``run_ts`` to override it).
 RUN_TS = "2024-03-16 02:00:00"
-#: A day after it, for the rerun with nothing new.
+#: Default time of the rerun with nothing new, a day later.
 NEXT_RUN_TS = "2024-03-17 02:00:00"
 
 

@@ -85,15 +85,15 @@ def parse_client_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse(decode(_log(spark, tables_dir)))
 
 
-def stamp_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stamp_ingest(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """Parsed client rows with the run's ingest time and its date parts: the raw zone's rows."""
-    return stamp_ingest_op(parse(decode(_log(spark, tables_dir))), RUN_TS)
+    return stamp_ingest_op(parse(decode(_log(spark, tables_dir))), run_ts)
 
 
-def stamp_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stamp_processed(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """Normalised client rows with the run's processing time and date, by message position."""
     normalized = ops.normalize_client(_parsed_at(spark, tables_dir))
-    return stamp_processed_op(normalized, RUN_TS).select(
+    return stamp_processed_op(normalized, run_ts).select(
         *POSITION, "name", "email", "name_norm", "email_norm", "processed_at", "ingestion_date"
     )
 
@@ -136,24 +136,24 @@ def tag_invalid_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _validated(spark, tables_dir, True).select(*POSITION, "invalid_reason")
 
 
-def client_dlq(spark: SparkSession, tables_dir: str) -> DataFrame:
+def client_dlq(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """Rejected client messages as dead-letter rows of one run."""
-    return ops.client_dlq(_validated(spark, tables_dir), RUN_TS)
+    return ops.client_dlq(_validated(spark, tables_dir), run_ts)
 
 
-def client_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def client_processed(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """Accepted client messages as processed rows of one run."""
-    return ops.client_processed(_validated(spark, tables_dir), RUN_TS)
+    return ops.client_processed(_validated(spark, tables_dir), run_ts)
 
 
-def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_per_key(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """One processed row per client from a single run, by processing order."""
-    return latest(client_processed(spark, tables_dir), ["client_id"], CLIENT_ORDER)
+    return latest(client_processed(spark, tables_dir, run_ts), ["client_id"], CLIENT_ORDER)
 
 
-def union_evolving(spark: SparkSession, tables_dir: str) -> DataFrame:
+def union_evolving(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """The stored snapshot's rows with one run's processed rows, although their columns differ."""
-    return union_ev(stored_snapshot(spark, tables_dir), client_processed(spark, tables_dir))
+    return union_ev(stored_snapshot(spark, tables_dir), client_processed(spark, tables_dir, run_ts))
 
 
 def _seeded_snapshot_root(spark: SparkSession, tables_dir: str, label: str) -> str:
@@ -163,38 +163,38 @@ def _seeded_snapshot_root(spark: SparkSession, tables_dir: str, label: str) -> s
     return root
 
 
-def upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_latest(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """Merge one run's processed rows into the stored snapshot; return the new snapshot."""
     root = _seeded_snapshot_root(spark, tables_dir, "upsert-latest")
-    job.upsert_latest(spark, client_processed(spark, tables_dir), root)
+    job.upsert_latest(spark, client_processed(spark, tables_dir, run_ts), root)
     return read_snap(spark, root).data
 
 
-def write_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_snapshot(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """Write the merged snapshot as a new complete version beside the stored one; read it back."""
-    return upsert_latest(spark, tables_dir)
+    return upsert_latest(spark, tables_dir, run_ts)
 
 
-def write_client_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_client_raw(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """Drain every client message into a new raw zone; return the zone read back."""
     prepare_session(spark)
     root = new_work_root(spark, "write-client-raw")
     config = job.ClientsConfig(table_path(tables_dir, "client_log"), f"{root}/lake", f"{root}/checkpoints")
-    job.drain_to_raw(spark, config, RUN_TS)
+    job.drain_to_raw(spark, config, run_ts)
     return read_zone(spark, config.raw_path, CLIENT_RAW_SCHEMA)
 
 
-def write_client_dlq(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_client_dlq(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """Append one run's rejected rows to a new DLQ zone (skipped when none); read it back."""
     path = f"{new_work_root(spark, 'write-client-dlq')}/dlq/clients"
-    write_zone(client_dlq(spark, tables_dir), path)
+    write_zone(client_dlq(spark, tables_dir, run_ts), path)
     return read_zone(spark, path, CLIENT_DLQ_SCHEMA)
 
 
-def write_client_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_client_processed(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """Append one run's accepted rows to a new processed zone (skipped when none); read it back."""
     path = f"{new_work_root(spark, 'write-client-processed')}/processed/clients"
-    write_zone(client_processed(spark, tables_dir), path)
+    write_zone(client_processed(spark, tables_dir, run_ts), path)
     return read_zone(spark, path, CLIENT_PROCESSED_SCHEMA)
 
 
@@ -206,11 +206,11 @@ def clients_config(spark: SparkSession, tables_dir: str, label: str) -> job.Clie
     return config
 
 
-def run_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_clients(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """One full clients run over the whole log; returns the refreshed snapshot."""
     prepare_session(spark)
     config = clients_config(spark, tables_dir, "run-clients")
-    job.run_clients(spark, config, RUN_TS)
+    job.run_clients(spark, config, run_ts)
     return read_snap(spark, config.snapshot_root).data
 
 
@@ -229,14 +229,16 @@ def _snapshot_copy(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
     return spark.read.parquet(root)
 
 
-def run_clients_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_clients_rerun(
+    spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS, next_run_ts: str = NEXT_RUN_TS
+) -> DataFrame:
     """Run the clients job twice on the same log, a day apart; report what the second run added."""
     prepare_session(spark)
     config = clients_config(spark, tables_dir, "run-clients-rerun")
-    job.run_clients(spark, config, RUN_TS)
+    job.run_clients(spark, config, run_ts)
     copies_root = f"{config.lake_root}/first-run-copies"
     first = {z: _snapshot_copy(spark, df, f"{copies_root}/{z}") for z, df in _zone_frames(spark, config).items()}
-    job.run_clients(spark, config, NEXT_RUN_TS)
+    job.run_clients(spark, config, next_run_ts)
     second = _zone_frames(spark, config)
     out = None
     for zone in ("raw", "dlq", "processed", "snapshot"):
@@ -251,11 +253,11 @@ def run_clients_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def rebuild_client_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rebuild_client_zones(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """Rebuild DLQ and processed zones from the whole log into a new root; count what was written."""
     prepare_session(spark)
     root = f"{new_work_root(spark, 'rebuild')}/zones"
-    paths = job.rebuild_client_zones(spark, table_path(tables_dir, "client_log"), root, RUN_TS)
+    paths = job.rebuild_client_zones(spark, table_path(tables_dir, "client_log"), root, run_ts)
     dlq = read_zone(spark, paths["dlq"], CLIENT_DLQ_SCHEMA).groupBy("source_topic", "invalid_reason").count()
     processed = read_zone(spark, paths["processed"], CLIENT_PROCESSED_SCHEMA).groupBy("source_topic").count()
     return dlq.select(
@@ -270,11 +272,11 @@ def rebuild_client_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def zone_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_reconciliation(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """Per client topic: rows in the raw, DLQ and processed zones after one run, and whether they balance."""
     prepare_session(spark)
     config = clients_config(spark, tables_dir, "zone-reconciliation")
-    job.run_clients(spark, config, RUN_TS)
+    job.run_clients(spark, config, run_ts)
     zones = _zone_frames(spark, config)
     counts = [
         zones[z].groupBy("source_topic").agg(F.count(F.lit(1)).alias(f"{z}_rows"))

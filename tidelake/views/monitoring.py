@@ -28,9 +28,9 @@ def _both_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "client_log").unionByName(load(spark, tables_dir, "sale_log"))
 
 
-def dlq_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dlq_reason_summary(spark: SparkSession, tables_dir: str, run_ts: str = client_views.RUN_TS) -> DataFrame:
     """One run's dead letters per source topic and reason, with the distinct clients involved."""
-    dlq = client_views.client_dlq(spark, tables_dir)
+    dlq = client_views.client_dlq(spark, tables_dir, run_ts)
     return dlq.groupBy("source_topic", "invalid_reason").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("client_id").alias("clients")
     )
