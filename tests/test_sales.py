@@ -145,6 +145,8 @@ REFERENCE = [
     ("date_parts_int", views.date_parts_int, views.SALE_EVENT_DATE_PARTS_SQL),
     ("sales_partition_counts", views.sales_partition_counts, views.SALES_PARTITION_COUNTS_SQL),
     ("late_sales", views.late_sales, views.LATE_SALES_SQL),
+    ("sales_daily_summary", views.sales_daily_summary, views.SALES_DAILY_SUMMARY_SQL),
+    ("hot_keys", monitoring_views.hot_keys, monitoring_views.HOT_KEYS_SQL),
 ]
 
 

@@ -21,6 +21,8 @@ LATE_AFTER_SECONDS = 3600
 DISTINCT_RSD = 0.01
 #: Accuracy of the quantile sketch: rank error at most 1/ACCURACY of the row count.
 QUANTILE_ACCURACY = 10_000
+#: Keys listed per domain by the hot-key report.
+HOT_KEYS = 10
 
 
 def _both_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,6 +90,35 @@ def retried_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _top_keys(keyed: DataFrame, domain: str, k: int) -> DataFrame:
+    """The k keys with the most messages (ties by smaller key), with their share of the domain.
+
+    Counting is a partial-aggregated group-by; the top k is an ordered limit, which keeps k rows
+    per partition before merging, so neither step gathers all keys into one task.
+    """
+    counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("messages"))
+    total = keyed.agg(F.count(F.lit(1))).scalar()
+    top = counts.orderBy(F.col("messages").desc(), F.col("key").asc()).limit(k)
+    return top.select(
+        F.lit(domain).alias("domain"),
+        F.col("key").cast("bigint").alias("key"),
+        "messages",
+        (F.col("messages") / total).alias("share"),
+    )
+
+
+def hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest client ids (valid client v1 messages) and sale ids (sales topics), top 10 each,
+    with their share of their domain's keyed messages: the skew the pipelines must absorb."""
+    from tidelake.views import sales as sales_views
+
+    clients = client_views.parse_client_events(spark, tables_dir).where(F.col("client_id").isNotNull())
+    sales = sales_views.sales_trusted(spark, tables_dir).where(F.col("sale_id").isNotNull())
+    return _top_keys(clients.select(F.col("client_id").alias("key")), "clients", HOT_KEYS).unionByName(
+        _top_keys(sales.select(F.col("sale_id").alias("key")), "sales", HOT_KEYS)
+    )
+
+
 def _client_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = client_views.parse_client_events(spark, tables_dir).where(F.col("event_timestamp").isNotNull())
     lag = F.unix_millis("kafka_timestamp") / F.lit(1000.0) - F.col("event_timestamp")
@@ -179,3 +210,37 @@ WHERE value IS NOT NULL AND coalesce(try(json_type(decode(value))), '') = 'OBJEC
 GROUP BY topic, "partition", value
 HAVING count(*) > 1
 """
+
+#: The ten busiest client ids and sale ids with their share of their domain's keyed messages.
+HOT_KEYS_SQL = r"""
+WITH client_objects AS (
+  SELECT CASE WHEN try(json_type(decode(value))) = 'OBJECT' THEN decode(value) END AS obj
+  FROM client_log
+  WHERE regexp_full_match(topic, 'clients\.(create|update|delete)\.v1')
+),
+client_keys AS (
+  SELECT key FROM (
+    SELECT CASE WHEN json_type(obj, '$.client_id') IN ('BIGINT', 'UBIGINT')
+                 AND json_extract_string(obj, '$.client_id')::HUGEINT BETWEEN -2147483648 AND 2147483647
+                THEN json_extract_string(obj, '$.client_id')::INTEGER END AS key
+    FROM client_objects
+  ) WHERE key IS NOT NULL
+),
+sale_keys AS (
+  SELECT json_extract_string(decode(value), '$.sale_id')::INTEGER AS key
+  FROM sale_log
+  WHERE topic IN ('sales.create.v1', 'sales.update.v1', 'sales.delete.v1') AND value IS NOT NULL
+    AND json_extract_string(decode(value), '$.sale_id') IS NOT NULL
+),
+ranked AS (
+  SELECT * FROM (SELECT 'clients' AS domain, key, count(*)::BIGINT AS messages FROM client_keys GROUP BY key
+                 ORDER BY messages DESC, key ASC LIMIT 10)
+  UNION ALL
+  SELECT * FROM (SELECT 'sales' AS domain, key, count(*)::BIGINT AS messages FROM sale_keys GROUP BY key
+                 ORDER BY messages DESC, key ASC LIMIT 10)
+)
+SELECT domain, key::BIGINT AS key, messages,
+       messages / (CASE domain WHEN 'clients' THEN (SELECT count(*) FROM client_keys)
+                               ELSE (SELECT count(*) FROM sale_keys) END)::DOUBLE AS share
+FROM ranked
+"""

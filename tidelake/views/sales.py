@@ -179,6 +179,22 @@ def sales_event_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sales_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day of the trusted log: events by type, the value and items of creates, and the
+    distinct sales and creating clients. Prices are summed as exact two-place decimals."""
+    trusted = sales_trusted(spark, tables_dir)
+    is_create = F.col("event_type") == "CREATE"
+    return trusted.groupBy("year", "month", "day").agg(
+        F.count_if(is_create).alias("creates"),
+        F.count_if(F.col("event_type") == "UPDATE").alias("updates"),
+        F.count_if(F.col("event_type") == "DELETE").alias("deletes"),
+        F.sum(F.when(is_create, F.col("price").cast("decimal(18,2)"))).alias("created_value"),
+        F.sum(F.when(is_create, F.col("items")).cast("bigint")).alias("created_items"),
+        F.count_distinct("sale_id").alias("sales"),
+        F.count_distinct(F.when(is_create, F.col("client_id"))).alias("creating_clients"),
+    )
+
+
 def sales_config(spark: SparkSession, tables_dir: str, label: str) -> job.SalesConfig:
     """A fresh namespace, warehouse folder and checkpoint root over the sale log."""
     root = new_work_root(spark, label)
@@ -366,3 +382,26 @@ CONFORMED_SALE_DELETES_SQL = _CONFORMED_SQL.format(
     event_type="DELETE",
     topic="sales.delete.v1",
 )
+
+#: Per event day: events by type, exact created value and items, distinct sales and creating clients.
+SALES_DAILY_SUMMARY_SQL = (
+    "SELECT year, month, day,\n"
+    "       count(*) FILTER (WHERE event_type = 'CREATE')::BIGINT AS creates,\n"
+    "       count(*) FILTER (WHERE event_type = 'UPDATE')::BIGINT AS updates,\n"
+    "       count(*) FILTER (WHERE event_type = 'DELETE')::BIGINT AS deletes,\n"
+    "       sum(CASE WHEN event_type = 'CREATE' THEN price::DECIMAL(18, 2) END)::DECIMAL(28, 2) AS created_value,\n"
+    "       sum(CASE WHEN event_type = 'CREATE' THEN items END)::BIGINT AS created_items,\n"
+    "       count(DISTINCT sale_id)::BIGINT AS sales,\n"
+    "       count(DISTINCT CASE WHEN event_type = 'CREATE' THEN client_id END)::BIGINT AS creating_clients\n"
+    "FROM (\n"
+    "  SELECT event_type, seconds,\n"
+    "         json_extract_string(decode(value), '$.sale_id')::INTEGER AS sale_id,\n"
+    "         json_extract_string(decode(value), '$.client_id')::INTEGER AS client_id,\n"
+    "         json_extract_string(decode(value), '$.price')::DOUBLE AS price,\n"
+    "         json_extract_string(decode(value), '$.items')::INTEGER AS items,\n"
+    "         year(epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT)))::INT AS year,\n"
+    "         month(epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT)))::INT AS month,\n"
+    "         day(epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT)))::INT AS day\n"
+    f"  FROM ({_SALE_SECONDS_SQL.replace('SELECT topic,', 'SELECT value, topic,', 1)})\n"
+    ") GROUP BY year, month, day"
+)
