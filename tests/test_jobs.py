@@ -263,3 +263,17 @@ def test_publish_halves_then_run_lands_each_message_once(spark, scratch, tables)
     ids = read_zone(spark, config.raw_path, CLIENT_RAW_SCHEMA).groupBy("event_id").count()
     dupes = outbox.where(F.col("domain") == "clients").groupBy("event_id").count().where("count > 1").count()
     assert ids.where("count > 1").count() == dupes
+
+
+def test_malformed_sale_fails_the_job_and_leaves_no_query_running(spark, scratch):
+    config = sales_job.SalesConfig(
+        log=f"{scratch}/log", checkpoint_root=f"{scratch}/ckpt", namespace="sales_failing_test",
+        warehouse=f"{scratch}/warehouse",
+    )
+    _sale_log(spark, config.log, 2, 0)
+    # A message with a quoted sale id, made up for the test: strict decoding must reject it.
+    rows = [(None, b'{"event_id":"bad","sale_id":"7"}', "sales.create.v1", 0, 99, _utc("2024-03-01 00:00:00"), 0)]
+    spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").partitionBy("topic").parquet(config.log)
+    with pytest.raises(Exception):
+        sales_job.run_sales(spark, config)
+    assert not [q for q in spark.streams.active if (q.name or "").startswith(config.namespace)]

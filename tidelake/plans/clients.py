@@ -32,6 +32,7 @@ from tidelake.sources.fs import path_exists
 from tidelake.sources.log import CLIENT_TOPIC_PATTERN, LogSource, read_topics_batch, read_topics_stream
 from tidelake.sources.snapshot import read_snapshot, write_snapshot
 from tidelake.sources.zones import read_zone, read_zone_stream, start_zone_stream, write_zone
+from tidelake.streaming.runner import await_all
 from tidelake.timeutil import as_utc
 
 
@@ -108,8 +109,7 @@ def split_raw(spark: SparkSession, config: ClientsConfig, run_ts: datetime | str
             client_processed(validated, run_ts), config.processed_path, config.checkpoint("processed")
         ),
     ]
-    for query in queries:
-        query.awaitTermination()
+    await_all(queries)
 
 
 def upsert_latest(

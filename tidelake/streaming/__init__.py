@@ -1,5 +1,5 @@
 """Running streaming queries: drain what is available and stop, or run continuously until caught up."""
 
-from tidelake.streaming.runner import await_caught_up, commit_history, drain_once, stop_all
+from tidelake.streaming.runner import await_all, await_caught_up, commit_history, drain_once, stop_all
 
-__all__ = ["await_caught_up", "commit_history", "drain_once", "stop_all"]
+__all__ = ["await_all", "await_caught_up", "commit_history", "drain_once", "stop_all"]

@@ -88,6 +88,22 @@ def await_caught_up(
             time.sleep(poll_seconds)
 
 
+def await_all(queries: Iterable[StreamingQuery]) -> None:
+    """Wait for every self-ending query, then raise the first failure if any.
+
+    Queries that run side by side commit independently; one failing must not leave the others
+    running unobserved, so all are awaited before an error propagates.
+    """
+    errors = []
+    for query in queries:
+        try:
+            query.awaitTermination()
+        except Exception as error:
+            errors.append(error)
+    if errors:
+        raise errors[0]
+
+
 def stop_all(queries: Iterable[StreamingQuery]) -> None:
     """Stop queries; their checkpoints stay, so a restart resumes where they left off."""
     for query in queries:

@@ -22,7 +22,7 @@ from tidelake.schemas import (
 from tidelake.session import new_work_root, prepare_session
 from tidelake.sources import log as logsrc
 from tidelake.sources.tables import declared_columns, ensure_sales_tables as ensure_tables
-from tidelake.streaming.runner import await_caught_up, stop_all
+from tidelake.streaming.runner import await_all, await_caught_up, stop_all
 from tidelake.views import table_path
 from tidelake.views.monitoring import LATE_AFTER_SECONDS
 
@@ -229,9 +229,7 @@ def run_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _run_one_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     config = sales_config(spark, tables_dir, f"insert-{table}")
-    queries = job.start_sales(spark, config, tables=(table,))
-    for query in queries.values():
-        query.awaitTermination()
+    await_all(job.start_sales(spark, config, tables=(table,)).values())
     names = ensure_tables(spark, config.namespace, config.warehouse)
     return spark.table(names[table])
 
