@@ -33,7 +33,7 @@ from tidelake.sources.log import CLIENT_TOPIC_PATTERN, LogSource, read_topics_ba
 from tidelake.sources.snapshot import read_snapshot, write_snapshot
 from tidelake.sources.zones import read_zone, read_zone_stream, start_zone_stream, write_zone
 from tidelake.streaming.runner import await_all
-from tidelake.timeutil import as_utc
+from tidelake.timeutil import as_utc, from_epoch_micros
 
 
 @dataclass(frozen=True)
@@ -150,14 +150,15 @@ def unmerged_processed(spark: SparkSession, config: ClientsConfig) -> DataFrame:
     stored = read_snapshot(spark, config.snapshot_root)
     if not stored.exists:
         return processed
-    newest = stored.data.agg(F.max("processed_at").alias("m")).first()["m"]
+    # The instant crosses to the driver as epoch microseconds, never as a local-time datetime.
+    newest = stored.data.agg(F.max(F.unix_micros("processed_at")).alias("m")).first()["m"]
     if newest is None:
         return processed
-    newest = as_utc(newest)
-    day = f"{newest:%Y%m%d}"
+    day = f"{from_epoch_micros(newest):%Y%m%d}"
     # The date parts are partition columns: this prunes the days already merged.
     return processed.where(
-        (F.concat("year", "month", "day") >= F.lit(day)) & (F.col("processed_at") > F.lit(newest))
+        (F.concat("year", "month", "day") >= F.lit(day))
+        & (F.col("processed_at") > F.timestamp_micros(F.lit(newest)))
     )
 
 

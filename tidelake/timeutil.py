@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def epoch_micros(value: datetime | str) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
+def from_epoch_micros(micros: int) -> datetime:
+    """An aware UTC datetime from epoch microseconds."""
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+
+
 def run_ts_literal(value: datetime | str) -> Column:
     """A timestamp literal for a run time, independent of the Python process's local zone."""
     return F.timestamp_micros(F.lit(epoch_micros(value)))
