@@ -47,3 +47,21 @@ def test_file_system_helpers(spark, tables, scratch):
     assert not path_exists(spark, f"{scratch}/missing")
     assert list_child_dirs(spark, f"{scratch}/missing") == []
     assert not read_snapshot(spark, f"{scratch}/missing").exists
+
+
+def test_zone_writers_skip_empty_batches_and_stream(spark, scratch):
+    from tidelake.schemas import CLIENT_DLQ_SCHEMA
+    from tidelake.sources.zones import read_zone, write_client_dlq
+
+    empty = spark.createDataFrame([], CLIENT_DLQ_SCHEMA)
+    assert write_client_dlq(empty, f"{scratch}/dlq") is False
+    assert not path_exists(spark, f"{scratch}/dlq")
+    row = spark.createDataFrame(
+        [("e", 1, "n", None, "{}", "invalid_name", None, "clients.update.v1", "2024", "03", "16")], CLIENT_DLQ_SCHEMA
+    )
+    assert write_client_dlq(row, f"{scratch}/dlq") is True
+    row.write.parquet(f"{scratch}/src")
+    stream = spark.readStream.schema(CLIENT_DLQ_SCHEMA).parquet(f"{scratch}/src")
+    write_client_dlq(stream, f"{scratch}/dlq2", f"{scratch}/ckpt").awaitTermination()
+    assert read_zone(spark, f"{scratch}/dlq", CLIENT_DLQ_SCHEMA).count() == 1
+    assert read_zone(spark, f"{scratch}/dlq2", CLIENT_DLQ_SCHEMA).collect() == row.collect()

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidelake.functions.dates import date_parts_int, epoch_to_timestamp, to_utc_wall_time
 from tidelake.schemas import SALES_RAW_SCHEMA, SALES_TRUSTED_SCHEMA
+from tidelake.sources.log import parse_strict
 
 #: Event type tag per operation.
 EVENT_TYPES = {"create": "CREATE", "update": "UPDATE", "delete": "DELETE"}
@@ -35,6 +37,15 @@ _TYPED = [
 ]
 
 
+def parse_sales_events(messages: DataFrame, schema: StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decode one sales topic's messages strictly with its own schema.
+
+    A missing field or JSON null is NULL; a message that is not a JSON object of these types
+    fails the query. ``keep`` carries log columns (such as the message position) alongside.
+    """
+    return parse_strict(messages, schema, keep)
+
+
 def event_seconds(df: DataFrame) -> Column:
     """Event time in epoch seconds: ``raw_timestamp_sec`` when not NULL, else ``timestamp``."""
     return F.coalesce(df["raw_timestamp_sec"], df["timestamp"])

@@ -31,7 +31,14 @@ from tidelake.session import prepare_session
 from tidelake.sources.fs import path_exists
 from tidelake.sources.log import CLIENT_TOPIC_PATTERN, LogSource, read_topics_batch, read_topics_stream
 from tidelake.sources.snapshot import read_snapshot, write_snapshot
-from tidelake.sources.zones import read_zone, read_zone_stream, start_zone_stream, write_zone
+from tidelake.sources.zones import (
+    read_zone,
+    read_zone_stream,
+    write_client_dlq,
+    write_client_processed,
+    write_client_raw,
+    write_zone,
+)
 from tidelake.streaming.runner import await_all
 from tidelake.timeutil import as_utc, from_epoch_micros
 
@@ -92,9 +99,7 @@ def drain_to_raw(spark: SparkSession, config: ClientsConfig, run_ts: datetime |
     if log.kind == "directory" and not path_exists(spark, log.path):
         return  # nothing has arrived yet
     stream = raw_rows(read_topics_stream(spark, log, config.topic_pattern), run_ts)
-    start_zone_stream(
-        stream, config.raw_path, config.checkpoint("raw"), query_name=None
-    ).awaitTermination()
+    write_client_raw(stream, config.raw_path, config.checkpoint("raw")).awaitTermination()
 
 
 def split_raw(spark: SparkSession, config: ClientsConfig, run_ts: datetime | str) -> None:
@@ -104,8 +109,8 @@ def split_raw(spark: SparkSession, config: ClientsConfig, run_ts: datetime | str
         return
     validated = validated_from_raw(read_zone_stream(spark, config.raw_path, CLIENT_RAW_SCHEMA))
     queries = [
-        start_zone_stream(client_dlq(validated, run_ts), config.dlq_path, config.checkpoint("dlq")),
-        start_zone_stream(
+        write_client_dlq(client_dlq(validated, run_ts), config.dlq_path, config.checkpoint("dlq")),
+        write_client_processed(
             client_processed(validated, run_ts), config.processed_path, config.checkpoint("processed")
         ),
     ]

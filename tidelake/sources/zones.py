@@ -7,6 +7,8 @@ write into a new root instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -32,10 +34,7 @@ def write_zone(df: DataFrame, path: str, partition_by: tuple[str, ...] = DATE_PA
 
     Returns whether anything was written. A skipped write creates no directory or file.
     """
-    if df.isEmpty():
-        return False
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return True
+    return skip_if_empty(df, lambda d: d.write.mode("append").partitionBy(*partition_by).parquet(path))
 
 
 def start_zone_stream(
@@ -62,3 +61,41 @@ def start_zone_stream(
     if query_name:
         writer = writer.queryName(query_name)
     return writer.start()
+
+
+def skip_if_empty(df: DataFrame, write: Callable[[DataFrame], object]) -> bool:
+    """Run ``write(df)`` unless the batch has no rows; returns whether it ran.
+
+    The check looks for a single row, so it stops at the first non-empty partition.
+    """
+    if df.isEmpty():
+        return False
+    write(df)
+    return True
+
+
+def _zone_write(df: DataFrame, path: str, checkpoint: str | None, trigger: dict | None):
+    if df.isStreaming:
+        if checkpoint is None:
+            raise ValueError("a streaming zone write needs a checkpoint")
+        return start_zone_stream(df, path, checkpoint, trigger=trigger)
+    return write_zone(df, path)
+
+
+def write_client_raw(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every client message, valid or not, to the raw zone by ingest day (streaming)."""
+    return start_zone_stream(stream, path, checkpoint, trigger=trigger)
+
+
+def write_client_dlq(df: DataFrame, path: str, checkpoint: str | None = None, trigger: dict | None = None):
+    """Append rejected rows to the DLQ zone by processing day.
+
+    A stream starts a checkpointed query (returned); a batch is appended unless empty (returns
+    whether it was written).
+    """
+    return _zone_write(df, path, checkpoint, trigger)
+
+
+def write_client_processed(df: DataFrame, path: str, checkpoint: str | None = None, trigger: dict | None = None):
+    """Append accepted rows to the processed zone by processing day, as ``write_client_dlq``."""
+    return _zone_write(df, path, checkpoint, trigger)
