@@ -161,3 +161,37 @@ def test_against_reference_sql(spark, data_root, folder, name, view, sql):
     assert [d[0] for d in result.description] == df.columns
     want = Counter(tuple(_norm(v) for v in r) for r in result.fetchall())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_payloads_against_python(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    members = {
+        "sales.create.v1": ["client_id", "price", "items"],
+        "sales.update.v1": ["changed_field", "new_value"],
+        "sales.delete.v1": ["reason"],
+    }
+    want = {}
+    for row in pq.read_table(f"{tables}/sale_log.parquet").to_pylist():
+        if row["topic"] not in members or row["value"] is None:
+            continue
+        obj = json.loads(row["value"])
+        seconds = obj.get("raw_timestamp_sec")
+        seconds = obj.get("timestamp") if seconds is None else seconds
+        expected = {"event_id": obj.get("event_id"), "sale_id": obj.get("sale_id")}
+        for name in members[row["topic"]]:
+            value = obj.get(name)
+            if name == "new_value" and value is not None:
+                value = str(value) if isinstance(value, int) else repr(float(value))
+            expected[name] = value
+        expected["timestamp"] = seconds
+        want[(row["topic"], row["partition"], row["offset"])] = expected
+    got = {(r.topic, r.partition, r.offset): json.loads(r.payload) for r in views.sales_payload(spark, tables).collect()}
+    assert set(got) == set(want)
+    for key, payload in got.items():
+        assert list(payload) == list(want[key])
+        for name, value in want[key].items():
+            if isinstance(value, float) or isinstance(payload[name], float):
+                assert payload[name] == pytest.approx(value, rel=0, abs=0)
+            else:
+                assert payload[name] == value
