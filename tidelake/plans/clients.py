@@ -140,13 +140,14 @@ def upsert_latest(
         return None
     stored = read_snapshot(spark, snapshot_root)
     if not stored.exists:
-        return write_snapshot(latest_per_key(new, keys, order), snapshot_root)
-    if new_rows_are_later:
+        merged = latest_per_key(new, keys, order)
+    elif new_rows_are_later:
         best_new = latest_per_key(new, keys, order)
         kept = stored.data.join(best_new.select(*keys), list(keys), "left_anti")
-        return write_snapshot(union_evolving(kept, best_new), snapshot_root)
-    combined = union_evolving(stored.data, new)
-    return write_snapshot(latest_per_key(combined, keys, order), snapshot_root)
+        merged = union_evolving(kept, best_new)
+    else:
+        merged = latest_per_key(union_evolving(stored.data, new), keys, order)
+    return write_snapshot(merged, snapshot_root, known_non_empty=True)
 
 
 def unmerged_processed(spark: SparkSession, config: ClientsConfig) -> DataFrame:

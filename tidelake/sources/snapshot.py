@@ -62,12 +62,16 @@ def read_snapshot(spark: SparkSession, root: str) -> SnapshotRead:
     return SnapshotRead(version, spark.read.parquet(version_path(root, version)))
 
 
-def write_snapshot(df: DataFrame, root: str, schema: StructType | None = None) -> int | None:
+def write_snapshot(
+    df: DataFrame, root: str, schema: StructType | None = None, known_non_empty: bool = False
+) -> int | None:
     """Write ``df`` as a new complete version, unless it is empty; returns the new version number.
 
-    ``schema`` optionally casts and orders the columns before writing.
+    ``schema`` optionally casts and orders the columns before writing. ``known_non_empty`` skips
+    the emptiness check when the caller has established it (a merge with new rows), so the
+    merge is not run once just to find a first row.
     """
-    if df.isEmpty():
+    if not known_non_empty and df.isEmpty():
         return None
     spark = df.sparkSession
     existing = _versions(spark, root)
