@@ -277,3 +277,18 @@ def test_malformed_sale_fails_the_job_and_leaves_no_query_running(spark, scratch
     with pytest.raises(Exception):
         sales_job.run_sales(spark, config)
     assert not [q for q in spark.streams.active if (q.name or "").startswith(config.namespace)]
+
+
+def test_command_line_runs_both_jobs(spark, scratch, tables):
+    from tidelake.__main__ import main
+
+    out = main([
+        "clients", "--log", f"{tables}/client_log.parquet", "--lake", f"{scratch}/lake",
+        "--checkpoints", f"{scratch}/ckpt", "--run-ts", "2024-03-16 02:00:00",
+    ])
+    assert out["snapshot_version"] == 1
+    out = main([
+        "sales", "--log", f"{tables}/sale_log.parquet", "--checkpoints", f"{scratch}/sales-ckpt",
+        "--warehouse", f"{scratch}/wh", "--namespace", "sales_cli_test",
+    ])
+    assert spark.table(out["tables"]["sales_trusted"]).count() > 0
