@@ -292,3 +292,12 @@ def test_command_line_runs_both_jobs(spark, scratch, tables):
         "--warehouse", f"{scratch}/wh", "--namespace", "sales_cli_test",
     ])
     assert spark.table(out["tables"]["sales_trusted"]).count() > 0
+
+
+def test_zone_files_accounts_for_every_row(spark, tables):
+    from tidelake.views import clients as views
+
+    rows = {r.zone: r for r in views.zone_files(spark, tables).collect()}
+    messages = views.read_topics_batch(spark, tables).count()
+    assert rows["raw"].rows == messages == rows["dlq"].rows + rows["processed"].rows
+    assert all(r.files >= 1 and (r.year, r.month, r.day) == ("2024", "03", "16") for r in rows.values())

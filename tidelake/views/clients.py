@@ -293,6 +293,22 @@ def zone_reconciliation(spark: SparkSession, tables_dir: str, run_ts: str = RUN_
     )
 
 
+
+def zone_files(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
+    """Rows and data files per zone and day partition after one run, to watch small-file growth."""
+    prepare_session(spark)
+    config = clients_config(spark, tables_dir, "zone-files")
+    job.run_clients(spark, config, run_ts)
+    zones = _zone_frames(spark, config)
+    frames = [
+        zones[z]
+        .select(F.lit(z).alias("zone"), "year", "month", "day", F.input_file_name().alias("file"))
+        .groupBy("zone", "year", "month", "day")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("file").alias("files"))
+        for z in ("raw", "dlq", "processed")
+    ]
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
 # Reference SQL (DuckDB, over the tables registered as views under their names), used to test
 # the views above: each states the same result independently of Spark.
 
