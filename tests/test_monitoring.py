@@ -148,3 +148,17 @@ def test_sales_event_lag_exact(spark, data_root, folder):
             assert r.min_lag == min(lags) and r.max_lag == max(lags)
             assert math.isclose(r.avg_lag, sum(lags) / len(lags), rel_tol=1e-12, abs_tol=1e-6)
             assert r.late_events == sum(x > 3600 for x in lags) and r.early_events == sum(x < 0 for x in lags)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_dlq_reason_summary_against_python(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    rows, clients = defaultdict(int), defaultdict(set)
+    for row, parsed in _client_rows(tables):
+        reason = rules.invalid_reason(parsed)
+        if reason is not None:
+            rows[(row["topic"], reason)] += 1
+            if parsed["client_id"] is not None:
+                clients[(row["topic"], reason)].add(parsed["client_id"])
+    got = {(r.source_topic, r.invalid_reason): (r.rows, r.clients) for r in views.dlq_reason_summary(spark, tables).collect()}
+    assert got == {k: (n, len(clients[k])) for k, n in rows.items()}

@@ -195,3 +195,25 @@ def test_payloads_against_python(spark, data_root, folder):
                 assert payload[name] == pytest.approx(value, rel=0, abs=0)
             else:
                 assert payload[name] == value
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_latest_sale_event_against_python(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    rows = list(_python_trusted(tables).elements())
+    best = {}
+    for row in rows:
+        key = (row[9] is not None, row[9] or datetime.min, row[0] is not None, row[0] or "")
+        if row[1] not in best or key > best[row[1]][0]:
+            best[row[1]] = (key, row)
+    got = {r.sale_id: tuple(r) for r in views.latest_sale_event(spark, tables).collect()}
+    assert got == {k: v[1] for k, v in best.items()}
+
+
+def test_streamed_outputs_equal_batch_views(spark, tables):
+    streamed = views.run_sales(spark, tables)
+    batch = views.sales_trusted(spark, tables)
+    assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
+    preview = views.preview_stream(spark, tables)
+    typed = read_typed_topic(spark, f"{tables}/sale_log.parquet", TOPIC["create"], SALE_CREATE_SCHEMA)
+    assert preview.exceptAll(typed).isEmpty() and typed.exceptAll(preview).isEmpty()
