@@ -32,3 +32,30 @@ def test_decoded_field_filters_stay_above_the_decoder(spark, tables):
     lines = [ln.strip(" :+-") for ln in plan.splitlines()]
     generate = next(i for i, ln in enumerate(lines) if ln.startswith("Generate"))
     assert lines[generate - 1].startswith("Filter")
+
+
+def test_unified_sales_scans_the_log_once(spark, tables):
+    df = sales_views.all_sales(spark, tables)
+    physical = _plan(df)
+    assert physical.count("FileScan parquet") == 1 and "Union" not in physical
+    assert physical.count("FAILFAST") == 3
+
+
+def test_each_decoder_sees_only_its_topic(spark):
+    from pyspark.sql import functions as F
+
+    from tidelake.operators.sales import conform_sales
+    from tidelake.plans.sales import SALE_SCHEMAS
+    from tidelake.schemas import LOG_SCHEMA
+    from tidelake.sources.log import SALES_TOPICS
+
+    # Made-up messages: the delete carries a quoted price that the create schema cannot read.
+    rows = [
+        (None, b'{"event_id":"c","sale_id":1,"price":2.5,"timestamp":1.0}', "sales.create.v1", 0, 0, None, 0),
+        (None, b'{"event_id":"d","sale_id":1,"price":"abc","reason":"r","timestamp":2.0}', "sales.delete.v1", 0, 1, None, 0),
+    ]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    unified = conform_sales(log, SALES_TOPICS, SALE_SCHEMAS)
+    assert sorted(r.event_type for r in unified.collect()) == ["CREATE", "DELETE"]
+    assert [r.reason for r in unified.where(F.col("event_type") == "DELETE").collect()] == ["r"]
+    assert [r.price for r in unified.where(F.col("price") > 1).collect()] == [2.5]

@@ -101,6 +101,74 @@ def conform_sale_delete(typed: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     return conform_sale(typed, "delete", keep)
 
 
+def conform_sales(messages: DataFrame, topics: dict[str, str], schemas: dict[str, StructType]) -> DataFrame:
+    """The unified sales view from one scan of the log, without a union.
+
+    ``messages`` holds log rows of the three sales topics (``topics`` maps each operation to its
+    topic, ``schemas`` to its schema). Each value is decoded strictly with its own topic's schema
+    only: the decode of the other two schemas sees NULL. The three decodes are flattened through
+    one generator, a barrier filters never cross, so a filter on a conformed column cannot make a
+    decoder see another topic's messages. Equal to ``all_sales`` over the three conformed topics.
+    """
+    text = F.col("value").cast("string")
+    decoded = [
+        F.from_json(F.when(F.col("topic") == F.lit(topics[op]), text), schemas[op], {"mode": "FAILFAST"}).alias(op)
+        for op in ("create", "update", "delete")
+    ]
+    staged = messages.select("topic", F.inline(F.array(F.struct(*decoded))))
+    c, u, d = F.col("create"), F.col("update"), F.col("delete")
+    is_op = {op: F.col("topic") == F.lit(topics[op]) for op in topics}
+
+    def pick(field: str) -> Column:
+        return F.coalesce(c[field], u[field], d[field])
+
+    seconds = F.coalesce(
+        c["raw_timestamp_sec"], c["timestamp"], u["raw_timestamp_sec"], u["timestamp"],
+        d["raw_timestamp_sec"], d["timestamp"],
+    )
+    ts = epoch_to_timestamp(F.col("_seconds"))
+    payload = None
+    for op, tag in EVENT_TYPES.items():
+        members = [F.col("_event_id").alias("event_id"), F.col("_sale_id").alias("sale_id")]
+        members += [F.col(name) for name in OPERATION_FIELDS[op]]
+        members.append(F.col("_seconds").alias("timestamp"))
+        branch = F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
+        payload = F.when(is_op[op], branch) if payload is None else payload.when(is_op[op], branch)
+    event_type = (
+        F.when(is_op["create"], F.lit(EVENT_TYPES["create"]))
+        .when(is_op["update"], F.lit(EVENT_TYPES["update"]))
+        .when(is_op["delete"], F.lit(EVENT_TYPES["delete"]))
+    )
+    fields = staged.select(
+        "topic",
+        pick("event_id").alias("_event_id"),
+        pick("sale_id").alias("_sale_id"),
+        c["client_id"].alias("client_id"),
+        c["price"].alias("price"),
+        c["items"].alias("items"),
+        u["changed_field"].alias("changed_field"),
+        u["new_value"].alias("new_value"),
+        d["reason"].alias("reason"),
+        seconds.alias("_seconds"),
+    )
+    parts = date_parts_int("timestamp")
+    return (
+        fields.select(
+            F.col("_event_id").alias("event_id"),
+            F.col("_sale_id").alias("sale_id"),
+            "client_id", "price", "items", "changed_field", "new_value", "reason",
+            event_type.alias("event_type"),
+            ts.alias("timestamp"),
+            payload.alias("raw_payload"),
+        )
+        .select(
+            *[c for c in SALES_TRUSTED_SCHEMA.fieldNames() if c not in parts],
+            *[parts[p].alias(p) for p in ("year", "month", "day")],
+            "raw_payload",
+        )
+    )
+
+
 def all_sales(creates: DataFrame, updates: DataFrame, deletes: DataFrame) -> DataFrame:
     """Union of the three conformed branches, keeping duplicates (UNION ALL)."""
     return creates.unionByName(updates).unionByName(deletes)

@@ -95,6 +95,14 @@ def read_topic(spark: SparkSession, log: LogSource | str, topic: str, streaming:
     return df.where(F.col("topic") == F.lit(topic))
 
 
+def read_topic_set(spark: SparkSession, log: LogSource | str, topics, streaming: bool) -> DataFrame:
+    """Every message on any of the given topics (exact names), as one source."""
+    log = _as_source(log)
+    names = sorted(set(topics))
+    df = _read(spark, log, streaming, {"subscribe": ",".join(names)})
+    return df.where(F.col("topic").isin(*names))
+
+
 def parse_strict(df: DataFrame, schema: StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode ``value`` as UTF-8 JSON with ``schema`` and flatten it.
 

@@ -50,7 +50,11 @@ def _conformed(spark: SparkSession, tables_dir: str, operation: str) -> DataFram
 
 
 def _unified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.all_sales(*[_conformed(spark, tables_dir, op) for op in ("create", "update", "delete")])
+    """The unified view from one scan of the sale log (equal to the union of the three branches)."""
+    prepare_session(spark)
+    topics = logsrc.SALES_TOPICS
+    messages = logsrc.read_topic_set(spark, _log_path(tables_dir), topics.values(), False)
+    return ops.conform_sales(messages.where(F.col("value").isNotNull()), topics, _SCHEMAS)
 
 
 def parse_sales_events(spark: SparkSession, tables_dir: str) -> DataFrame:
