@@ -136,6 +136,10 @@ REFERENCE = [
     ("is_valid_client_id", client_views.is_valid_client_id, client_views.CLIENT_ID_RULE_SQL),
     ("conform_sale_create", views.conform_sale_create, views.CONFORMED_SALE_CREATES_SQL),
     ("conform_sale_delete", views.conform_sale_delete, views.CONFORMED_SALE_DELETES_SQL),
+    ("conform_sale_update", views.conform_sale_update, views.CONFORMED_SALE_UPDATES_SQL),
+    ("read_typed_topic", views.read_typed_topic, views.TYPED_SALE_UPDATES_SQL),
+    ("sales_trusted", views.sales_trusted, views.SALES_TRUSTED_SQL),
+    ("latest_sale_event", views.latest_sale_event, views.LATEST_SALE_EVENT_SQL),
     ("date_parts_padded", client_views.date_parts_padded, client_views.CLIENT_LOG_DATE_PARTS_SQL),
     ("unparseable_client_messages", monitoring_views.unparseable_client_messages,
      monitoring_views.UNPARSEABLE_CLIENT_MESSAGES_SQL),

@@ -407,3 +407,44 @@ SALES_DAILY_SUMMARY_SQL = (
     f"  FROM ({_SALE_SECONDS_SQL.replace('SELECT topic,', 'SELECT value, topic,', 1)})\n"
     ") GROUP BY year, month, day"
 )
+
+# new_value: an integer token as written; any other number in its shortest round-trip form.
+_NEW_VALUE_SQL = (
+    "CASE WHEN json_type(v, '$.new_value') IN ('BIGINT', 'UBIGINT') THEN json_extract_string(v, '$.new_value')\n"
+    "     WHEN json_type(v, '$.new_value') = 'DOUBLE' THEN json_extract_string(v, '$.new_value')::DOUBLE::VARCHAR\n"
+    "     ELSE json_extract_string(v, '$.new_value') END"
+)
+
+#: The sales update topic as a typed table of its JSON fields.
+TYPED_SALE_UPDATES_SQL = (
+    "SELECT json_extract_string(v, '$.event_id') AS event_id,\n"
+    "       json_extract_string(v, '$.sale_id')::INTEGER AS sale_id,\n"
+    "       json_extract_string(v, '$.changed_field') AS changed_field,\n"
+    f"       {_NEW_VALUE_SQL} AS new_value,\n"
+    "       json_extract_string(v, '$.raw_timestamp_sec')::DOUBLE AS raw_timestamp_sec,\n"
+    "       json_extract_string(v, '$.timestamp')::DOUBLE AS \"timestamp\"\n"
+    "FROM (SELECT decode(value) AS v FROM sale_log WHERE topic = 'sales.update.v1' AND value IS NOT NULL)"
+)
+
+#: Sales updates in the unified typed shape.
+CONFORMED_SALE_UPDATES_SQL = (
+    "SELECT event_id, sale_id, NULL::INTEGER AS client_id, NULL::DOUBLE AS price, NULL::INTEGER AS items,\n"
+    "       changed_field, new_value, NULL::VARCHAR AS reason, 'UPDATE' AS event_type,\n"
+    "       epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT)) AS \"timestamp\",\n"
+    "       year(epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT)))::INT AS year,\n"
+    "       month(epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT)))::INT AS month,\n"
+    "       day(epoch_ms(CAST(trunc(seconds * 1000) AS BIGINT)))::INT AS day\n"
+    f"FROM (SELECT *, coalesce(raw_timestamp_sec, \"timestamp\") AS seconds FROM ({TYPED_SALE_UPDATES_SQL}))"
+)
+
+#: The trusted sales event log: every create, update and delete in the unified typed shape.
+SALES_TRUSTED_SQL = (
+    f"{CONFORMED_SALE_CREATES_SQL}\nUNION ALL\n{CONFORMED_SALE_UPDATES_SQL}\nUNION ALL\n{CONFORMED_SALE_DELETES_SQL}"
+)
+
+#: Each sale's latest trusted event by event time, then event id; NULLs lose.
+LATEST_SALE_EVENT_SQL = (
+    f"SELECT * FROM ({SALES_TRUSTED_SQL})\n"
+    "QUALIFY row_number() OVER (PARTITION BY sale_id\n"
+    "                           ORDER BY \"timestamp\" DESC NULLS LAST, event_id DESC NULLS LAST) = 1"
+)
