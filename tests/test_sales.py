@@ -140,6 +140,15 @@ REFERENCE = [
     ("read_typed_topic", views.read_typed_topic, views.TYPED_SALE_UPDATES_SQL),
     ("sales_trusted", views.sales_trusted, views.SALES_TRUSTED_SQL),
     ("latest_sale_event", views.latest_sale_event, views.LATEST_SALE_EVENT_SQL),
+    ("read_topics_stream", client_views.read_topics_stream, client_views.CLIENT_MESSAGES_SQL),
+    ("stamp_ingest", client_views.stamp_ingest, client_views.STAMPED_CLIENT_EVENTS_SQL),
+    ("write_client_raw", client_views.write_client_raw, client_views.STAMPED_CLIENT_EVENTS_SQL),
+    ("run_sales", views.run_sales, views.SALES_TRUSTED_SQL),
+    ("insert_sales_trusted", views.insert_sales_trusted, views.SALES_TRUSTED_SQL),
+    ("run_continuous", views.run_continuous, views.SALES_TRUSTED_SQL),
+    ("preview_stream", views.preview_stream, views.TYPED_SALE_CREATES_SQL),
+    ("parse_sales_events", views.parse_sales_events, views.PARSED_SALE_EVENTS_SQL),
+    ("fan_out", views.fan_out, views.FAN_OUT_SQL),
     ("date_parts_padded", client_views.date_parts_padded, client_views.CLIENT_LOG_DATE_PARTS_SQL),
     ("unparseable_client_messages", monitoring_views.unparseable_client_messages,
      monitoring_views.UNPARSEABLE_CLIENT_MESSAGES_SQL),

@@ -370,3 +370,9 @@ CLIENT_ID_RULE_SQL = (
     f"  FROM ({_CLIENT_FIELDS_SQL})\n"
     ")"
 )
+
+#: Parsed client v1 messages stamped with the default run's ingest time and its padded date parts.
+STAMPED_CLIENT_EVENTS_SQL = (
+    "SELECT *, TIMESTAMPTZ '2024-03-16 02:00:00+00' AS ingest_ts, '2024' AS year, '03' AS month, '16' AS day\n"
+    f"FROM ({PARSED_CLIENT_EVENTS_SQL})"
+)

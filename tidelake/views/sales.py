@@ -448,3 +448,42 @@ LATEST_SALE_EVENT_SQL = (
     "QUALIFY row_number() OVER (PARTITION BY sale_id\n"
     "                           ORDER BY \"timestamp\" DESC NULLS LAST, event_id DESC NULLS LAST) = 1"
 )
+
+#: The sales create topic as a typed table of its JSON fields.
+TYPED_SALE_CREATES_SQL = (
+    "SELECT json_extract_string(v, '$.event_id') AS event_id,\n"
+    "       json_extract_string(v, '$.sale_id')::INTEGER AS sale_id,\n"
+    "       json_extract_string(v, '$.client_id')::INTEGER AS client_id,\n"
+    "       json_extract_string(v, '$.price')::DOUBLE AS price,\n"
+    "       json_extract_string(v, '$.items')::INTEGER AS items,\n"
+    "       json_extract_string(v, '$.raw_timestamp_sec')::DOUBLE AS raw_timestamp_sec,\n"
+    "       json_extract_string(v, '$.timestamp')::DOUBLE AS \"timestamp\"\n"
+    "FROM (SELECT decode(value) AS v FROM sale_log WHERE topic = 'sales.create.v1' AND value IS NOT NULL)"
+)
+
+#: Every sale message decoded with its topic's schema, by message position.
+PARSED_SALE_EVENTS_SQL = (
+    "SELECT topic, \"partition\", \"offset\",\n"
+    "       json_extract_string(v, '$.event_id') AS event_id,\n"
+    "       json_extract_string(v, '$.sale_id')::INTEGER AS sale_id,\n"
+    "       CASE WHEN topic = 'sales.create.v1' THEN json_extract_string(v, '$.client_id')::INTEGER END AS client_id,\n"
+    "       CASE WHEN topic = 'sales.create.v1' THEN json_extract_string(v, '$.price')::DOUBLE END AS price,\n"
+    "       CASE WHEN topic = 'sales.create.v1' THEN json_extract_string(v, '$.items')::INTEGER END AS items,\n"
+    "       CASE WHEN topic = 'sales.update.v1' THEN json_extract_string(v, '$.changed_field') END AS changed_field,\n"
+    f"       CASE WHEN topic = 'sales.update.v1' THEN {_NEW_VALUE_SQL} END AS new_value,\n"
+    "       CASE WHEN topic = 'sales.delete.v1' THEN json_extract_string(v, '$.reason') END AS reason,\n"
+    "       json_extract_string(v, '$.raw_timestamp_sec')::DOUBLE AS raw_timestamp_sec,\n"
+    "       json_extract_string(v, '$.timestamp')::DOUBLE AS \"timestamp\"\n"
+    "FROM (SELECT topic, \"partition\", \"offset\", decode(value) AS v FROM sale_log\n"
+    "      WHERE topic IN ('sales.create.v1', 'sales.update.v1', 'sales.delete.v1') AND value IS NOT NULL)"
+)
+
+#: Per event type: the rows each sales table holds after the job (both equal the topic's messages).
+FAN_OUT_SQL = r"""
+SELECT CASE topic WHEN 'sales.create.v1' THEN 'CREATE' WHEN 'sales.update.v1' THEN 'UPDATE' ELSE 'DELETE' END
+         AS event_type,
+       count(*)::BIGINT AS raw_rows, count(*)::BIGINT AS trusted_rows, true AS matched
+FROM sale_log
+WHERE topic IN ('sales.create.v1', 'sales.update.v1', 'sales.delete.v1') AND value IS NOT NULL
+GROUP BY 1
+"""
