@@ -17,6 +17,7 @@ from tidelake.schemas import LOG_SCHEMA, SALE_CREATE_SCHEMA, SALE_DELETE_SCHEMA,
 from tidelake.sources.log import parse_strict, read_typed_topic
 from tidelake.views import clients as client_views
 from tidelake.views import monitoring as monitoring_views
+from tidelake.views import publishing as publishing_views
 from tidelake.views import sales as views
 
 SCHEMAS = {"create": SALE_CREATE_SCHEMA, "update": SALE_UPDATE_SCHEMA, "delete": SALE_DELETE_SCHEMA}
@@ -116,7 +117,7 @@ def test_typed_topic_and_branch_law(spark, tables):
 def _duck(tables):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("client_log", "sale_log", "topic_specs"):
+    for name in ("client_log", "sale_log", "topic_specs", "outbox"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables}/{name}.parquet')")
     return con
 
@@ -149,6 +150,8 @@ REFERENCE = [
     ("preview_stream", views.preview_stream, views.TYPED_SALE_CREATES_SQL),
     ("parse_sales_events", views.parse_sales_events, views.PARSED_SALE_EVENTS_SQL),
     ("fan_out", views.fan_out, views.FAN_OUT_SQL),
+    ("ensure_sales_tables", views.ensure_sales_tables, views.SALES_TABLE_COLUMNS_SQL),
+    ("publish_round_trip", publishing_views.publish_round_trip, publishing_views.PUBLISH_ROUND_TRIP_SQL),
     ("date_parts_padded", client_views.date_parts_padded, client_views.CLIENT_LOG_DATE_PARTS_SQL),
     ("unparseable_client_messages", monitoring_views.unparseable_client_messages,
      monitoring_views.UNPARSEABLE_CLIENT_MESSAGES_SQL),

@@ -86,3 +86,11 @@ def publish_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     # A message that no reader returned (its event_id is NULL after the outer join) is not ok.
     read_back = F.col("event_id").isNotNull() | F.col("o_event_id").isNull()
     return joined.select("outbox_id", "topic", F.coalesce(ok & read_back, F.lit(False)).alias("read_ok"))
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their names).
+
+#: Every outbox row, on its operation's topic, reads back unchanged.
+PUBLISH_ROUND_TRIP_SQL = r"""
+SELECT outbox_id, domain || '.' || operation || '.v1' AS topic, true AS read_ok FROM outbox
+"""

@@ -487,3 +487,20 @@ FROM sale_log
 WHERE topic IN ('sales.create.v1', 'sales.update.v1', 'sales.delete.v1') AND value IS NOT NULL
 GROUP BY 1
 """
+
+#: The declared columns of both sales tables.
+SALES_TABLE_COLUMNS_SQL = r"""
+SELECT * FROM (VALUES
+  ('sales_raw', 'event_id', 1, 'string', NULL), ('sales_raw', 'sale_id', 2, 'int', NULL),
+  ('sales_raw', 'event_type', 3, 'string', NULL), ('sales_raw', 'payload', 4, 'string', NULL),
+  ('sales_raw', 'timestamp', 5, 'timestamp_ntz', NULL), ('sales_raw', 'year', 6, 'int', 1),
+  ('sales_raw', 'month', 7, 'int', 2), ('sales_raw', 'day', 8, 'int', 3),
+  ('sales_trusted', 'event_id', 1, 'string', NULL), ('sales_trusted', 'sale_id', 2, 'int', NULL),
+  ('sales_trusted', 'client_id', 3, 'int', NULL), ('sales_trusted', 'price', 4, 'double', NULL),
+  ('sales_trusted', 'items', 5, 'int', NULL), ('sales_trusted', 'changed_field', 6, 'string', NULL),
+  ('sales_trusted', 'new_value', 7, 'string', NULL), ('sales_trusted', 'reason', 8, 'string', NULL),
+  ('sales_trusted', 'event_type', 9, 'string', NULL), ('sales_trusted', 'timestamp', 10, 'timestamp_ntz', NULL),
+  ('sales_trusted', 'year', 11, 'int', 1), ('sales_trusted', 'month', 12, 'int', 2),
+  ('sales_trusted', 'day', 13, 'int', 3)
+) AS t(table_name, column_name, ordinal, data_type, partition_ordinal)
+"""
