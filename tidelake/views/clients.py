@@ -28,6 +28,7 @@ from tidelake.sources import log as logsrc
 from tidelake.sources.snapshot import read_snapshot as read_snap
 from tidelake.sources.snapshot import write_snapshot as write_snap
 from tidelake.sources.zones import read_zone, write_zone
+from tidelake.timeutil import epoch_micros
 from tidelake.views import NEXT_RUN_TS, RUN_TS, load, table_path
 
 POSITION = ("topic", "partition", "offset")
@@ -164,9 +165,15 @@ def _seeded_snapshot_root(spark: SparkSession, tables_dir: str, label: str) -> s
 
 
 def upsert_latest(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
-    """Merge one run's processed rows into the stored snapshot; return the new snapshot."""
+    """Merge one run's processed rows into the stored snapshot; return the new snapshot.
+
+    Every new row carries the run time, so when that is later than the stored snapshot's newest
+    row the new rows win outright and the cheaper anti-join merge applies.
+    """
     root = _seeded_snapshot_root(spark, tables_dir, "upsert-latest")
-    job.upsert_latest(spark, client_processed(spark, tables_dir, run_ts), root)
+    newest = read_snap(spark, root).data.agg(F.max(F.unix_micros("processed_at")).alias("m")).first()["m"]
+    later = newest is None or epoch_micros(run_ts) > newest
+    job.upsert_latest(spark, client_processed(spark, tables_dir, run_ts), root, new_rows_are_later=later)
     return read_snap(spark, root).data
 
 
