@@ -123,3 +123,25 @@ def test_message_kind_and_event_id(spark):
     ).collect()
     assert [r.k for r in rows] == ["null", "empty", "malformed", "malformed", "malformed", None, None, "malformed", "malformed"]
     assert rows[5].e == "x" and rows[6].e is None
+
+
+def test_normalisation_agrees_with_python_rules_on_random_names(spark):
+    import random
+
+    from tests import rules
+
+    rng = random.Random(11)
+    pool = (
+        list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ'-.@")
+        + list("ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝàáâãäåçèéêëìíîïñòóôõöøùúûüýÿßŁłŒœĞğİıŞş")
+        + list("ﬁﬂ²³ªº") + list("ΑΒΓΔΕΖΗΘΣσςάέήίόύώΆΈΉΊΌΎΏ") + list("АБВГДЕЁЖЗИЙабвгдеёжзий")
+        + list("अआइईउऊकखगघ") + list("日本語漢字") + ["😀", "\t", " ", " ", " ", "́", "̈"]
+    )
+    values = ["".join(rng.choice(pool) for _ in range(rng.randint(0, 16))) for _ in range(3000)] + [None]
+    df = _one_col(spark, values).select(
+        "v", normalize_name("v").alias("n"), normalize_email("v").alias("e"), is_valid_email(normalize_email("v")).alias("ok")
+    )
+    for row in df.collect():
+        assert row.n == rules.normalize_name(row.v), repr(row.v)
+        assert row.e == rules.normalize_email(row.v), repr(row.v)
+        assert row.ok == rules.email_ok(row.e), repr(row.v)

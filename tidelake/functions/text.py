@@ -18,12 +18,13 @@ from tidelake.functions.folding import fold_text
 # Ship the folding code with the UDF so Python workers need not import this package.
 cloudpickle.register_pickle_by_value(folding)
 
-__all__ = ["fold_accents", "fold_text", "normalize_email", "normalize_name", "trim_spaces"]
+__all__ = ["fold_accents", "fold_lower", "fold_text", "normalize_email", "normalize_name", "trim_spaces"]
 
 
 # Non-deterministic only to stop the optimizer from copying the call into both a filter and a
 # projection, which would fold every value twice; the function itself is pure.
 _fold_udf = F.pandas_udf(folding.fold_series, StringType()).asNondeterministic()
+_fold_lower_udf = F.pandas_udf(folding.fold_lower_series, StringType()).asNondeterministic()
 
 
 def fold_accents(col: Column | str) -> Column:
@@ -36,11 +37,20 @@ def trim_spaces(col: Column | str) -> Column:
     return F.trim(F.col(col) if isinstance(col, str) else col)
 
 
+def fold_lower(col: Column | str) -> Column:
+    """Fold accents, then lower-case with the full Unicode mapping.
+
+    Non-ASCII values are folded and lower-cased in one Python pass (the Unicode Final_Sigma
+    rule decides between σ and ς); ASCII values are lower-cased by the JVM built-in.
+    """
+    return F.lower(_fold_lower_udf(F.col(col) if isinstance(col, str) else col))
+
+
 def normalize_name(col: Column | str) -> Column:
     """Trim spaces, fold accents, lower-case, then upper-case the first letter after each space."""
-    return F.initcap(F.lower(fold_accents(trim_spaces(col))))
+    return F.initcap(fold_lower(trim_spaces(col)))
 
 
 def normalize_email(col: Column | str) -> Column:
     """Trim spaces, fold accents, lower-case."""
-    return F.lower(fold_accents(trim_spaces(col)))
+    return fold_lower(trim_spaces(col))
