@@ -155,3 +155,32 @@ def test_unparseable_listed_messages_go_to_dlq(spark, tables):
     assert joined.count() == bad.count()
     assert joined.where(F.col("invalid_reason") != "invalid_client_id").isEmpty()
     assert json.dumps(sorted({r.kind for r in bad.collect()})) != "[]"
+
+
+def test_latest_per_key_matches_brute_force_with_nulls_and_ties(spark):
+    import random
+    from datetime import datetime
+
+    rng = random.Random(5)
+
+    def pick(values):
+        return rng.choice(values + [None])
+
+    times = [datetime(2024, 3, d) for d in (1, 2, 3)]
+    rows = [
+        (pick([1, 2, 3, 4]), pick(["a", "b", "c"]), pick([1.0, 2.0, 3.0]), pick(times), i)
+        for i in range(400)
+    ]
+    df = spark.createDataFrame(rows, "client_id int, event_id string, event_timestamp double, processed_at timestamp, n int")
+
+    def key(row):
+        # Descending with NULLs last: a present value beats NULL, then the greater value wins.
+        return tuple((v is not None, v) if v is not None else (False, 0) for v in (row[3], row[2], row[1]))
+
+    best = {}
+    for row in rows:
+        if row[0] not in best or key(row) > key(best[row[0]]):
+            best[row[0]] = row
+    got = {r.client_id: key((r.client_id, r.event_id, r.event_timestamp, r.processed_at)) for r in
+           latest_per_key(df, ["client_id"], CLIENT_ORDER).collect()}
+    assert got == {k: key(v) for k, v in best.items()}
