@@ -283,7 +283,8 @@ def test_command_line_runs_both_jobs(spark, scratch, tables):
     from tidelake.__main__ import main
 
     out = main([
-        "clients", "--log", f"{tables}/client_log.parquet", "--lake", f"{scratch}/lake",
+        "clients", "--log", f"{tables}/client_log.parquet", "--log-option", "maxFilesPerTrigger=1",
+        "--lake", f"{scratch}/lake",
         "--checkpoints", f"{scratch}/ckpt", "--run-ts", "2024-03-16 02:00:00",
     ])
     assert out["snapshot_version"] == 1

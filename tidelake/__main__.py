@@ -3,7 +3,9 @@
     python -m tidelake clients --log LOG --lake LAKE --checkpoints CKPT --run-ts "2024-03-16 02:00:00"
     python -m tidelake sales --log LOG --checkpoints CKPT --warehouse WH [--continuous]
 
-``--log`` is a log directory, or ``kafka:<bootstrap servers>`` for a Kafka cluster.
+``--log`` is a log directory, or ``kafka:<bootstrap servers>`` for a Kafka cluster;
+``--log-option key=value`` (repeatable) passes reader settings such as ``maxFilesPerTrigger`` or
+``maxOffsetsPerTrigger`` to bound each micro-batch.
 """
 
 from __future__ import annotations
@@ -18,10 +20,11 @@ from tidelake.plans.sales import SalesConfig, run_continuous, run_sales
 from tidelake.sources.log import LogSource
 
 
-def _log(value: str) -> LogSource:
+def _log(value: str, options: list[str] | None = None) -> LogSource:
+    extra = dict(option.split("=", 1) for option in (options or []))
     if value.startswith("kafka:"):
-        return LogSource(kind="kafka", options={"kafka.bootstrap.servers": value[len("kafka:"):]})
-    return LogSource(path=value)
+        return LogSource(kind="kafka", options={"kafka.bootstrap.servers": value[len("kafka:"):], **extra})
+    return LogSource(path=value, options=extra)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -29,12 +32,14 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", required=True)
     clients = jobs.add_parser("clients", help="one run of the clients job")
     clients.add_argument("--log", required=True)
+    clients.add_argument("--log-option", action="append", default=[], metavar="KEY=VALUE")
     clients.add_argument("--lake", required=True)
     clients.add_argument("--checkpoints", required=True)
     clients.add_argument("--run-ts", help="run time, UTC; defaults to now")
     clients.add_argument("--stop-after", choices=["processed"])
     sales = jobs.add_parser("sales", help="the sales job")
     sales.add_argument("--log", required=True)
+    sales.add_argument("--log-option", action="append", default=[], metavar="KEY=VALUE")
     sales.add_argument("--checkpoints", required=True)
     sales.add_argument("--warehouse")
     sales.add_argument("--namespace", default="sales")
@@ -49,11 +54,11 @@ def main(argv: list[str] | None = None) -> dict:
     spark = SparkSession.builder.appName(f"tidelake-{args.job}").getOrCreate()
     if args.job == "clients":
         run_ts = args.run_ts or datetime.now(timezone.utc).replace(microsecond=0)
-        config = ClientsConfig(_log(args.log), args.lake, args.checkpoints)
+        config = ClientsConfig(_log(args.log, args.log_option), args.lake, args.checkpoints)
         run = run_clients(spark, config, run_ts, stop_after=args.stop_after)
         return {"run_ts": run.run_ts.isoformat(), "snapshot_version": run.snapshot_version}
     config = SalesConfig(
-        log=_log(args.log),
+        log=_log(args.log, args.log_option),
         checkpoint_root=args.checkpoints,
         namespace=args.namespace,
         warehouse=args.warehouse,
