@@ -65,3 +65,30 @@ def test_zone_writers_skip_empty_batches_and_stream(spark, scratch):
     write_client_dlq(stream, f"{scratch}/dlq2", f"{scratch}/ckpt").awaitTermination()
     assert read_zone(spark, f"{scratch}/dlq", CLIENT_DLQ_SCHEMA).count() == 1
     assert read_zone(spark, f"{scratch}/dlq2", CLIENT_DLQ_SCHEMA).collect() == row.collect()
+
+
+def test_exact_wait_covers_rate_limited_file_sources(spark, scratch):
+    import json
+    import time
+
+    from tidelake.sources.log import LogSource
+    from tidelake.streaming import await_caught_up, stop_all
+
+    for i in range(3):
+        value = json.dumps({"event_id": f"e{i}"}).encode()
+        spark.createDataFrame(
+            [(None, value, "clients.create.v1", 0, i, None, 0)], LOG_SCHEMA
+        ).write.mode("append").partitionBy("topic").parquet(f"{scratch}/log")
+    source = LogSource(path=f"{scratch}/log", options={"maxFilesPerTrigger": "1"})
+    since = time.time() * 1000
+    query = (
+        read_topics_stream(spark, source)
+        .writeStream.format("parquet")
+        .option("path", f"{scratch}/out")
+        .option("checkpointLocation", f"{scratch}/ckpt")
+        .trigger(processingTime="1 second")
+        .start()
+    )
+    await_caught_up([query], timeout_seconds=120, since_ms=since, exact=True)
+    stop_all([query])
+    assert spark.read.schema(LOG_SCHEMA).parquet(f"{scratch}/out").count() == 3

@@ -38,7 +38,7 @@ def drain_once(
     return query
 
 
-def _caught_up(query: StreamingQuery, started_ms: float) -> bool:
+def _caught_up(query: StreamingQuery, started_ms: float, exact: bool) -> bool:
     progress = query.lastProgress
     if not progress or query.status.get("isTriggerActive"):
         return False
@@ -46,9 +46,12 @@ def _caught_up(query: StreamingQuery, started_ms: float) -> bool:
     reported = [s for s in sources if s.get("latestOffset") not in (None, "None")]
     if sources and len(reported) == len(sources):
         return all(s.get("endOffset") == s.get("latestOffset") for s in sources)
+    if _progress_ms(progress) < started_ms:
+        return False
     # Sources that report no latest offset (file sources): without a per-trigger rate limit one
-    # trigger takes everything they hold, so one trigger completed since the wait began suffices.
-    return _progress_ms(progress) >= started_ms
+    # trigger takes everything they hold. With one, only a trigger that found nothing new proves
+    # the query has caught up.
+    return not exact or progress.get("numInputRows", 0) == 0
 
 
 def _progress_ms(progress: dict) -> float:
@@ -63,14 +66,16 @@ def await_caught_up(
     timeout_seconds: float = 3600.0,
     poll_seconds: float = 0.5,
     since_ms: float | None = None,
+    exact: bool = False,
 ) -> None:
     """Block until every query has committed the input its sources held; raise on failure.
 
     A query counts as caught up when its sources' committed end offsets equal their latest
     offsets, or, for sources that do not report a latest offset, once a trigger has completed
     that began at or after ``since_ms`` (epoch milliseconds; default: when the wait began; pass
-    the time taken just before starting the queries). Rate-limited sources (``maxFilesPerTrigger`` and the like) must report
-    latest offsets for this to be exact.
+    the time taken just before starting the queries). For rate-limited file sources
+    (``maxFilesPerTrigger``) pass ``exact=True``: the wait then ends at a trigger that found no
+    new input, which costs one more trigger interval.
     """
     pending = list(queries)
     started_ms = time.time() * 1000 if since_ms is None else since_ms
@@ -80,7 +85,7 @@ def await_caught_up(
             error = query.exception()
             if error is not None:
                 raise error
-            if not query.isActive or _caught_up(query, started_ms):
+            if not query.isActive or _caught_up(query, started_ms, exact):
                 pending.remove(query)
         if pending:
             if time.monotonic() > deadline:
