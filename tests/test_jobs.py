@@ -302,3 +302,10 @@ def test_zone_files_accounts_for_every_row(spark, tables):
     messages = views.read_topics_batch(spark, tables).count()
     assert rows["raw"].rows == messages == rows["dlq"].rows + rows["processed"].rows
     assert all(r.files >= 1 and (r.year, r.month, r.day) == ("2024", "03", "16") for r in rows.values())
+
+
+def test_rerun_view_reports_nothing_added(spark, tables):
+    from tidelake.views import clients as views
+
+    rows = {r.zone: (r.rows_added, r.unchanged) for r in views.run_clients_rerun(spark, tables).collect()}
+    assert rows == {z: (0, True) for z in ("raw", "dlq", "processed", "snapshot")}

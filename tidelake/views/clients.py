@@ -26,6 +26,7 @@ from tidelake.schemas import (
 from tidelake.session import new_work_root, prepare_session
 from tidelake.sources import log as logsrc
 from tidelake.sources.snapshot import read_snapshot as read_snap
+from tidelake.sources.snapshot import latest_complete_version, version_path
 from tidelake.sources.snapshot import write_snapshot as write_snap
 from tidelake.sources.zones import read_zone, write_zone
 from tidelake.timeutil import epoch_micros
@@ -230,34 +231,29 @@ def _zone_frames(spark: SparkSession, config: job.ClientsConfig) -> dict[str, Da
     }
 
 
-def _snapshot_copy(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
-    """Materialise a zone's current rows so a later run cannot change what they show."""
-    df.write.mode("errorifexists").parquet(root)
-    return spark.read.parquet(root)
-
-
 def run_clients_rerun(
     spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS, next_run_ts: str = NEXT_RUN_TS
 ) -> DataFrame:
-    """Run the clients job twice on the same log, a day apart; report what the second run added."""
+    """Run the clients job twice on the same log, a day apart; report what the second run added.
+
+    The zones are append-only (their streaming sinks commit new files and never rewrite one), so
+    a zone is unchanged exactly when the second run added no rows to it. Snapshot versions are
+    immutable, so the snapshot after each run is compared in place, by content.
+    """
     prepare_session(spark)
     config = clients_config(spark, tables_dir, "run-clients-rerun")
     job.run_clients(spark, config, run_ts)
-    copies_root = f"{config.lake_root}/first-run-copies"
-    first = {z: _snapshot_copy(spark, df, f"{copies_root}/{z}") for z, df in _zone_frames(spark, config).items()}
+    before = {z: df.count() for z, df in _zone_frames(spark, config).items() if z != "snapshot"}
+    first_version = latest_complete_version(spark, config.snapshot_root)
     job.run_clients(spark, config, next_run_ts)
-    second = _zone_frames(spark, config)
-    out = None
-    for zone in ("raw", "dlq", "processed", "snapshot"):
-        a, b = first[zone], second[zone]
-        diff = a.exceptAll(b).unionByName(b.exceptAll(a))
-        row = spark.range(1).select(
-            F.lit(zone).alias("zone"),
-            (F.lit(b.count()) - F.lit(a.count())).cast("bigint").alias("rows_added"),
-            F.lit(diff.isEmpty()).alias("unchanged"),
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+    after = {z: df.count() for z, df in _zone_frames(spark, config).items() if z != "snapshot"}
+    second_version = latest_complete_version(spark, config.snapshot_root)
+    a = spark.read.parquet(version_path(config.snapshot_root, first_version))
+    b = spark.read.parquet(version_path(config.snapshot_root, second_version))
+    same_snapshot = first_version == second_version or (a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty())
+    rows = [(z, after[z] - before[z], after[z] == before[z]) for z in ("raw", "dlq", "processed")]
+    rows.append(("snapshot", b.count() - a.count(), same_snapshot))
+    return spark.createDataFrame(rows, "zone string, rows_added bigint, unchanged boolean")
 
 
 def rebuild_client_zones(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
