@@ -248,8 +248,13 @@ def run_clients_rerun(
     job.run_clients(spark, config, next_run_ts)
     after = {z: df.count() for z, df in _zone_frames(spark, config).items() if z != "snapshot"}
     second_version = latest_complete_version(spark, config.snapshot_root)
-    a = spark.read.parquet(version_path(config.snapshot_root, first_version))
-    b = spark.read.parquet(version_path(config.snapshot_root, second_version))
+
+    def version_rows(version):
+        if version is None:
+            return spark.createDataFrame([], CLIENT_SNAPSHOT_SCHEMA)
+        return spark.read.parquet(version_path(config.snapshot_root, version))
+
+    a, b = version_rows(first_version), version_rows(second_version)
     same_snapshot = first_version == second_version or (a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty())
     rows = [(z, after[z] - before[z], after[z] == before[z]) for z in ("raw", "dlq", "processed")]
     rows.append(("snapshot", b.count() - a.count(), same_snapshot))
