@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timezone
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tests import rules
 from tidelake.operators.sales import all_sales, conform_sale, sales_raw, sales_trusted
@@ -122,9 +123,16 @@ def _duck(tables):
     return con
 
 
-def _norm(value):
+def _norm(value, instant=False):
+    """Comparable form: instants as naive UTC, zoneless timestamps as they are, bytes as bytes.
+
+    PySpark returns an instant as a naive datetime in the Python process's local zone, and
+    DuckDB returns one as an aware datetime; both become naive UTC.
+    """
     if isinstance(value, datetime):
-        return rules.utc(value).replace(tzinfo=None) if value.tzinfo else value
+        if value.tzinfo is not None:
+            return value.astimezone(timezone.utc).replace(tzinfo=None)
+        return value.astimezone(timezone.utc).replace(tzinfo=None) if instant else value
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
     return value
@@ -171,7 +179,8 @@ REFERENCE = [
 def test_against_reference_sql(spark, data_root, folder, name, view, sql):
     tables = f"{data_root}/{folder}"
     df = view(spark, tables)
-    got = Counter(tuple(_norm(v) for v in r) for r in df.collect())
+    instants = [isinstance(f.dataType, TimestampType) for f in df.schema.fields]
+    got = Counter(tuple(_norm(v, i) for v, i in zip(r, instants)) for r in df.collect())
     con = _duck(tables)
     result = con.execute(sql)
     assert [d[0] for d in result.description] == df.columns
