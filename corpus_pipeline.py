@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidelake.llm.common import stored, table
 from tidelake.llm.mixing import repeat_mix
 from tidelake.llm.quality import keep_good
+from tidelake.llm.segmentation import encode_samples
+from tidelake.llm.similar_texts import keep_one
 from tidelake.llm.site_lines import drop_site_lines
 
 
@@ -20,15 +24,27 @@ def site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_site_lines(docs).select(*docs.columns)
 
 
+def similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each class of copies and near copies."""
+    return keep_one(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as its source's target weight asks for."""
     return repeat_mix(docs)
 
 
+def sampled_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Two sampled segmentations of each document, as token ids."""
+    return encode_samples(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 STAGES = [
     ("quality rules", quality_rules),
     ("line dedup", site_lines),
+    ("similar texts", similar_texts),
     ("mix to target weights", mix_sources),
+    ("sampled tokens", sampled_tokens),
 ]
 
 
