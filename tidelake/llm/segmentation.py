@@ -13,7 +13,6 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +42,8 @@ class Lattice:
         plain = [i for i in range(size) if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i))]
         names = {self.model.id_to_piece(i): i for i in plain}
         weights = {i: -sharpness * np.log(2.0 - self.model.get_score(i)) for i in plain}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.found_ways: dict[int, list[tuple[tuple[int, ...], float]]] = {}
         self.whole = np.zeros(size)
         self.first = np.zeros(size, np.int64)
         steps, starts, ends, pieces, logs = [], [], [], [], []
@@ -80,16 +80,21 @@ class Lattice:
         if "  " in text or text[:1] == " " or text[-1:] == " " or not text:
             return np.array(self.model.encode(text), np.int32)
         words = text.split(" ")
-        new = list({w for w in words if w not in self.known})
-        if new:
+        try:
+            found = b"".join(map(self.known.__getitem__, words))
+        except KeyError:
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, self.model.encode(new, num_threads=1)))
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
+            new = list({w for w in words if w not in self.known})
+            ids = self.model.encode(new, num_threads=1)
+            self.known.update((w, np.array(i, np.int32).tobytes()) for w, i in zip(new, ids))
+            found = b"".join(map(self.known.__getitem__, words))
+        return np.frombuffer(found, np.int32)
 
     def ways(self, piece: int) -> list[tuple[tuple[int, ...], float]]:
         """Every way to cut one piece, by its parts and log chance; no parts: left whole."""
+        if piece in self.found_ways:
+            return self.found_ways[piece]
         found, open_ways = [], [(int(self.first[piece]), (), 0.0)]
         while open_ways:
             state, parts, log = open_ways.pop()
@@ -98,6 +103,7 @@ class Lattice:
                 continue
             for arc in range(*np.searchsorted(self.starts, [state, state + 1])):
                 open_ways.append((int(self.ends[arc]), (*parts, int(self.pieces[arc])), log + float(self.logs[arc])))
+        self.found_ways[piece] = found
         return found
 
     def cuts(self, pieces: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,7 +141,7 @@ def sample_paths(lattice: Lattice, pieces: np.ndarray, k: int, random: np.random
         fresh = fresh[cut[fresh] > -np.inf]
         chances = whole.copy()
         if at >= 0:
-            choice = _other(lattice, pieces[at], taken, random)
+            choice = _other(lattice, int(pieces[at]), taken, random)
             chances[at] = choice[1]
             if choice[0]:
                 places, counts = np.append(places, at), np.append(counts, len(choice[0]))
@@ -161,10 +167,11 @@ def sample_paths(lattice: Lattice, pieces: np.ndarray, k: int, random: np.random
         mass = ends[len(ends) - 1 - len(rest):-1] + rest
         if at >= 0:
             left = 1.0 - sum(np.exp(c[1]) for c in taken)
-            more = left > 1e-9 and len(taken) < len(lattice.ways(pieces[at]))
+            more = left > 1e-9 and len(taken) < len(lattice.ways(int(pieces[at])))
             mass = np.append(mass, before + np.log(left) if more else -np.inf)
         values = _bounded_noise(mass, value, random)
-        for i in np.argsort(-values)[:k + 1 - len(found) + 1]:
+        room = k + 1 - len(found)
+        for i in np.argpartition(-values, room)[:room] if len(values) > room else range(len(values)):
             if mass[i] == -np.inf:
                 continue
             if i == len(rest):
