@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,28 +16,28 @@ from tidelake.llm.common import stored, table
 from tidelake.session import new_work_root
 
 #: Rows of one output file, and words a worker remembers the ids of.
-FILE_ROWS = 20_000
+FILE_ROWS = 8_000
 KNOWN_WORDS = 1_000_000
 
-_known: dict[str, dict[bytes, list[int]]] = {}
+_known: dict[str, dict[bytes, bytes]] = {}
 
 
 def _encoder(path: str):
-    """Encode texts by their words: white space never reaches a token, so each new word is encoded
+    """Encode texts by their words, as bytes of 32-bit ids: white space never reaches a token, so each new word is encoded
     once per worker and then looked up."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
 
-    def encode(texts: list[str]) -> list[list[int]]:
+    def encode(texts: list[str]) -> list[bytes]:
         split = [text.encode().split() for text in texts]
         known = _known.setdefault(path, {})
         if len(known) > KNOWN_WORDS:
             known.clear()
         new = list({word for text in split for word in text if word not in known})
         for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            known[word] = found.ids
-        return [list(chain.from_iterable(map(known.__getitem__, text))) for text in split]
+            known[word] = np.array(found.ids, np.int32).tobytes()
+        return [b"".join(map(known.__getitem__, text)) for text in split]
 
     return encode
 
@@ -54,12 +53,13 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "d
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, shard, at = _encoder(tokenizer), TaskContext.get().partitionId(), 0
+        end = np.array([end_id], np.int32).tobytes()
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 found = encoder([t or "" for t in part.column(1).to_pylist()])
-                sizes = np.fromiter((len(ids) + 1 for ids in found), np.int64, len(found))
+                sizes = np.fromiter((len(ids) // 4 + 1 for ids in found), np.int64, len(found))
                 ends = np.cumsum(sizes)
-                flat = np.fromiter(chain.from_iterable(chain(ids, (end_id,)) for ids in found), np.int32, int(ends[-1]))
+                flat = np.frombuffer(b"".join(ids + end for ids in found), np.int32)
                 ids = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), flat)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(found), shard, np.int32)), part.column(0), pa.array(at + ends - sizes), ids],
