@@ -123,9 +123,9 @@ def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(places, pa.int32()), pa.array(opened, pa.bool_())], names=["site", "page", "start", "place", "opened"])
 
 
-def _main_text(page: str | None, repeated: list[int] | None) -> str:
+def _main_text(page: str | None, repeated: np.ndarray | None) -> str:
     """Article blocks whole, and open blocks without the words that repeated runs cover."""
-    covered = {i for start in repeated or () for i in range(start, start + RUN_WORDS)}
+    covered = {i for start in (() if repeated is None else repeated) for i in range(start, start + RUN_WORDS)}
     at, kept = 0, []
     for zone, text in page_blocks(page or ""):
         if zone == "main":

@@ -15,6 +15,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -233,8 +234,6 @@ def encode_samples(
 
 def decode(samples: DataFrame, model: str, ids: str = "ids") -> DataFrame:
     """Add ``text``, decoded from ``ids``; NULL ids give a NULL text."""
-    import pandas as pd
-
     @F.pandas_udf("string")
     def text_of(column: pd.Series) -> pd.Series:
         lattice = _models.get((model, 1.0)) or _models.setdefault((model, 1.0), Lattice(model, 1.0))
