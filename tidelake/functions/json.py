@@ -18,7 +18,16 @@ def _c(col: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one JSON object, white space around it allowed; NULL for NULL text."""
     text = _c(text)
-    return F.json_object_keys(text).isNotNull() & text.rlike(r"\}[ \t\r\n]*\z")
+    # In brackets, anything after the object breaks the array or makes it longer.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(text.isNotNull(), F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False)))
+
+
+def one_json_object(text: Column | str) -> Column:
+    """The text itself if it is one JSON object, NULL for NULL; anything else fails the query."""
+    text = _c(text)
+    return F.when(text.isNull() | is_json_object(text), text).otherwise(
+        F.raise_error(F.concat(F.lit("not one JSON object: "), F.substring(text, 1, 200))))
 
 
 def message_kind(value: Column | str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidelake.functions.dates import date_parts_int, epoch_to_timestamp, to_utc_wall_time
+from tidelake.functions.json import one_json_object
 from tidelake.schemas import SALES_RAW_SCHEMA, SALES_TRUSTED_SCHEMA
 from tidelake.sources.log import parse_strict
 
@@ -112,7 +113,9 @@ def conform_sales(messages: DataFrame, topics: dict[str, str], schemas: dict[str
     """
     text = F.col("value").cast("string")
     decoded = [
-        F.from_json(F.when(F.col("topic") == F.lit(topics[op]), text), schemas[op], {"mode": "FAILFAST"}).alias(op)
+        F.from_json(
+            F.when(F.col("topic") == F.lit(topics[op]), one_json_object(text)), schemas[op], {"mode": "FAILFAST"}
+        ).alias(op)
         for op in ("create", "update", "delete")
     ]
     staged = messages.select("topic", F.inline(F.array(F.struct(*decoded))))

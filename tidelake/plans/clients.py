@@ -27,7 +27,7 @@ from tidelake.schemas import (
     CLIENT_PROCESSED_SCHEMA,
     CLIENT_RAW_SCHEMA,
 )
-from tidelake.session import prepare_session
+from tidelake.session import prepare_session, shared_checkpoint_dir
 from tidelake.sources.fs import path_exists
 from tidelake.sources.log import CLIENT_TOPIC_PATTERN, LogSource, read_topics_batch, read_topics_stream
 from tidelake.sources.snapshot import read_snapshot, write_snapshot
@@ -136,22 +136,28 @@ def upsert_latest(
     snapshot is neither sorted nor ranked, and when the run's new rows are small the adaptive
     planner broadcasts them so the snapshot is not shuffled at all.
     """
+    if new_rows_are_later:
+        # Ranked once, in shared storage: the check, the anti-join and the union all read that.
+        shared_checkpoint_dir(spark)
+        new = latest_per_key(new, keys, order).checkpoint()
     if new.isEmpty():
         return None
     stored = read_snapshot(spark, snapshot_root)
     if not stored.exists:
-        merged = latest_per_key(new, keys, order)
+        merged = new if new_rows_are_later else latest_per_key(new, keys, order)
     elif new_rows_are_later:
-        best_new = latest_per_key(new, keys, order)
-        kept = stored.data.join(best_new.select(*keys), list(keys), "left_anti")
-        merged = union_evolving(kept, best_new)
+        kept = stored.data.join(new.select(*keys), list(keys), "left_anti")
+        merged = union_evolving(kept, new)
     else:
         merged = latest_per_key(union_evolving(stored.data, new), keys, order)
     return write_snapshot(merged, snapshot_root, known_non_empty=True)
 
 
 def unmerged_processed(spark: SparkSession, config: ClientsConfig) -> DataFrame:
-    """Processed rows newer than the snapshot's newest row: what the next merge must take."""
+    """Processed rows as new as the snapshot's newest row or newer, that beat their client's row.
+
+    Rows of the newest run itself count, since a run may be repeated at the same time with more input.
+    """
     processed = read_zone(spark, config.processed_path, CLIENT_PROCESSED_SCHEMA)
     stored = read_snapshot(spark, config.snapshot_root)
     if not stored.exists:
@@ -162,17 +168,28 @@ def unmerged_processed(spark: SparkSession, config: ClientsConfig) -> DataFrame:
         return processed
     day = f"{from_epoch_micros(newest):%Y%m%d}"
     # The date parts are partition columns: this prunes the days already merged.
-    return processed.where(
+    recent = processed.where(
         (F.concat("year", "month", "day") >= F.lit(day))
-        & (F.col("processed_at") > F.timestamp_micros(F.lit(newest)))
+        & (F.col("processed_at") >= F.timestamp_micros(F.lit(newest)))
     )
+    held = stored.data.select("client_id", F.struct(*CLIENT_ORDER).alias("_held"))
+    best = latest_per_key(recent, ("client_id",), CLIENT_ORDER).join(held, "client_id", "left")
+    beats = F.col("_held").isNull() | (F.struct(*CLIENT_ORDER) > F.col("_held"))
+    return best.where(beats).select(*processed.columns)
+
+
+def newest_processed(spark: SparkSession, config: ClientsConfig) -> datetime | None:
+    """The latest processing time in the stored snapshot; None without one."""
+    stored = read_snapshot(spark, config.snapshot_root)
+    micros = stored.data.agg(F.max(F.unix_micros("processed_at")).alias("m")).first()["m"] if stored.exists else None
+    return None if micros is None else from_epoch_micros(micros)
 
 
 def refresh_snapshot(spark: SparkSession, config: ClientsConfig) -> int | None:
     """Bring the snapshot up to date with every processed row not yet merged."""
     prepare_session(spark)
     new = unmerged_processed(spark, config)
-    # Unmerged rows were processed after the snapshot's newest row, so they win for their client.
+    # Unmerged rows beat the stored row of their client.
     return upsert_latest(spark, new, config.snapshot_root, new_rows_are_later=True)
 
 
@@ -184,10 +201,13 @@ def run_clients(
 ) -> ClientsRun:
     """One run of the clients job. ``stop_after='processed'`` stops before the snapshot step.
 
-    Every row the run writes carries the same ``run_ts``; ``run_ts`` must not go backwards
-    between runs.
+    Every row the run writes carries the same ``run_ts``. A run may be repeated at the same time; a
+    time before the snapshot's newest row raises an error, since its rows could never win.
     """
     prepare_session(spark)
+    newest = newest_processed(spark, config)
+    if newest is not None and as_utc(run_ts) < newest:
+        raise ValueError(f"run_ts {run_ts} is before the snapshot's newest row, {newest}")
     drain_to_raw(spark, config, run_ts)
     split_raw(spark, config, run_ts)
     if stop_after == "processed":

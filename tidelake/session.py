@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Commit histories are read from a query's progress, so all of it is kept.
+    "spark.sql.streaming.numRecentProgressUpdates": "1000000",
 }
 
 

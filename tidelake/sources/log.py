@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidelake.schemas import LOG_SCHEMA
+from tidelake.functions.json import one_json_object
 from tidelake.sources.fs import is_file
 
 #: Client topics read by the clients job (version 1 only); matched against the whole topic name.
@@ -43,6 +44,10 @@ class LogSource:
     options: dict[str, str] = field(default_factory=dict)
 
 
+#: File streams skip files far older than the newest one. A log file counts whatever its age.
+KEEP_ALL_FILES = {"maxFileAge": "36500d"}
+
+
 def _as_source(log: LogSource | str) -> LogSource:
     return LogSource(path=log) if isinstance(log, str) else log
 
@@ -61,7 +66,7 @@ def _read(spark: SparkSession, log: LogSource, streaming: bool, kafka_select: di
         return reader.format("kafka").options(**opts).load()
     if log.kind != "directory":
         raise ValueError(f"unknown log kind: {log.kind}")
-    reader = reader.schema(LOG_SCHEMA).options(**log.options)
+    reader = reader.schema(LOG_SCHEMA).options(**KEEP_ALL_FILES, **log.options)
     path = log.path.rstrip("/")
     if streaming and is_file(spark, path):
         # A streaming file source watches a directory: watch the file's folder for that name only.
@@ -114,7 +119,7 @@ def parse_strict(df: DataFrame, schema: StructType, keep: tuple[str, ...] = ())
     that passed the filters beneath it (such as the topic filter): a filter on a decoded field
     can never make another topic's messages fail this reader.
     """
-    parsed = F.from_json(F.col("value").cast("string"), schema, {"mode": "FAILFAST"})
+    parsed = F.from_json(one_json_object(F.col("value").cast("string")), schema, {"mode": "FAILFAST"})
     return df.select(*keep, F.inline(F.array(parsed)))
 
 

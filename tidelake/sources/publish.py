@@ -50,6 +50,7 @@ def outbox_messages(outbox: DataFrame) -> DataFrame:
         cond = (F.col("domain") == domain) & (F.col("operation") == operation)
         branch = message_value(domain, operation)
         value = F.when(cond, branch) if value is None else value.when(cond, branch)
+    value = value.otherwise(F.raise_error(F.concat_ws(" ", F.lit("unknown outbox operation:"), "domain", "operation")))
     topic = F.concat_ws(".", F.col("domain"), F.col("operation"), F.lit("v1"))
     return outbox.select(
         "outbox_id",

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tidelake.schemas import DATE_PARTITIONS
 from tidelake.sources.fs import path_exists
+from tidelake.sources.log import KEEP_ALL_FILES
 
 
 def read_zone(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -26,7 +27,7 @@ def read_zone(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_zone_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Stream a zone's committed files; new files of later commits arrive as new rows."""
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).options(**KEEP_ALL_FILES).parquet(path)
 
 
 def write_zone(df: DataFrame, path: str, partition_by: tuple[str, ...] = DATE_PARTITIONS) -> bool:

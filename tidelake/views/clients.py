@@ -26,7 +26,6 @@ from tidelake.schemas import (
 from tidelake.session import new_work_root, prepare_session
 from tidelake.sources import log as logsrc
 from tidelake.sources.snapshot import read_snapshot as read_snap
-from tidelake.sources.snapshot import latest_complete_version, version_path
 from tidelake.sources.snapshot import write_snapshot as write_snap
 from tidelake.sources.zones import read_zone, write_zone
 from tidelake.timeutil import epoch_micros
@@ -231,33 +230,26 @@ def _zone_frames(spark: SparkSession, config: job.ClientsConfig) -> dict[str, Da
     }
 
 
+def _content(df: DataFrame) -> tuple:
+    """Row count and sum of row hashes, equal for equal multisets of rows."""
+    row = F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)")
+    return tuple(df.agg(F.count("*"), F.sum(row)).first())
+
+
 def run_clients_rerun(
     spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS, next_run_ts: str = NEXT_RUN_TS
 ) -> DataFrame:
     """Run the clients job twice on the same log, a day apart; report what the second run added.
 
-    The zones are append-only (their streaming sinks commit new files and never rewrite one), so
-    a zone is unchanged exactly when the second run added no rows to it. Snapshot versions are
-    immutable, so the snapshot after each run is compared in place, by content.
+    Zones and snapshot are compared by content: the number of rows and the sum of their hashes.
     """
     prepare_session(spark)
     config = clients_config(spark, tables_dir, "run-clients-rerun")
     job.run_clients(spark, config, run_ts)
-    before = {z: df.count() for z, df in _zone_frames(spark, config).items() if z != "snapshot"}
-    first_version = latest_complete_version(spark, config.snapshot_root)
+    before = {zone: _content(df) for zone, df in _zone_frames(spark, config).items()}
     job.run_clients(spark, config, next_run_ts)
-    after = {z: df.count() for z, df in _zone_frames(spark, config).items() if z != "snapshot"}
-    second_version = latest_complete_version(spark, config.snapshot_root)
-
-    def version_rows(version):
-        if version is None:
-            return spark.createDataFrame([], CLIENT_SNAPSHOT_SCHEMA)
-        return spark.read.parquet(version_path(config.snapshot_root, version))
-
-    a, b = version_rows(first_version), version_rows(second_version)
-    same_snapshot = first_version == second_version or (a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty())
-    rows = [(z, after[z] - before[z], after[z] == before[z]) for z in ("raw", "dlq", "processed")]
-    rows.append(("snapshot", b.count() - a.count(), same_snapshot))
+    after = {zone: _content(df) for zone, df in _zone_frames(spark, config).items()}
+    rows = [(zone, after[zone][0] - before[zone][0], after[zone] == before[zone]) for zone in before]
     return spark.createDataFrame(rows, "zone string, rows_added bigint, unchanged boolean")
 
 
