@@ -144,7 +144,7 @@ def test_segmentations_are_distinct_and_decode(docs, none, rows):
     model = _folder("piece_bpe_32k.model")
     samples = segmentation.decode(segmentation.encode_samples(docs, model, k=3), model).collect()
     texts = {key: text or "" for key, text, *_ in rows}
-    assert all(s.text == texts[s.doc_id] and 0 < s.inclusion <= 1 for s in samples)
+    assert all(s.text == texts[s.doc_id] and s.log_inclusion <= 0 for s in samples)
     assert len({(s.doc_id, tuple(s.ids)) for s in samples}) == len(samples) > 3 * 60
     lattice = segmentation.Lattice(model, 1.0)
     every = segmentation.sample_paths(lattice, lattice.pieces_of("reason"), 1000, np.random.default_rng(1))
@@ -156,11 +156,11 @@ def test_page_text_keeps_the_article(spark):
     head = "<html><head><title>T</title><script>x='<p>'</script></head><body><nav>Home</nav>"
     article = "<article><header><h1>Title</h1></header><p>One &amp;amp; <b>two</b><br>three<p>Four<div class='comments'>no</div></article>"
     again = "<p>please read the terms of this site before you go on</p>"
-    pages = [(i, f"http://h/{i}", f"{head}{again}<p>own words number {i}</p>") for i in range(6)]
+    pages = [(i, f"http://h/{i}", f"{head}{again}<p>w{i}a w{i}b</p>") for i in range(6)]
     pages += [(10, "http://x/1", head + article + "<footer>f"), (11, None, None), (12, "http://x/2", "")]
     found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert found[10] == "Title\nOne &amp; two three\nFour" and found[11] == found[12] == ""
-    assert found[3] == "own words number 3"
+    assert found[3] == "w3a w3b"
 
 
 def test_tool_calls_link_order_and_validate(spark):

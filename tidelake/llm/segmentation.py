@@ -129,7 +129,7 @@ def _bounded_noise(mass: np.ndarray, bound: float, random: np.random.Generator)
 
 
 def sample_paths(lattice: Lattice, pieces: np.ndarray, k: int, random: np.random.Generator) -> list[tuple[np.ndarray, float, float, float]]:
-    """Up to ``k`` distinct paths, best perturbed value first: ids, log chance, value, inclusion chance."""
+    """Up to ``k`` distinct paths, best perturbed value first: ids, log chance, value, log inclusion chance."""
     n, whole, cut = len(pieces), lattice.whole[pieces], lattice.cut[pieces]
     none = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
     # A set: minus its value, a tie-breaker, where its paths differ from their parent, the parent's
@@ -188,7 +188,12 @@ def sample_paths(lattice: Lattice, pieces: np.ndarray, k: int, random: np.random
             heapq.heappush(sets, (-float(values[i]), serial, entry[0], kept, entry[1], entry[2]))
             serial += 1
     bound = -sets[0][0] if sets else -np.inf
-    return [(ids, log, value, float(-np.expm1(-np.exp(min(log - bound, 50.0))))) for ids, log, value in found]
+    return [(ids, log, value, _log_inclusion(log - bound)) for ids, log, value in found]
+
+
+def _log_inclusion(above: float) -> float:
+    """Log chance that noise lifts a path over the bound it lies ``above``; long texts have tiny ones."""
+    return float(np.log(-np.expm1(-np.exp(min(above, 50.0))))) if above > -30 else above
 
 
 def _other(lattice: Lattice, piece: int, taken: tuple, random: np.random.Generator) -> tuple[tuple[int, ...], float]:
@@ -203,10 +208,10 @@ def encode_samples(
     docs: DataFrame, model: str, k: int = 2, sharpness: float = 1.0, seed: int = 11, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """``k`` distinct segmentations of each text: ``key``, ``sample`` (from 1), ``ids``, ``log_prob``,
-    ``value`` (the perturbed log probability they rank by) and ``inclusion``.
+    ``value`` (the perturbed log probability they rank by) and ``log_inclusion``.
 
-    ``inclusion`` is the chance that a path of this probability is among the ``k``, given the best
-    value left out; ``exp(log_prob) / inclusion`` weighs samples without bias. The random numbers are
+    ``log_inclusion`` is the log chance that a path of this probability is among the ``k``, given the best
+    value left out; ``exp(log_prob - log_inclusion)`` weighs samples without bias. The random numbers are
     seeded by the row's key, so reruns agree. A NULL or empty text has one segmentation, without ids;
     texts with fewer than ``k`` have all of theirs. Repeated rows repeat their samples; rows with a
     NULL key share a seed; other columns are left out.
@@ -226,10 +231,10 @@ def encode_samples(
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys, pa.int64()), pa.array(numbers, pa.int32()), pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32)),
                      pa.array(logs, pa.float64()), pa.array(values, pa.float64()), pa.array(chances, pa.float64())],
-                    names=[key, "sample", "ids", "log_prob", "value", "inclusion"])
+                    names=[key, "sample", "ids", "log_prob", "value", "log_inclusion"])
 
     rows = docs.select(F.col(key).cast("long").alias(key), text)
-    return rows.mapInArrow(encode, f"{key} long, sample int, ids array<int>, log_prob double, value double, inclusion double")
+    return rows.mapInArrow(encode, f"{key} long, sample int, ids array<int>, log_prob double, value double, log_inclusion double")
 
 
 def decode(samples: DataFrame, model: str, ids: str = "ids") -> DataFrame:
