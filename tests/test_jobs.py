@@ -141,6 +141,24 @@ def test_sales_tables_resume_independently(spark, scratch):
     assert raw.exceptAll(trusted).isEmpty() and trusted.exceptAll(raw).isEmpty()
 
 
+def test_backfill_writes_few_files_a_day(spark, scratch):
+    import glob
+
+    config = sales_job.SalesConfig(
+        log=f"{scratch}/log", checkpoint_root=f"{scratch}/ckpt", namespace="sales_backfill_test",
+        warehouse=f"{scratch}/warehouse", files_per_day=2,
+    )
+    # Made-up events of three days, each day's spread over twenty log files.
+    rows = [(None, json.dumps({"event_id": f"e{i}", "sale_id": i, "timestamp": 1.7e9 + i % 3 * 86400}).encode(), "sales.create.v1", 0, i,
+             _utc("2024-03-01 00:00:00"), 0) for i in range(300)]
+    spark.createDataFrame(rows, LOG_SCHEMA).repartition(20).write.partitionBy("topic").parquet(config.log)
+    names = sales_job.run_sales(spark, config)
+    assert spark.table(names["sales_trusted"]).count() == 300
+    for table in ("sales_raw", "sales_trusted"):
+        days = glob.glob(f"{scratch}/warehouse/**/{table}/year=*/month=*/day=*", recursive=True)
+        assert len(days) == 3 and all(len(glob.glob(f"{day}/*.parquet")) <= 2 for day in days)
+
+
 def test_continuous_job_stops_and_resumes(spark, scratch):
     import time
 

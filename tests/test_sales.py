@@ -58,6 +58,14 @@ def test_conform_edge_cases(spark):
     assert list(payloads["d"]) == ["event_id", "sale_id", "reason", "timestamp"]
 
 
+def test_number_text_has_no_exponent(spark):
+    numbers = {"12345678.9": "12345678.9", "0.0005": "0.0005", "1e7": "10000000.0", "-1.25e-9": "-0.00000000125", "3e22": "3" + "0" * 22 + ".0",
+               "-123456789.125": "-123456789.125", "12345678901": "12345678901", "0.0": "0.0", '"SIZE"': "SIZE", "null": None}
+    messages = [f'{{"event_id":"u","sale_id":{i},"new_value":{n}}}' for i, n in enumerate(numbers)]
+    typed = _typed(spark, "update", messages)
+    assert [r.new_value for r in typed.orderBy("sale_id").collect()] == list(numbers.values())
+
+
 @pytest.mark.parametrize("bad", ["{bad", '{"event_id":"x","sale_id":"7"}'])
 def test_malformed_sale_fails(spark, bad):
     with pytest.raises(Exception):

@@ -30,6 +30,26 @@ def one_json_object(text: Column | str) -> Column:
         F.raise_error(F.concat(F.lit("not one JSON object: "), F.substring(text, 1, 200))))
 
 
+def plain_number(text: Column | str) -> Column:
+    """Number text without an exponent (``1.5E7`` gives ``15000000.0``); other text as it is.
+
+    The JSON reader writes very large and very small numbers with one digit before the point and an
+    exponent. The digits stay the same, only the point moves.
+    """
+    text = _c(text)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+
+    digits, power = F.concat(part(2), F.regexp_replace(part(3), "0+$", "")), part(4).cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0"))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    written = F.concat(part(1), F.when(power < 0, small).otherwise(large))
+    return F.when(text.contains("E") & (part(2) != ""), written).otherwise(text)
+
+
 def message_kind(value: Column | str) -> Column:
     """Why a message value is unusable: 'null', 'empty' or 'malformed'; NULL for a JSON object."""
     value = _c(value)

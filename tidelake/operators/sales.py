@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidelake.functions.dates import date_parts_int, epoch_to_timestamp, to_utc_wall_time
-from tidelake.functions.json import one_json_object
+from tidelake.functions.json import one_json_object, plain_number
 from tidelake.schemas import SALES_RAW_SCHEMA, SALES_TRUSTED_SCHEMA
 from tidelake.sources.log import parse_strict
 
@@ -150,7 +150,7 @@ def conform_sales(messages: DataFrame, topics: dict[str, str], schemas: dict[str
         c["price"].alias("price"),
         c["items"].alias("items"),
         u["changed_field"].alias("changed_field"),
-        u["new_value"].alias("new_value"),
+        plain_number(u["new_value"]).alias("new_value"),
         d["reason"].alias("reason"),
         seconds.alias("_seconds"),
     )

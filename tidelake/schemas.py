@@ -155,3 +155,6 @@ SALES_RAW_SCHEMA = _struct(
 
 #: Partition columns of every zone and sales table.
 DATE_PARTITIONS = ("year", "month", "day")
+
+#: The text field of sales events whose values are JSON numbers.
+NUMBER_TEXT_FIELD = "new_value"

@@ -115,13 +115,19 @@ def stop_all(queries: Iterable[StreamingQuery]) -> None:
         query.stop()
 
 
+#: Name under which a query observes the rows it hands to its sink.
+WRITTEN_ROWS = "written"
+
+
 def commit_history(query: StreamingQuery) -> list[tuple[int, int, str]]:
-    """The micro-batches a query committed in this run: (batch id, input rows, trigger time).
+    """The micro-batches a query committed in this run: (batch id, rows written, trigger time).
 
-    Batch ids continue across restarts from the same checkpoint, so they number a sink's commits.
+    The query must observe its rows as ``WRITTEN_ROWS``: input rows may carry no event. Batch ids
+    continue across restarts from the same checkpoint, so they number a sink's commits.
     """
     out = []
     for progress in query.recentProgress:
-        if progress.get("numInputRows", 0) > 0:
-            out.append((int(progress["batchId"]), int(progress["numInputRows"]), progress["timestamp"]))
+        written = progress.observedMetrics.get(WRITTEN_ROWS)
+        if progress.numInputRows > 0 and written is not None:
+            out.append((int(progress.batchId), int(written["rows"]), progress.timestamp))
     return out

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.functions.json import is_json_object, json_string_member, message_kind
-from tidelake.session import prepare_session
+from tidelake.session import new_work_root, prepare_session
 from tidelake.sources.log import CLIENT_TOPIC_PATTERN, SALES_TOPICS, topic_matches
 from tidelake.views import clients as client_views
 from tidelake.views import load
@@ -74,8 +74,15 @@ def topic_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retried_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads repeated on one topic and partition (producer retries), with their offsets."""
-    log = _both_logs(spark, tables_dir).where(is_json_object(F.col("value").cast("string")))
-    groups = log.groupBy("topic", "partition", "value").agg(
+    log = _both_logs(spark, tables_dir).where("value is not null").withColumn("_hash", F.xxhash64("value"))
+    # Most messages are unique. Only their hashes are shuffled; bytes are compared where a hash
+    # repeats. The stored list has a known size, by which the planner picks the join.
+    place = ["topic", "partition", "_hash"]
+    path = f"{new_work_root(spark, 'retried')}/hashes"
+    log.groupBy(*place).count().where("count > 1").select(*place).write.parquet(path)
+    often = spark.read.schema(log.select(*place).schema).parquet(path)
+    again = log.join(often, place, "left_semi").where(is_json_object(F.col("value").cast("string")))
+    groups = again.groupBy("topic", "partition", "value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
