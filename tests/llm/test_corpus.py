@@ -128,6 +128,19 @@ def test_neighbours_reach_recall(spark):
     assert neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<double>"), "true").count() == 0
 
 
+def test_neighbours_of_a_vector_many_rows_share(spark):
+    points = np.random.default_rng(2).standard_normal((300, 7))
+    points[100:250] = points[7]
+    table = [(i * 3, p.tolist()) for i, p in enumerate(points)]
+    found = neighbours.nearest(spark.createDataFrame(table, "vec_id long, embedding array<double>"), "vec_id % 5 = 0", window=2.0)
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in found.collect()}
+    scores = (points[:, None] * points[None]).sum(2)
+    for query in range(0, 300, 5):
+        best = sorted((i for i in range(300) if i != query), key=lambda i: (-scores[query, i], i))[:20]
+        assert [found[query * 3, rank + 1] for rank in range(20)] == [(i * 3, scores[query, i]) for i in best]
+    assert len(found) == 60 * 20
+
+
 def test_similar_texts_lose_no_link(docs, none, rows):
     sets = {}
     for key, text, *_ in rows:
@@ -163,6 +176,17 @@ def test_page_text_keeps_the_article(spark):
     assert found[3] == "w3a w3b"
 
 
+def test_page_blocks_resume_after_hidden_elements():
+    cases = {
+        "<article><p>One <a class='share'>Tweet <a>x</a></a></a>two<p>Three</article>": "One two|Three",
+        "<article><p class='ad'>Buy<p>One</p><article class='comment'>Nice</article><p>Two</article>": "One|Two",
+        "<article><div><span class='promo'>Buy</div><p>One</p></article>": "One",
+        "<article><div class='widget'><div>a</div><p>b</div>One<button>Go</button></article>": "One",
+    }
+    for page, text in cases.items():
+        assert "|".join(text for zone, text in page_text.page_blocks(page) if zone == "main") == text
+
+
 def test_tool_calls_link_order_and_validate(spark):
     schema = {"f": {"type": "object", "properties": {"n": {"type": "integer"}}, "required": ["n"]}}
     calls = [(1, "a", None, "f", '{"n": 1}'), (1, "b", "a", "f", '{"n": "x"}'), (1, "c", "b", "g", "{}"), (1, "d", "e", "f", "{bad"),

@@ -6,10 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelake.llm.common import mix64, table
+from tidelake.llm.common import mix64, stored, table
 
 #: Curves, projected dimensions of each, and bits per dimension.
 CURVES, DIMS, BITS = 8, 8, 6
@@ -57,9 +57,8 @@ class Curves:
         spans = [(sample @ turn).min(0) for turn in self.turns], [(sample @ turn).max(0) for turn in self.turns]
         self.low, self.width = spans[0], [np.maximum(b - a, 1e-12) for a, b in zip(*spans)]
         self.shifts = random.random((CURVES, dims)) * 0.25
-        ties = mix64(np.arange(len(sample)))
-        shares = np.arange(1, n_cells) / n_cells
-        self.borders = [np.quantile(self.keys(sample, ties, c).astype(float), shares) for c in range(CURVES)]
+        ties, cuts = mix64(np.arange(len(sample))), np.arange(1, n_cells) * len(sample) // n_cells
+        self.borders = [np.sort(self.keys(sample, ties, c))[cuts] for c in range(CURVES)]
 
     def keys(self, vectors: np.ndarray, ties: np.ndarray, curve: int) -> np.ndarray:
         """Curve positions; equal positions are spread by ``ties``, so no cell overflows with them."""
@@ -68,8 +67,12 @@ class Curves:
         return (hilbert_keys(grid) << np.uint64(10)) | (ties >> np.uint64(54))
 
     def cells(self, vectors: np.ndarray, ids: np.ndarray, curve: int) -> np.ndarray:
-        keys = self.keys(vectors, mix64(ids), curve).astype(float)
-        return np.searchsorted(self.borders[curve], keys)
+        return np.searchsorted(self.borders[curve], self.keys(vectors, mix64(ids), curve))
+
+
+def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` largest scores, best first, ties by smaller id."""
+    return np.lexsort((ids, -scores))[:k]
 
 
 def nearest(
@@ -82,21 +85,29 @@ def nearest(
     another length than most, or hold a NULL or non-finite component take no part; nor do rows with
     a NULL key. Repeated rows count once. With fewer than ``k`` candidates all are returned.
 
-    Each vector lies in one cell of every curve, and a query visits the cells around its own.
-    Each visit gives the cell's best ``k``; a query's visits are merged and cut to ``k`` again.
+    Equal vectors are one point with its ``k + 1`` smallest keys: no query can need more of them, and a
+    vector that a third of all rows share is searched once. Each point lies in one cell of every curve,
+    and an asking point visits the cells around its own. Each visit gives the cell's best; a point's
+    visits are merged, and every query takes them without itself.
     """
     numbers = F.transform(F.col(vector), lambda x: x.cast("double"))
     fine = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     clean = vectors.where(F.col(key).isNotNull() & fine & F.exists(numbers, lambda x: x != 0)).select(
         F.col(key).cast("long").alias("_id"), F.expr(is_query).alias("_asks"), numbers.alias("_v")
     ).dropDuplicates(["_id"])
+    clean = stored(clean, "vectors")
     found = clean.groupBy(F.size("_v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     schema = f"query_id long, rank int, {key} long, score double"
     if found is None:
         return vectors.sparkSession.createDataFrame([], schema)
     clean = clean.where(F.size("_v") == found["n"])
-    sample = np.array([r[0] for r in clean.orderBy(F.xxhash64("_id")).select("_v").limit(FIT_ROWS).collect()])
-    n_cells = max(16, -(-found["count"] // CELL_ROWS))
+    queries = clean.where("_asks").select("_v", F.col("_id").alias("query_id"))
+    first = F.row_number().over(Window.partitionBy("_v").orderBy("_id"))
+    points = clean.withColumn("_n", first).where(F.col("_n") <= k + 1).groupBy("_v").agg(F.sort_array(F.collect_list("_id")).alias("_ids"))
+    asking = queries.select("_v", F.lit(True).alias("_asks")).distinct()
+    points = stored(points.join(asking, "_v", "left").withColumn("_id", F.col("_ids")[0]), "points")
+    sample = np.array([r[0] for r in points.orderBy(F.xxhash64("_id")).select("_v").limit(FIT_ROWS).collect()])
+    n_cells = max(16, -(-points.count() // CELL_ROWS))
     curves, reach = Curves(sample, n_cells), int(np.ceil(window * n_cells / 2))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,40 +116,50 @@ def nearest(
                 continue
             points, ids = np.stack(rows["_v"]), rows["_id"].to_numpy()
             packed = pd.Series([v.tobytes() for v in points])
-            asks = rows["_asks"].fillna(False).to_numpy(bool)
+            asks = rows["_asks"].notna().to_numpy()
             for curve in range(CURVES):
                 cells = curves.cells(points, ids, curve)
-                yield pd.DataFrame({"_cell": curve * n_cells + cells, "_id": ids, "_asks": False, "_v": packed})
+                yield pd.DataFrame({"_cell": curve * n_cells + cells, "_id": ids, "_ids": rows["_ids"], "_v": packed})
                 for step in range(-reach, reach + 1):
                     near = asks & (cells + step >= 0) & (cells + step < n_cells)
                     yield pd.DataFrame({"_cell": curve * n_cells + cells[near] + step, "_id": ids[near],
-                                        "_asks": True, "_v": packed[near].to_numpy()})
+                                        "_ids": None, "_v": packed[near].to_numpy()})
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("_id")
-        asks = rows["_asks"].to_numpy(bool)
+        asks = rows["_ids"].isna().to_numpy()
         points, ids = np.stack([np.frombuffer(v) for v in rows["_v"]]), rows["_id"].to_numpy()
-        queries, there, theirs = ids[asks], points[~asks], ids[~asks]
-        out = []
+        queries, there, theirs = points[asks], points[~asks], rows["_ids"][~asks].to_list()
+        if not len(there):
+            return pd.DataFrame([], columns=["_id", "ids", "scores"])
+        out, longest = [], np.linalg.norm(there, axis=1).max()
         for at in range(0, len(queries), 256):
-            mine = queries[at:at + 256]
-            scores = points[asks][at:at + 256] @ there.T
-            scores[mine[:, None] == theirs[None, :]] = -np.inf
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            top = np.take_along_axis(scores, best, 1)
-            out += [(q, theirs[b[s > -np.inf]], s[s > -np.inf]) for q, b, s in zip(mine, best, top)]
-        return pd.DataFrame(out, columns=["query_id", "ids", "scores"])
-
-    visits = clean.mapInPandas(place, "_cell long, _id long, _asks boolean, _v binary")
-    tops = visits.groupBy("_cell").applyInPandas(search, "query_id long, ids array<long>, scores array<double>")
+            block = queries[at:at + 256]
+            scores = block @ there.T
+            last = np.partition(scores, max(len(there) - k - 1, 0), axis=1)[:, max(len(there) - k - 1, 0)]
+            # A product of matrices rounds by place. What it finds is scored again, row by row.
+            least = last - 1e-12 * longest * np.linalg.norm(block, axis=1)
+            for query, own, row, limit in zip(ids[asks][at:at + 256], block, scores, least):
+                near = np.flatnonzero(row >= limit)
+                exact = np.repeat((there[near] * own).sum(1), [len(theirs[i]) for i in near])
+                copies = np.concatenate([theirs[i] for i in near])
+                best = _best(exact, copies, k + 1)
+                out.append((query, copies[best], exact[best]))
+        return pd.DataFrame(out, columns=["_id", "ids", "scores"])
+
+    visits = points.mapInPandas(place, "_cell long, _id long, _ids array<long>, _v binary")
+    tops = visits.groupBy("_cell").applyInPandas(search, "_id long, ids array<long>, scores array<double>")
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         ids, at = np.unique(np.concatenate(rows["ids"].to_list()), return_index=True)
         scores = np.concatenate(rows["scores"].to_list())[at]
-        best = np.lexsort((ids, -scores))[:k]
-        return pd.DataFrame({"query_id": rows["query_id"].iloc[0], "rank": np.arange(1, len(best) + 1), key: ids[best], "score": scores[best]})
-
-    return tops.groupBy("query_id").applyInPandas(merge, schema)
+        best = _best(scores, ids, k + 1)
+        return pd.DataFrame({"_id": rows["_id"].iloc[0], "ids": [ids[best]], "scores": [scores[best]]})
+
+    merged = tops.groupBy("_id").applyInPandas(merge, "_id long, ids array<long>, scores array<double>")
+    own = queries.join(points.where("_asks").select("_v", "_id"), "_v").select("query_id", "_id").join(merged, "_id")
+    others = F.filter(F.arrays_zip("ids", "scores"), lambda near: near["ids"] != F.col("query_id"))
+    return own.select("query_id", F.posexplode(F.slice(others, 1, k)).alias("at", "near")).select(
+        "query_id", (F.col("at") + 1).alias("rank"), F.col("near.ids").alias(key), F.col("near.scores").alias("score"))
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

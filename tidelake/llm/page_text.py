@@ -49,7 +49,9 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
     """
     blocks: list[tuple[str, str]] = []
     parts: list[str] = []
-    zone, hidden, depth, unread, inside = "open", "", 0, False, 0
+    zone, hidden, unread, inside = "open", "", False, 0
+    # Inside a hidden element: open elements of its name, other open blocks, and the text it interrupts.
+    depth, others, around = 0, 0, []
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -75,27 +77,35 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
                 after = page.find(">", at)
                 at = after + 1 if after >= 0 else len(page)
                 continue
-        if name == "br" or name in INLINE and not _NAMES.search(attributes):
+        if name == "br" or name in INLINE and name != hidden and not _NAMES.search(attributes):
             if name == "br":
                 parts.append(" ")
             continue
         if hidden:
             if name == hidden and name not in VOID:
                 depth += -1 if ends else 1
+            elif name not in INLINE | VOID | {"p"}:
+                others += -1 if ends else 1
             if name not in INLINE and not unread:
                 close()
-            if depth == 0 or hidden in ("nav", "menu", "header", "head") and name in ("article", "main", "body") and not ends:
+            # A block ends an open paragraph, a parent's end its children, and content a page's head or menu.
+            cut = others < 0 or not ends and (hidden == "p" and name not in INLINE | VOID or hidden in (
+                "nav", "menu", "header", "head") and name in ("article", "main", "body"))
+            if depth == 0 or cut:
                 close()
                 hidden, unread = "", False
-            else:
+                parts += around
+            if not cut:
                 continue
         marked = not ends and name not in ("html", "body") and name not in VOID and MARKS.search(
             " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)))
         hides = not ends and (name in UNREAD or name in FURNITURE and not (name == "header" and inside) or marked)
-        if name not in INLINE or hides:
+        if name not in INLINE:
             close()
         if hides:
-            hidden, depth, unread = name, 1, name in UNREAD
+            around = parts.copy()
+            parts.clear()
+            hidden, depth, others, unread = name, 1, 0, name in UNREAD
         elif name in ("article", "main"):
             inside = max(0, inside + (-1 if ends else 1))
     close()
