@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,12 @@ _known: dict[str, dict[bytes, bytes]] = {}
 
 
 def _encoder(path: str):
-    """Encode texts by their words, as bytes of 32-bit ids: white space never reaches a token, so each new word is encoded
-    once per worker and then looked up."""
+    """Encode texts by their words, as bytes of 32-bit ids.
+
+    White space never reaches a token, and a comma or full stop after a letter is a token of its own. So
+    each new word is encoded once per worker, without such a mark at its end, and then looked up. The
+    tokenizer must cut texts in this way.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
@@ -34,9 +39,13 @@ def _encoder(path: str):
         known = _known.setdefault(path, {})
         if len(known) > KNOWN_WORDS:
             known.clear()
-        new = list({word for text in split for word in text if word not in known})
-        for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            known[word] = np.array(found.ids, np.int32).tobytes()
+        new = {word for text in split for word in text if word not in known}
+        marked = {word for word in new if word[-1:] in (b",", b".") and word[-2:-1].isalpha()}
+        plain = [b",", b".", *(new - marked), *({word[:-1] for word in marked} - new - known.keys())]
+        for word, found in zip(plain, tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)):
+            known[word] = array("i", found.ids).tobytes()
+        for word in marked:
+            known[word] = known[word[:-1]] + known[word[-1:]]
         return [b"".join(map(known.__getitem__, text)) for text in split]
 
     return encode
