@@ -61,6 +61,16 @@ def test_site_lines_drop_only_boilerplate(spark, none):
     assert site_lines.drop_site_lines(none).count() == 0
 
 
+def test_site_lines_count_near_copies_once(spark):
+    word = lambda *at: "w" + "x".join(map(str, at))
+    story = [" ".join(word(line, i) for i in range(40)) for line in range(5)]
+    pages = [(i, " ".join(word("own", i, j) for j in range(60)) + "\nSubscribe now", "s", 0) for i in range(20)]
+    pages += [(100 + i, "\n".join([*story, f"read {i} times", "Subscribe now"]), "s", 0) for i in range(10)]
+    found = {r.doc_id: r for r in site_lines.drop_site_lines(spark.createDataFrame(pages, DOCS)).collect()}
+    assert len(found) == len(pages) and all(r.n_dropped_lines == 1 for r in found.values())
+    assert all(found[100 + i].text == "\n".join([*story, f"read {i} times"]) for i in range(10))
+
+
 def test_mix_meets_capped_targets(spark, docs, none, rows):
     found = mixing.mix(docs).toPandas()
     assert len(found) == len(rows) and (found.taken <= 3 * found["size"]).all()

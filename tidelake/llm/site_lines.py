@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.llm.common import table
+from tidelake.llm.common import stored, table
+from tidelake.llm.similar_texts import similar_texts
 
 #: A line is boilerplate if more than this share of its site's distinct pages carry it ...
 MAX_SHARE = 0.1
@@ -28,31 +29,36 @@ def drop_site_lines(
     """Remove each site's boilerplate lines from its pages; adds ``n_dropped_lines``.
 
     A line's share is the number of the site's distinct pages that hold it, over all distinct pages
-    of the site. Copies of one page count once, so a much-copied page does not turn its own text
-    into boilerplate. Lines are compared without surrounding white space; lines without a word are
-    never counted or dropped. A NULL text stays NULL, a NULL site is a site of its own, other
-    columns pass through and every row is kept, with an empty text if all its lines go.
+    of the site. Copies and near copies of one page (see ``similar_texts``) count once, so a page that
+    is much copied, with small changes or without, does not turn its own text into boilerplate. Lines
+    are compared without surrounding white space; lines without a word are never counted or dropped.
+    A NULL text stays NULL, a NULL site is a site of its own, other columns pass through and every row
+    is kept, with an empty text if all its lines go.
 
-    Pages are known by a hash of site and text. Only hashes are counted; the full texts are shuffled
-    once, to meet the list of lines to drop from them, and that join holds no per-site group.
+    Pages are known by a hash of site and text. Only hashes are counted; the full texts are shuffled to
+    find near copies, and once more to meet the list of lines to drop from them. That join holds no
+    per-site group.
     """
-    lines = F.filter(F.split(F.col(text), "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
-    pages = docs.select(
-        F.xxhash64(F.lit("site"), site).alias("_site"),
-        F.xxhash64(site, text).alias("_page"),
-        F.array_distinct(F.transform(lines, _key)).alias("_keys"),
-    ).dropDuplicates(["_site", "_page"])
-    totals = pages.groupBy("_site").agg(F.count("*").alias("_total"))
-    held = pages.select("_site", "_page", F.explode("_keys").alias("_line"))
+    site_id = F.xxhash64(F.lit("site"), site)
+    page_id = F.xxhash64(site_id, text)
+    pages = docs.select(site_id.alias("_site"), F.col(text).alias("_text")).distinct()
+    pages = stored(pages.withColumn("_page", F.xxhash64("_site", "_text")), "pages")
+    groups = similar_texts(pages, "_page", "_text").select("_page", F.col("class_id").alias("_group"))
+    lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
+    keys = F.array_distinct(F.transform(lines, _key))
+    pages = stored(pages.select("_site", "_page", keys.alias("_keys")).join(groups, "_page"), "page-lines")
+    totals = pages.select("_site", "_group").distinct().groupBy("_site").agg(F.count("*").alias("_total"))
+    held = pages.select("_site", "_page", "_group", F.explode("_keys").alias("_line"))
     common = (
-        held.groupBy("_site", "_line").agg(F.count("*").alias("_n"))
+        held.select("_site", "_line", "_group").distinct()
+        .groupBy("_site", "_line").agg(F.count("*").alias("_n"))
         .where(F.col("_n") >= min_pages)
         .join(totals, "_site")
         .where(F.col("_n") > max_share * F.col("_total"))
         .select("_site", "_line")
     )
     drops = held.join(common, ["_site", "_line"]).groupBy("_page").agg(F.collect_set("_line").alias("_drop"))
-    marked = docs.withColumn("_page", F.xxhash64(site, text)).join(drops, "_page", "left")
+    marked = docs.withColumn("_page", page_id).join(drops, "_page", "left")
     split = F.split(F.col(text), "\n")
     left = F.filter(split, lambda line: ~F.array_contains("_drop", _key(line)))
     dropped = F.col("_drop").isNotNull()
