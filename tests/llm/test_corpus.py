@@ -163,6 +163,14 @@ def test_similar_texts_lose_no_link(docs, none, rows):
     assert similar_texts.similar_texts(none).count() == 0
 
 
+def test_one_of_each_class_is_kept_with_null_and_repeated_keys(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(None, text("a"), "s", 1), (None, text("b"), "s", 1), (None, text("b"), None, 1), (3, text("b") + " end", "s", 1)]
+    rows += [(5, text("c"), "s", 1)] * 3 + [(5, text("c") + " end", "s", 1), (5, text("d"), "s", 1), (None, None, "s", 1)]
+    found = [(r.doc_id, (r.text or "-")[0]) for r in similar_texts.keep_one(spark.createDataFrame(rows, DOCS)).collect()]
+    assert Counter(found) == Counter([(None, "a"), (3, "b"), (5, "c"), (5, "d"), (None, "-")])
+
+
 def test_segmentations_are_distinct_and_decode(docs, none, rows):
     model = _folder("piece_bpe_32k.model")
     samples = segmentation.decode(segmentation.encode_samples(docs, model, k=3), model).collect()

@@ -287,10 +287,18 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     return sketches.select("doc", "whole").join(decided, "whole").select(F.col("doc").alias(key), "class_id", "n_links")
 
 
-def keep_one(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One document of each class, the one with the smallest key; documents need distinct keys."""
-    kept = similar_texts(docs, key).where(F.col(key) == F.col("class_id")).select(key)
-    return docs.join(kept, key, "left_semi").select(*docs.columns)
+def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One document of each class, the one with the smallest key; a NULL key comes last.
+
+    Rows are told apart by a hash of all their columns, so keys may be NULL or repeated. Of rows that
+    are equal in every column one is kept.
+    """
+    marked = docs.withColumn("_row", F.xxhash64(*docs.columns, *[F.col(name).isNull() for name in docs.columns]))
+    classes = similar_texts(marked, "_row", text).select("_row", "class_id").distinct()
+    order = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.col("_row").alias("row"))
+    kept = marked.select("_row", order.alias("_order")).join(classes, "_row").groupBy("class_id").agg(F.min("_order").alias("first"))
+    chosen = marked.join(kept.select(F.col("first.row").alias("_row")), "_row", "left_semi")
+    return chosen.dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
