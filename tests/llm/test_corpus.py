@@ -138,6 +138,14 @@ def test_neighbours_reach_recall(spark):
     assert neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<double>"), "true").count() == 0
 
 
+@pytest.mark.parametrize("size", [2, 10, 21])
+def test_neighbours_in_small_tables_are_complete(spark, size):
+    points = np.random.default_rng(size).standard_normal((size, 24))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, "true").collect()}
+    assert found == {(a, b) for a in range(size) for b in range(size) if a != b}
+
+
 def test_neighbours_of_a_vector_many_rows_share(spark):
     points = np.random.default_rng(2).standard_normal((300, 7))
     points[100:250] = points[7]

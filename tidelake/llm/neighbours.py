@@ -18,6 +18,8 @@ CURVES, DIMS, BITS = 8, 8, 6
 WINDOW = 0.25
 #: Rows from which the projections' ranges and the cells' borders are fitted, and rows of a cell.
 FIT_ROWS, CELL_ROWS = 20_000, 2_000
+#: A query meets at least this many times the points it needs on each side, or all there are.
+SPARE = 4
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -107,8 +109,10 @@ def nearest(
     asking = queries.select("_v", F.lit(True).alias("_asks")).distinct()
     points = stored(points.join(asking, "_v", "left").withColumn("_id", F.col("_ids")[0]), "points")
     sample = np.array([r[0] for r in points.orderBy(F.xxhash64("_id")).select("_v").limit(FIT_ROWS).collect()])
-    n_cells = max(16, -(-points.count() // CELL_ROWS))
-    curves, reach = Curves(sample, n_cells), int(np.ceil(window * n_cells / 2))
+    n_points = max(points.count(), 1)
+    n_cells = max(16, -(-n_points // CELL_ROWS))
+    share = max(window / 2, SPARE * (k + 1) / n_points)
+    curves, reach = Curves(sample, n_cells), min(int(np.ceil(share * n_cells)), n_cells - 1)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
