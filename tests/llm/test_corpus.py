@@ -191,6 +191,20 @@ def test_segmentations_are_distinct_and_decode(docs, none, rows):
     assert segmentation.encode_samples(none, model).count() == 0
 
 
+def test_segmentations_cross_the_borders_of_the_best_one():
+    lattice = segmentation.Lattice(_folder("piece_bpe_32k.model"), 1.0)
+    names = {lattice.model.id_to_piece(i) for i in range(lattice.model.get_piece_size())}
+
+    def ways(word):
+        return [()] if not word else [(word[:i], *more) for i in range(1, len(word) + 1) if word[:i] in names for more in ways(word[i:])]
+
+    for word in ("dornest", "unseated", "a"):
+        found = segmentation.sample_paths(lattice, lattice.pieces_of(word), 5000, np.random.default_rng(1))
+        paths = {tuple(lattice.model.id_to_piece(int(i)) for i in ids) for ids, *_ in found}
+        assert paths == set(ways("\u2581" + word)) and len(paths) == len(found)
+        assert sum(np.exp(log) for _, log, *_ in found) == pytest.approx(1)
+
+
 def test_page_text_keeps_the_article(spark):
     head = "<html><head><title>T</title><script>x='<p>'</script></head><body><nav>Home</nav>"
     article = "<article><header><h1>Title</h1></header><p>One &amp;amp; <b>two</b><br>three<p>Four<div class='comments'>no</div></article>"

@@ -1,7 +1,7 @@
 """SentencePiece encoding with distinct sampled segmentations, and decoding.
 
-The lattice of a text holds every way to cut its pieces, as the SentencePiece model finds them, into
-smaller pieces of the vocabulary. A path's weight is the product of its pieces' weights, which fall
+The lattice of a text holds every way to write its words in pieces of the vocabulary: an arc for each
+piece that matches at a character. Characters outside the vocabulary stay bytes. A path's weight is the product of its pieces' weights, which fall
 with their rank. Each text gets ``k`` different paths, drawn without replacement by Gumbel top-k:
 paths rank by log probability plus Gumbel noise. The noise is never drawn for all paths. An A* search
 over sets of paths (all that agree with a found path up to some piece and differ there) gives each
@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,61 +21,74 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.llm.common import table
+from tidelake.llm.common import mix64, table
 
 #: Words whose pieces a worker remembers.
 KNOWN_WORDS = 500_000
 
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Symbols are characters, and from here on the pieces that stand for a byte.
+_BYTES, _SPACE = 0x110000, ord("\u2581")
+
 _models: dict[tuple[str, float], Lattice] = {}
 
 
-class Lattice:
-    """A SentencePiece model's pieces, and for each one the ways to cut it into other pieces.
+class Arcs(NamedTuple):
+    """Pieces between the states (characters) of some words; arcs that leave one state lie together."""
 
-    Ways to cut are kept as arcs between character positions, each with its chance given that a path
-    reaches its start. Arcs of one position lie together, with the whole piece last.
-    """
+    starts: np.ndarray
+    #: The state after the piece, -1 at the end of a word.
+    ends: np.ndarray
+    pieces: np.ndarray
+    #: Log chance given that a path reaches the start, and that of all other arcs there.
+    logs: np.ndarray
+    others: np.ndarray
+    #: Start plus the chance of this arc and those before it.
+    steps: np.ndarray
+
+    def walk(self, states: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """Random arcs from each state to the end of its word, one word after the other."""
+        owner, found = np.arange(len(states)), []
+        while len(owner):
+            arc = np.searchsorted(self.steps, states + random.random(len(owner)) * (1 - 1e-9), side="right")
+            found.append((owner, arc))
+            more = self.ends[arc] >= 0
+            owner, states = owner[more], self.ends[arc][more]
+        if not found:
+            return np.empty(0, np.int64)
+        owners, arcs = (np.concatenate(part) for part in zip(*found))
+        return arcs[np.argsort(owners, kind="stable")]
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges with these starts and sizes, in a row."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class Lattice:
+    """A SentencePiece model's pieces, and the lattices of words over them."""
 
     def __init__(self, model: str, sharpness: float):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=model)
         size = self.model.get_piece_size()
-        plain = [i for i in range(size) if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i))]
-        names = {self.model.id_to_piece(i): i for i in plain}
-        weights = {i: -sharpness * np.log(2.0 - self.model.get_score(i)) for i in plain}
+        special = [self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i) for i in range(size)]
+        symbols = [[_BYTES + i] if special[i] else [ord(c) for c in self.model.id_to_piece(i)] for i in range(size)]
+        self.weights = np.array([0.0 if special[i] else -sharpness * np.log(2.0 - self.model.get_score(i)) for i in range(size)])
+        self.sizes = np.array([len(own) for own in symbols])
+        self.first, self.symbols = np.cumsum(self.sizes) - self.sizes, np.concatenate(symbols).astype(np.int64)
         self.known: dict[str, bytes] = {}
-        self.found_ways: dict[int, list[tuple[tuple[int, ...], float]]] = {}
-        self.whole = np.zeros(size)
-        self.first = np.zeros(size, np.int64)
-        steps, starts, ends, pieces, logs = [], [], [], [], []
-        at = 0
-        for name, piece in names.items():
-            length = len(name)
-            tail = np.full(length + 1, -np.inf)
-            tail[length], own = 0.0, []
-            for a in range(length - 1, -1, -1):
-                arcs = [(b, names[name[a:b]]) for b in range(a + 1, length + 1) if name[a:b] in names and tail[b] > -np.inf]
-                if arcs:
-                    sums = np.array([weights[p] + tail[b] for b, p in arcs])
-                    tail[a] = np.logaddexp.reduce(sums)
-                    own.append((a, arcs, sums - tail[a]))
-            self.first[piece] = at
-            for a, arcs, chances in reversed(own):
-                steps.append(at + a + np.minimum(np.cumsum(np.exp(chances)), 1.0))
-                steps[-1][-1] = at + a + 1
-                starts += [at + a] * len(arcs)
-                ends += [at + b if b < length else -1 for b, _ in arcs]
-                pieces += [p for _, p in arcs]
-                logs.append(chances)
-                if a == 0:
-                    self.whole[piece] = chances[-1]
-            at += length
-        self.steps, self.starts, self.ends = np.concatenate(steps), np.array(starts), np.array(ends)
-        self.pieces, self.logs = np.array(pieces, np.int32), np.concatenate(logs)
-        with np.errstate(divide="ignore"):
-            self.cut = np.log(np.maximum(-np.expm1(self.whole), 0.0))
-        self.cut[self.cut < -27] = -np.inf
+        # Every beginning of a piece by its hash, with the piece that ends there or -1.
+        begun: dict[int, int] = {}
+        for piece, own in enumerate(symbols):
+            code = 0
+            for symbol in own:
+                code = (code * int(_ODD) + symbol + 1) % 2**64
+                begun.setdefault(code, -1)
+            begun[code] = piece
+        self.codes = np.array(sorted(begun), np.uint64)
+        self.ending = np.array([begun[code] for code in sorted(begun)])
 
     def pieces_of(self, text: str) -> np.ndarray:
         """The model's own pieces. No piece spans a space between words, so words are remembered."""
@@ -92,34 +106,64 @@ class Lattice:
             found = b"".join(map(self.known.__getitem__, words))
         return np.frombuffer(found, np.int32)
 
-    def ways(self, piece: int) -> list[tuple[tuple[int, ...], float]]:
-        """Every way to cut one piece, by its parts and log chance; no parts: left whole."""
-        if piece in self.found_ways:
-            return self.found_ways[piece]
-        found, open_ways = [], [(int(self.first[piece]), (), 0.0)]
-        while open_ways:
-            state, parts, log = open_ways.pop()
-            if state < 0:
-                found.append((parts if len(parts) > 1 else (), log))
-                continue
-            for arc in range(*np.searchsorted(self.starts, [state, state + 1])):
-                open_ways.append((int(self.ends[arc]), (*parts, int(self.pieces[arc])), log + float(self.logs[arc])))
-        self.found_ways[piece] = found
-        return found
-
-    def cuts(self, pieces: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A random cut of each piece into smaller ones: their number, the parts in a row, log chances."""
-        owner, state = np.arange(len(pieces)), self.first[pieces].astype(float)
-        room, logs, found = -np.expm1(self.whole[pieces]), np.zeros(len(pieces)), []
-        while len(owner):
-            arc = np.searchsorted(self.steps, state + random.random(len(owner)) * room * (1 - 1e-9), side="right")
-            logs[owner] += self.logs[arc]
-            found.append((owner, self.pieces[arc]))
-            more = self.ends[arc] >= 0
-            owner, state, room = owner[more], self.ends[arc][more].astype(float), 1.0
-        owners = np.concatenate([o for o, _ in found]) if found else owner
-        parts = np.concatenate([p for _, p in found]) if found else pieces
-        return np.bincount(owners, minlength=len(pieces)), parts[np.argsort(owners, kind="stable")], logs
+    def arcs(self, texts: list[np.ndarray]) -> tuple[Arcs, list[np.ndarray]]:
+        """The lattice of all distinct words of some texts (given in pieces), and each text's words by their first state."""
+        pieces = np.concatenate([*texts, np.empty(0, np.int32)]).astype(np.int64)
+        symbols = self.symbols[_ranges(self.first[pieces], self.sizes[pieces])]
+        upto = np.concatenate([[0], np.cumsum(self.sizes[pieces])])
+        cuts = upto[np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)]
+        if not len(symbols):
+            none = np.empty(0, np.int64)
+            return Arcs(none, none, none, none, none, none), [none] * len(texts)
+        before = np.concatenate([[0], symbols[:-1]])
+        border = (symbols == _SPACE) & (before != _SPACE) | (symbols >= _BYTES) | (before >= _BYTES)
+        border[cuts[cuts < len(symbols)]] = True
+        begin = np.flatnonzero(border)
+        length = np.diff(np.append(begin, len(symbols)))
+        place = _ranges(np.zeros(len(begin), np.int64), length).astype(np.uint64)
+        names = np.add.reduceat(mix64(mix64(symbols + 1) + place * _ODD), begin)
+        _, one, word = np.unique(names, return_index=True, return_inverse=True)
+        symbols, length = symbols[_ranges(begin[one], length[one])], length[one]
+        # States are numbered by the characters left in their word, so that sums run from its end.
+        left = np.repeat(np.cumsum(length), length) - np.arange(len(symbols))
+        order = np.argsort(left, kind="stable")
+        state = np.empty(len(symbols), np.int64)
+        state[order] = np.arange(len(symbols))
+        at, code, found = np.arange(len(symbols)), np.zeros(len(symbols), np.uint64), []
+        for size in range(1, int(self.sizes.max()) + 1):
+            inside = left[at] >= size
+            at = at[inside]
+            code = code[inside] * _ODD + (symbols[at + size - 1] + 1).astype(np.uint64)
+            near = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+            same = self.codes[near] == code
+            at, code, piece = at[same], code[same], self.ending[near[same]]
+            whole = piece >= 0
+            start = at[whole]
+            end = np.where(left[start] == size, -1, state[np.minimum(start + size, len(symbols) - 1)])
+            found.append((state[start], end, piece[whole]))
+        starts, ends, pieces = (np.concatenate(part) for part in zip(*found))
+        sort = np.argsort(starts, kind="stable")
+        starts, ends, pieces = starts[sort], ends[sort], pieces[sort]
+        sums, tail = self.weights[pieces], np.full(len(symbols) + 1, -np.inf)
+        tail[-1] = 0.0
+        levels = np.searchsorted(left[order][starts], np.arange(1, int(left.max()) + 2))
+        for a, b in zip(levels[:-1], levels[1:]):
+            if a < b:
+                sums[a:b] += tail[ends[a:b]]
+                heads = np.flatnonzero(np.diff(starts[a:b], prepend=-1))
+                tail[starts[a:b][heads]] = np.logaddexp.reduceat(sums[a:b], heads)
+        alive = sums > -np.inf
+        starts, ends, pieces, logs = starts[alive], ends[alive], pieces[alive], (sums[alive] - tail[starts[alive]])
+        heads = np.flatnonzero(np.diff(starts, prepend=-1))
+        counts, chances = np.diff(np.append(heads, len(starts))), np.exp(logs)
+        small = np.add.reduceat(np.where(chances > 0.5, 0.0, chances), heads)
+        with np.errstate(divide="ignore"):
+            others = np.log(np.where(chances > 0.5, np.repeat(small, counts), 1 - chances))
+        sums = np.cumsum(chances)
+        steps = starts + np.clip(sums - np.repeat(sums[heads] - chances[heads], counts), 0.0, 1.0)
+        steps[heads + counts - 1] = starts[heads] + 1
+        words = state[np.cumsum(length) - length][word]
+        return Arcs(starts, ends, pieces.astype(np.int32), logs, others, steps), np.split(words, np.searchsorted(begin, cuts[1:-1]))
 
 
 def _bounded_noise(mass: np.ndarray, bound: float, random: np.random.Generator) -> np.ndarray:
@@ -129,63 +173,43 @@ def _bounded_noise(mass: np.ndarray, bound: float, random: np.random.Generator)
 
 
 def sample_paths(lattice: Lattice, pieces: np.ndarray, k: int, random: np.random.Generator) -> list[tuple[np.ndarray, float, float, float]]:
+    """``draw_paths`` for one text, given in pieces."""
+    arcs, (words,) = lattice.arcs([pieces])
+    return draw_paths(arcs, words, k, random)
+
+
+def draw_paths(arcs: Arcs, words: np.ndarray, k: int, random: np.random.Generator) -> list[tuple[np.ndarray, float, float, float]]:
     """Up to ``k`` distinct paths, best perturbed value first: ids, log chance, value, log inclusion chance."""
-    n, whole, cut = len(pieces), lattice.whole[pieces], lattice.cut[pieces]
-    none = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
-    # A set: minus its value, a tie-breaker, where its paths differ from their parent, the parent's
-    # cuts (positions, numbers of parts, parts) and log chance before there, and what is taken there.
-    sets, serial, found = [(-random.gumbel(), 0, -1, none, 0.0, ())], 1, []
+    # A set: minus its value, a tie-breaker, the arcs its paths share, their words and log chance,
+    # the state where its paths leave those found before, and the arcs taken there.
+    sets, serial, found = [(-random.gumbel(), 0, np.empty(0, np.int64), 0, 0.0, -1, ())], 1, []
     while sets and len(found) < k:
-        value, _, at, (places, counts, parts), before, taken = heapq.heappop(sets)
-        value = -value
-        fresh = np.flatnonzero(random.random(n - at - 1) >= np.exp(whole[at + 1:])) + at + 1
-        fresh = fresh[cut[fresh] > -np.inf]
-        chances = whole.copy()
-        if at >= 0:
-            choice = _other(lattice, int(pieces[at]), taken, random)
-            chances[at] = choice[1]
-            if choice[0]:
-                places, counts = np.append(places, at), np.append(counts, len(choice[0]))
-                parts = np.append(parts, np.array(choice[0], np.int32))
-            taken = (*taken, choice)
-        numbers, smaller, logs = lattice.cuts(pieces[fresh], random)
-        chances[fresh] = logs
-        places, counts, parts = np.append(places, fresh), np.append(counts, numbers), np.append(parts, smaller)
-        upto = before + np.cumsum(chances[max(at, 0):])
-        total = float(upto[-1]) if n else 0.0
-        sizes = np.ones(n, np.int64)
-        sizes[places] = counts
-        ids = np.repeat(pieces, sizes)
-        is_part = np.zeros(n, bool)
-        is_part[places] = True
-        ids[np.repeat(is_part, sizes)] = parts
-        found.append((ids, total, value))
-        # The rest of this set: paths that leave the new one at its own place, or at a later one.
-        ends = np.concatenate([[before], upto])
-        with np.errstate(divide="ignore"):
-            rest = np.log(np.maximum(-np.expm1(chances[at + 1:]), 0.0))
-        rest[np.isneginf(cut[at + 1:])] = -np.inf
-        mass = ends[len(ends) - 1 - len(rest):-1] + rest
-        if at >= 0:
-            left = 1.0 - sum(np.exp(c[1]) for c in taken)
-            more = left > 1e-9 and len(taken) < len(lattice.ways(int(pieces[at])))
-            mass = np.append(mass, before + np.log(left) if more else -np.inf)
+        value, _, kept, done, before, state, taken = heapq.heappop(sets)
+        value, new, left = -value, [], -np.inf
+        if state >= 0:
+            free = np.setdiff1d(np.arange(*np.searchsorted(arcs.starts, [state, state + 1])), taken)
+            chances = np.exp(arcs.logs[free])
+            pick = random.choice(len(free), p=chances / chances.sum())
+            arc, taken, done = int(free[pick]), (*taken, int(free[pick])), done + 1
+            with np.errstate(divide="ignore"):
+                left = np.log(np.delete(chances, pick).sum())
+            new = [[arc], arcs.walk(arcs.ends[[arc]][arcs.ends[[arc]] >= 0], random)]
+        new = np.concatenate([*new, arcs.walk(words[done:], random)]).astype(np.int64)
+        path, upto = np.concatenate([kept, new]), np.concatenate([[before], before + np.cumsum(arcs.logs[new])])
+        found.append((arcs.pieces[path], float(upto[-1]), value))
+        # The rest of this set: paths that leave the new one at one of its new arcs.
+        mass = upto[:-1] + arcs.others[new]
+        if state >= 0:
+            mass[0] = before + left
         values = _bounded_noise(mass, value, random)
         room = k + 1 - len(found)
         for i in np.argpartition(-values, room)[:room] if len(values) > room else range(len(values)):
             if mass[i] == -np.inf:
                 continue
-            if i == len(rest):
-                keep = np.searchsorted(places, at)
-                entry = (at, before, taken)
-            else:
-                place = at + 1 + int(i)
-                keep = np.searchsorted(places, place)
-                mine = np.searchsorted(places, place, side="right") > keep
-                own = tuple(parts[counts[:keep].sum():][:counts[keep]].tolist()) if mine else ()
-                entry = (place, float(mass[i] - rest[i]), ((own, float(chances[place])),))
-            kept = places[:keep], counts[:keep], parts[:counts[:keep].sum()]
-            heapq.heappush(sets, (-float(values[i]), serial, entry[0], kept, entry[1], entry[2]))
+            at = len(kept) + int(i)
+            gone = taken if i == 0 and state >= 0 else (int(path[at]),)
+            full = int((arcs.ends[path[:at]] < 0).sum())
+            heapq.heappush(sets, (-float(values[i]), serial, path[:at], full, float(upto[i]), int(arcs.starts[path[at]]), gone))
             serial += 1
     bound = -sets[0][0] if sets else -np.inf
     return [(ids, log, value, _log_inclusion(log - bound)) for ids, log, value in found]
@@ -196,14 +220,6 @@ def _log_inclusion(above: float) -> float:
     return float(np.log(-np.expm1(-np.exp(min(above, 50.0))))) if above > -30 else above
 
 
-def _other(lattice: Lattice, piece: int, taken: tuple, random: np.random.Generator) -> tuple[tuple[int, ...], float]:
-    """A choice for one piece that is not ``taken``: its parts (none: left whole) and log chance."""
-    gone = {parts for parts, _ in taken}
-    choices = [choice for choice in lattice.ways(piece) if choice[0] not in gone]
-    chances = np.exp([log for _, log in choices])
-    return choices[random.choice(len(choices), p=chances / chances.sum())]
-
-
 def encode_samples(
     docs: DataFrame, model: str, k: int = 2, sharpness: float = 1.0, seed: int = 11, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -222,9 +238,10 @@ def encode_samples(
         for batch in batches:
             for part in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
                 rows = []
-                for own, body in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                arcs, texts = lattice.arcs([lattice.pieces_of(body or "") for body in part.column(1).to_pylist()])
+                for own, words in zip(part.column(0).to_pylist(), texts):
                     random = np.random.Generator(np.random.PCG64([seed, (own or 0) % 2**64]))
-                    paths = sample_paths(lattice, lattice.pieces_of(body or ""), k, random)
+                    paths = draw_paths(arcs, words, k, random)
                     rows += [(own, i, *path) for i, path in enumerate(paths, 1)]
                 keys, numbers, ids, logs, values, chances = zip(*rows)
                 ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
