@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -67,3 +68,24 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         held.append(batch.slice(cut))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def piece_checksums(rows: DataFrame, length: str) -> DataFrame:
+    """``rows`` with their last column ``ids`` replaced by its ``length`` and ``ids_crc32``.
+
+    The checksum is the unsigned CRC-32 of the ids as little-endian unsigned 32-bit integers.
+    """
+    names = rows.columns[:-1]
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(len(names))
+            flat, sizes = ids.flatten().to_numpy().astype("<u4"), ids.value_lengths().to_numpy()
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            sums = [zlib.crc32(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(sizes, pa.int64()), pa.array(sums, pa.int64())],
+                names=[*names, length, "ids_crc32"])
+
+    kept = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes[:-1])
+    return rows.mapInArrow(check, f"{kept}, {length} long, ids_crc32 long")

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,42 +11,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelake.llm.common import stored, table
+from tidelake.llm.common import piece_checksums, stored, table
+from tidelake.llm.word_ids import word_encoder
 from tidelake.session import new_work_root
 
-#: Rows of one output file, and words a worker remembers the ids of.
+#: Rows of one output file.
 FILE_ROWS = 8_000
-KNOWN_WORDS = 1_000_000
-
-_known: dict[str, dict[bytes, bytes]] = {}
-
-
-def _encoder(path: str):
-    """Encode texts by their words, as bytes of 32-bit ids.
-
-    White space never reaches a token, and a comma or full stop after a letter is a token of its own. So
-    each new word is encoded once per worker, without such a mark at its end, and then looked up. The
-    tokenizer must cut texts in this way.
-    """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-
-    def encode(texts: list[str]) -> list[bytes]:
-        split = [text.encode().split() for text in texts]
-        known = _known.setdefault(path, {})
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        new = {word for text in split for word in text if word not in known}
-        marked = {word for word in new if word[-1:] in (b",", b".") and word[-2:-1].isalpha()}
-        plain = [b",", b".", *(new - marked), *({word[:-1] for word in marked} - new - known.keys())]
-        for word, found in zip(plain, tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)):
-            known[word] = array("i", found.ids).tobytes()
-        for word in marked:
-            known[word] = known[word[:-1]] + known[word[-1:]]
-        return [b"".join(map(known.__getitem__, text)) for text in split]
-
-    return encode
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -60,8 +28,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "d
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, shard, at = _encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, shard, at = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], np.int32).tobytes()
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
@@ -103,20 +70,9 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     return files.join(starts, "shard").select(key, (F.col("_before") + F.col("at")).alias("start"), "ids")
 
 
-def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column(2)
-        flat, ends = ids.flatten().to_numpy().astype("<u4"), np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
-        sums = [zlib.crc32(flat[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:])]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(np.diff(ends), pa.int64()), pa.array(sums, pa.int64())],
-            names=["doc_id", "start", "n_tokens", "ids_crc32"])
-
-
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents' token ids, read the files back, and digest what they hold."""
     path = f"{new_work_root(spark, 'tokens')}/orc"
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_files(table(spark, tables_dir, "documents"), path, tokenizer, end_id=1)
-    digest = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return read_token_files(spark, path).mapInArrow(_checksums, digest)
+    return piece_checksums(read_token_files(spark, path), "n_tokens")
