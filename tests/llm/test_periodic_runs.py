@@ -30,8 +30,10 @@ def collapsed(words, runs):
     return " ".join(word for i, word in enumerate(words) if i not in gone)
 
 
-def test_runs_equal_brute_force(spark):
-    draw, texts = random.Random(1), [None, "", " \t\n", "a b a b a b a b", "no " * 5, "yes " * 6, "same " * 3000, "a b a b a b a b"]
+@pytest.mark.parametrize("tile", [20, 1 << 14])
+def test_runs_equal_brute_force(spark, monkeypatch, tile):
+    monkeypatch.setattr(periodic_runs, "TILE", tile)
+    draw, texts = random.Random(tile), [None, "", " \t\n", "a b a b a b a b", "no " * 5, "yes " * 6, "same " * 3000, "a b a b a b a b"]
     for _ in range(150):
         n = draw.randint(1, 250)
         words = [str(draw.randrange(draw.choice([2, 3, 60]))) for _ in range(n)]
@@ -47,7 +49,7 @@ def test_runs_equal_brute_force(spark):
     assert len(found) == len(rows) + 1
     for row in found:
         words = ("a b a b a b a b" if row.doc_id is None else texts[row.doc_id] or "").split()
-        runs = [tuple(run) for run in row.runs or []]
+        runs = [tuple(run) for run in row.runs]
         assert runs == brute_runs(words) and row.n_words == len(words)
         assert row.text == collapsed(words, runs)
     assert periodic_runs.collapse_runs(docs.limit(0)).count() == 0

@@ -7,8 +7,8 @@ import re
 from array import array
 from collections.abc import Callable
 
-#: Words and parts of words that a worker remembers the ids of.
-KNOWN_WORDS = 2_000_000
+#: Words that a worker remembers the ids of.
+KNOWN_WORDS = 1_000_000
 
 #: A word of Western letters and the marks after it, which such tokenizers cut apart. An apostrophe may
 #: start a token of its own, so words that hold one are left to the tokenizer.
@@ -39,29 +39,30 @@ def word_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     tokenizer, letters = Tokenizer.from_file(path), _printable_bytes()
     merges = tokenizer.model.tokenize
     words: dict[bytes, bytes] = {}
-    parts: dict[str, bytes] = {"": b""}
 
     def part(text: str) -> bytes:
-        found = parts.get(text)
+        """Ids of lower-case letters, or of marks."""
+        key = text.encode()
+        found = words.get(key)
         if found is None:
-            symbols = text if text.isascii() else text.encode().decode("latin-1").translate(letters)
-            found = parts[text] = array("i", [token.id for token in merges(symbols)]).tobytes()
+            symbols = text if text.isascii() else key.decode("latin-1").translate(letters)
+            found = words[key] = array("i", [token.id for token in merges(symbols)]).tobytes()
         return found
 
     def encode(texts: list[str]) -> list[bytes]:
         split = [text.encode().split() for text in texts]
-        if len(words) + len(parts) > KNOWN_WORDS:
+        if len(words) > KNOWN_WORDS:
             words.clear()
-            parts.clear()
-            parts[""] = b""
-        new, rest = {word for text in split for word in text if word not in words}, []
-        for word in new:
+        rest = []
+        for word in {word for text in split for word in text if word not in words}:
             text = word.decode()
             plain = _PLAIN.fullmatch(text)
-            if plain:
+            if not plain:
+                rest.append((word, text))
+            elif plain[2]:
                 words[word] = part(plain[1].lower()) + part(plain[2])
             else:
-                rest.append((word, text))
+                words[word] = part(text.lower())
         for (word, _), found in zip(rest, tokenizer.encode_batch_fast([text for _, text in rest], add_special_tokens=False)):
             words[word] = array("i", found.ids).tobytes()
         return [b"".join(map(words.__getitem__, text)) for text in split]
