@@ -5,8 +5,10 @@ from __future__ import annotations
 import unicodedata
 from datetime import datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.types import StructType
 
 from tidelake.functions import (
     date_parts_int,
@@ -21,7 +23,7 @@ from tidelake.functions import (
     to_utc_wall_time,
 )
 from tidelake.functions.folding import fold_text
-from tidelake.functions.json import json_string_member, message_kind
+from tidelake.functions.json import json_event, json_string_member, message_kind
 
 
 def _one_col(spark, values, dtype="string"):
@@ -145,3 +147,36 @@ def test_normalisation_agrees_with_python_rules_on_random_names(spark):
         assert row.n == rules.normalize_name(row.v), repr(row.v)
         assert row.e == rules.normalize_email(row.v), repr(row.v)
         assert row.ok == rules.email_ok(row.e), repr(row.v)
+
+
+TYPED = "event_id string, sale_id int, price double, new_value string"
+
+
+@pytest.mark.parametrize("text, event", [
+    ('{"event_id": "a", "sale_id": 1, "price": 2.5, "new_value": 12.50}', ("a", 1, 2.5, "12.5")),
+    ('{"new_value": 4000.0, "event_id": null, "other": [1]}', (None, None, None, "4000.0")),
+    (' {"new_value": 15000000.0} ', (None, None, None, "15000000.0")),
+    ('{"new_value": -7}', (None, None, None, "-7")),
+    ('{"new_value": "blue"}', (None, None, None, "blue")),
+    ('{"new_value": 0.0000125}', (None, None, None, "0.0000125")),
+    ('{"new_value": 12345678901234567890}', (None, None, None, "12345678901234567890")),
+    ("{}", (None,) * 4),
+])
+def test_events_with_declared_types(spark, text, event):
+    rows = spark.createDataFrame([(text,), (None,)], "value string")
+    for strict in (True, False):
+        found = rows.select(json_event("value", StructType.fromDDL(TYPED), strict, "new_value").alias("e")).collect()
+        assert tuple(found[0].e) == event and found[1].e is None
+
+
+@pytest.mark.parametrize("text", [
+    '{"event_id": 5}', '{"event_id": {"x": 1}}', '{"event_id": true}', '{"price": "NaN"}', '{"price": "1.5"}', '{"sale_id": "1"}',
+    '{"sale_id": 1.5}', '{"new_value": true}', '{"new_value": [5]}', '{"new_value": {}}', '{"sale_id": 3000000000}',
+    "", " ", "null", "5", "ping", "[{}]", "{bad", '{"sale_id": 1', "{} {}", "{},{}", "{} tail", "{}]", "{}] {}", "{'sale_id': 1}", '{"price": NaN}',
+])
+def test_other_types_fail_or_give_null(spark, text):
+    rows, schema = spark.createDataFrame([(text,)], "value string"), StructType.fromDDL(TYPED)
+    event = rows.select(json_event("value", schema, False, "new_value").alias("e")).first().e
+    assert event is None or set(event) == {None}
+    with pytest.raises(Exception):
+        rows.select(json_event("value", schema, True, "new_value").alias("e")).collect()

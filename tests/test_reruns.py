@@ -57,7 +57,7 @@ def test_only_one_json_object_is_accepted(spark, value):
     assert not rows.select(is_json_object("value")).first()[0]
     from pyspark.sql.types import StructType
 
-    with pytest.raises(Exception, match="not one JSON object"):
+    with pytest.raises(Exception, match="not one JSON object|MALFORMED_RECORD"):
         parse_strict(rows.select(F.col("value").cast("binary")), StructType.fromDDL("a string")).collect()
 
 

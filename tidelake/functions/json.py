@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 #: Kinds of unusable message values.
 KIND_NULL = "null"
@@ -23,11 +24,49 @@ def is_json_object(text: Column | str) -> Column:
     return F.when(text.isNotNull(), F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False)))
 
 
-def one_json_object(text: Column | str) -> Column:
-    """The text itself if it is one JSON object, NULL for NULL; anything else fails the query."""
-    text = _c(text)
-    return F.when(text.isNull() | is_json_object(text), text).otherwise(
-        F.raise_error(F.concat(F.lit("not one JSON object: "), F.substring(text, 1, 200))))
+#: JSON as its standard has it, without the reader's usual tolerance.
+_STANDARD = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
+def _number_text(value: Column, kind: Column) -> Column:
+    """A JSON number as text: an integer as written, another as its double's shortest decimal form."""
+    whole = F.try_variant_get(value, "$", "decimal(38,0)").cast("string")
+    return F.when(kind.rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"), whole).otherwise(plain_number(F.try_variant_get(value, "$", "double").cast("string")))
+
+
+def json_event(text: Column | str, schema: StructType, strict: bool, number_text: str | None = None) -> Column:
+    """The one JSON object that ``text`` is, as a struct of ``schema``; NULL for NULL text.
+
+    A missing field or a JSON null is NULL, other fields are ignored. Fields must have their declared JSON
+    types: text fields are JSON strings; ``number_text`` may also be a JSON number, kept as text. A field
+    of another type is NULL, and all fields are if the text is not one JSON object. When ``strict``, both
+    fail the query. The text is parsed once: text fields are read with their JSON type, then checked.
+    """
+    read = StructType([StructField(f.name, VariantType() if isinstance(f.dataType, StringType) else f.dataType) for f in schema])
+    # A value with anything behind its object does not make an array of just two.
+    wrapped = F.concat(F.lit("["), _c(text), F.lit(",{}]"))
+    parsed = F.from_json(wrapped, ArrayType(read), {"mode": "FAILFAST" if strict else "PERMISSIVE", **_STANDARD})
+
+    def typed(event: Column, field: StructField) -> Column:
+        value = event[field.name]
+        if not isinstance(field.dataType, StringType):
+            return value.alias(field.name)
+        kind = F.schema_of_variant(value)
+        found = F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+        if field.name == number_text:
+            found = found.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), _number_text(value, kind))
+        if strict:
+            found = found.when(kind != "VOID", F.raise_error(F.concat(F.lit(f"{field.name} is of JSON type "), kind)))
+        return found.alias(field.name)
+
+    def checked(events: Column) -> Column:
+        event = F.get(events, 0)
+        found = F.when((F.size(events) == 2) & event.isNotNull(), F.struct(*[typed(event, field) for field in schema]))
+        if strict:
+            found = found.when(events.isNotNull(), F.raise_error(F.lit("not one JSON object")))
+        return found
+
+    return F.get(F.transform(F.array(parsed), checked), 0)
 
 
 def plain_number(text: Column | str) -> Column:

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelake.functions.json import is_json_object
+from tidelake.functions.json import json_event
 from tidelake.functions.dates import date_parts_padded
 from tidelake.schemas import CLIENT_EVENT_SCHEMA
 from tidelake.timeutil import run_ts_literal
@@ -40,8 +40,7 @@ def parse_client_events(decoded: DataFrame) -> DataFrame:
     A missing field, a JSON null or a value of the wrong type gives NULL for that field only; a
     value that is not a JSON object gives NULL in all five. Every row is kept.
     """
-    parsed = F.from_json(F.when(is_json_object("value"), F.col("value")), CLIENT_EVENT_SCHEMA, {"mode": "PERMISSIVE"})
-    return decoded.withColumn("_event", parsed).select(
+    return decoded.withColumn("_event", json_event("value", CLIENT_EVENT_SCHEMA, strict=False)).select(
         *[c for c in decoded.columns],
         F.col("_event.event_id").alias("event_id"),
         F.col("_event.client_id").alias("client_id"),

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidelake.functions.dates import date_parts_int, epoch_to_timestamp, to_utc_wall_time
-from tidelake.functions.json import one_json_object, plain_number
-from tidelake.schemas import SALES_RAW_SCHEMA, SALES_TRUSTED_SCHEMA
+from tidelake.functions.json import json_event
+from tidelake.schemas import NUMBER_TEXT_FIELD, SALES_RAW_SCHEMA, SALES_TRUSTED_SCHEMA
 from tidelake.sources.log import parse_strict
 
 #: Event type tag per operation.
@@ -113,9 +113,7 @@ def conform_sales(messages: DataFrame, topics: dict[str, str], schemas: dict[str
     """
     text = F.col("value").cast("string")
     decoded = [
-        F.from_json(
-            F.when(F.col("topic") == F.lit(topics[op]), one_json_object(text)), schemas[op], {"mode": "FAILFAST"}
-        ).alias(op)
+        json_event(F.when(F.col("topic") == F.lit(topics[op]), text), schemas[op], True, NUMBER_TEXT_FIELD).alias(op)
         for op in ("create", "update", "delete")
     ]
     staged = messages.select("topic", F.inline(F.array(F.struct(*decoded))))
@@ -150,7 +148,7 @@ def conform_sales(messages: DataFrame, topics: dict[str, str], schemas: dict[str
         c["price"].alias("price"),
         c["items"].alias("items"),
         u["changed_field"].alias("changed_field"),
-        plain_number(u["new_value"]).alias("new_value"),
+        u["new_value"].alias("new_value"),
         d["reason"].alias("reason"),
         seconds.alias("_seconds"),
     )

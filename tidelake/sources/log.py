@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidelake.functions.json import one_json_object, plain_number
+from tidelake.functions.json import json_event
 from tidelake.schemas import LOG_SCHEMA, NUMBER_TEXT_FIELD
 from tidelake.sources.fs import is_file
 
@@ -119,10 +119,8 @@ def parse_strict(df: DataFrame, schema: StructType, keep: tuple[str, ...] = ())
     that passed the filters beneath it (such as the topic filter): a filter on a decoded field
     can never make another topic's messages fail this reader.
     """
-    parsed = F.array(F.from_json(one_json_object(F.col("value").cast("string")), schema, {"mode": "FAILFAST"}))
-    if NUMBER_TEXT_FIELD in schema.names:
-        parsed = F.transform(parsed, lambda event: event.withField(NUMBER_TEXT_FIELD, plain_number(event[NUMBER_TEXT_FIELD])))
-    return df.select(*keep, F.inline(parsed))
+    event = json_event(F.col("value").cast("string"), schema, strict=True, number_text=NUMBER_TEXT_FIELD)
+    return df.select(*keep, F.inline(F.array(event)))
 
 
 def read_typed_topic(
