@@ -7,10 +7,11 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidelake.functions.json import json_event
 from tidelake.functions.dates import date_parts_padded
-from tidelake.schemas import CLIENT_EVENT_SCHEMA
+from tidelake.schemas import CLIENT_EVENT_SCHEMA, CLIENT_UPDATE_SCHEMA
 from tidelake.timeutil import run_ts_literal
 
 #: Columns of a decoded envelope.
@@ -34,19 +35,22 @@ def decode_envelope(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def parse_client_events(decoded: DataFrame) -> DataFrame:
+def parse_client_events(decoded: DataFrame, updates: bool = False) -> DataFrame:
     """Parse each message's JSON permissively into the five client fields and flatten them.
 
     A missing field, a JSON null or a value of the wrong type gives NULL for that field only; a
-    value that is not a JSON object gives NULL in all five. Every row is kept.
+    value that is not a JSON object gives NULL in all five. Every row is kept. With ``updates`` an
+    update's ``changed_field`` and ``new_value`` (a JSON string) follow.
     """
-    return decoded.withColumn("_event", json_event("value", CLIENT_EVENT_SCHEMA, strict=False)).select(
+    schema = StructType([*CLIENT_EVENT_SCHEMA, *(CLIENT_UPDATE_SCHEMA if updates else [])])
+    return decoded.withColumn("_event", json_event("value", schema, strict=False)).select(
         *[c for c in decoded.columns],
         F.col("_event.event_id").alias("event_id"),
         F.col("_event.client_id").alias("client_id"),
         F.col("_event.name").alias("name"),
         F.col("_event.email").alias("email"),
         F.when(F.abs("_event.timestamp") < float("inf"), F.col("_event.timestamp")).alias("event_timestamp"),
+        *[F.col(f"_event.{f.name}").alias(f.name) for f in CLIENT_UPDATE_SCHEMA if updates],
     )
 
 

@@ -44,6 +44,9 @@ CLIENT_EVENT_SCHEMA = _struct(
     ("timestamp", DoubleType()),
 )
 
+#: Fields that only client updates carry.
+CLIENT_UPDATE_SCHEMA = _struct(("changed_field", StringType()), ("new_value", StringType()))
+
 #: Typed fields of each sales topic. Event time may sit in either time field.
 SALE_CREATE_SCHEMA = _struct(
     ("event_id", StringType()),
