@@ -40,3 +40,9 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file (a completion marker), replacing none that exists."""
     fs, jpath = _fs_and_path(spark, path)
     fs.create(jpath, False).close()
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder and all it holds. Only for folders that the caller made itself in this run."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)
