@@ -21,7 +21,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without their source's boilerplate lines."""
-    return drop_site_lines(docs).select(*docs.columns)
+    return drop_site_lines(docs, count=None)
 
 
 def similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from math import log10
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidelake.llm import language_model, mixing, neighbours, page_text, quality, segmentation, similar_texts, site_lines, token_files, tool_calls
 
@@ -238,3 +239,35 @@ def test_tool_calls_link_order_and_validate(spark):
     assert found["a"].json == '{"arguments":{"n":1},"id":"a","name":"f","result":"ok"}' and not found["a"].errors
     assert found["b"].errors == ["$.n: not integer"] and "name: unknown tool" in found["c"].errors
     assert "arguments: not JSON" in found["d"].errors and "parent: in a cycle" in found["e"].errors
+
+
+def test_site_lines_drop_long_footers_of_short_pages(spark):
+    word = lambda *at: "w" + "x".join(map(str, at))
+    footer = [" ".join(word("foot", line, i) for i in range(50)) for line in range(4)]
+    pages = [(i, "\n".join([" ".join(word("own", i, j) for j in range(15)), *footer]), "s", 0) for i in range(200)]
+    found = site_lines.drop_site_lines(spark.createDataFrame(pages, DOCS)).collect()
+    assert len(found) == 200 and all(r.n_dropped_lines == 4 and len(r.text.split()) == 15 for r in found)
+
+
+def test_site_lines_keep_pages_copied_with_a_changed_word(spark):
+    word = lambda *at: "w" + "x".join(map(str, at))
+    story = [[word(line, i) for i in range(10)] for line in range(8)]
+    pages = [(i, " ".join(word("own", i, j) for j in range(60)), "s", 0) for i in range(40)]
+    for i in range(20):
+        copy = [list(line) for line in story]
+        copy[i % 8][i % 10] = word("changed", i)
+        pages.append((100 + i, "\n".join(" ".join(line) for line in copy), "s", 0))
+    found = site_lines.drop_site_lines(spark.createDataFrame(pages, DOCS)).collect()
+    assert {r.doc_id: r.text for r in found} == {key: text for key, text, *_ in pages}
+
+
+def test_stages_keep_columns_with_the_names_they_use(spark):
+    names = ["size", "source_size", "target", "taken", "n_words", "kept", "base_failed", "n_dropped_lines", "site", "page", "lines", "doc", "_row"]
+    text = "It is a truth that every plain page of prose holds some twenty different words or a few more than that."
+    docs = spark.createDataFrame([(i, f"{text} {i}", "s") for i in range(12)], "doc_id long, text string, source string")
+    docs = docs.select("*", *[F.lit(name).alias(name) for name in names])
+    for stage in (quality.keep_good, lambda d: site_lines.drop_site_lines(d, count=None), mixing.repeat_mix):
+        found = stage(docs)
+        assert found.columns == docs.columns
+        rows = found.collect()
+        assert len(rows) == 12 and all(row[name] == name for row in rows for name in names)

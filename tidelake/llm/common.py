@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.session import new_work_root
+from tidelake.sources.fs import remove_tree
 
 #: A word is a run of anything but space, tab, line feed, vertical tab, form feed or return.
 WORD = "[^\\x20\\x09-\\x0D]+"
@@ -38,7 +40,26 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     path = f"{new_work_root(df.sparkSession, label)}/table"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _stored_at[table] = path
+    return table
+
+
+#: Where the tables written by ``stored`` lie, while they are in use.
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` wrote, once nothing will read them again; others are left alone."""
+    for table in tables:
+        path = _stored_at.pop(table, None)
+        if path:
+            remove_tree(table.sparkSession, path)
+
+
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` in one, out of the way of columns that are added beside them."""
+    return F.struct(*[F.col(f"`{name}`") for name in docs.columns])
 
 
 def mix64(x: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelake.llm.common import stored, table, words
+from tidelake.llm.common import stored, table, whole_row, words
 
 #: Weights of the sources in code point order, repeating, and the most often a source may be taken.
 WEIGHTS = (1.0, 2.0, 3.0)
@@ -115,8 +115,9 @@ def mix(
 
 def repeat_mix(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken, with its own columns."""
-    taken = mix(docs).withColumn("_each", F.explode(F.expr("array_repeat(0, cast(_repeats as int))")))
-    return taken.select(*docs.columns)
+    rows = docs.select(whole_row(docs).alias("doc"), "doc_id", "source", "text")
+    taken = mix(rows).withColumn("_each", F.explode(F.expr("array_repeat(0, cast(_repeats as int))")))
+    return taken.select("doc.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.llm.common import let, stored, table
+from tidelake.llm.common import let, stored, table, whole_row
 
 #: Fewest words of a document, and the largest percentage of them in repeated 5-word windows.
 MIN_WORDS = 10
@@ -132,7 +132,7 @@ def apply_rules(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """Only the documents that pass every rule, with their own columns."""
-    return apply_rules(docs).where("kept").select(*docs.columns)
+    return apply_rules(docs.select(whole_row(docs).alias("doc"), "text")).where("kept").select("doc.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

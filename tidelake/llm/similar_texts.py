@@ -14,6 +14,7 @@ then brought together, in blocks, and every link is decided exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.llm.common import mix64, stored, table, whole_groups
+from tidelake.llm.common import discard, mix64, stored, table, whole_groups
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Tokens a text is embedded in; the steps of a path, and positions taken at each.
@@ -29,8 +30,10 @@ TOKENS, STEPS, WIDTH = 64, 2, 2
 TARGET_RECALL = 0.999
 #: Texts compared one by one on a path, and in one block of a group.
 BUCKET, BLOCK = 500, 400
-#: Share of equal tokens from which texts may belong together, and from which one stands for the other.
-NEAR, SAME = 0.65, 0.9
+#: Texts whose share of equal tokens is at most this much below the similarity may belong together.
+MARGIN = 0.2
+#: Share of equal tokens from which one text stands for the other.
+SAME = 0.9
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -43,7 +46,7 @@ def runs_needed(similarity: float = SIMILARITY, recall: float = TARGET_RECALL) -
     return int(np.ceil(np.log(1 - recall) / np.log(1 - meet)))
 
 
-def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
+def shingle_sets(texts: list[str | None], width: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """Sorted distinct 64-bit hashes of each text's shingles; a shorter text is one shingle.
 
     Words are hashed all at once: running sums of byte times power give every word's polynomial.
@@ -65,14 +68,14 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
         word = mix64((sums[end] - sums[begin]) * backs[begin])
         lengths = np.array([len((t or "").encode()) + 1 for t in texts])
         first = np.searchsorted(begin, np.concatenate([[0], np.cumsum(lengths)]))
-        run = np.zeros(max(len(word) - SHINGLE_WORDS + 1, 0), np.uint64)
-        for i in range(SHINGLE_WORDS):
+        run = np.zeros(max(len(word) - width + 1, 0), np.uint64)
+        for i in range(width):
             run = run * _ODD + word[i:i + len(run)]
         run = mix64(run)
         sets = []
         for a, b in zip(first[:-1], first[1:]):
-            if b - a >= SHINGLE_WORDS:
-                sets.append(np.unique(run[a:b - SHINGLE_WORDS + 1]))
+            if b - a >= width:
+                sets.append(np.unique(run[a:b - width + 1]))
             else:
                 sets.append(mix64(np.array([sum(int(w) * 31**i for i, w in enumerate(word[a:b])) % 2**64], np.uint64)) if b > a else word[:0])
     return sets
@@ -92,11 +95,11 @@ def _step(paths: np.ndarray, tokens: np.ndarray, branch: int) -> np.ndarray:
     return mix64(paths * _ODD + own * np.uint64(TOKENS) + place)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], runs: int) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], runs: int, width: int) -> Iterator[pa.RecordBatch]:
     """Per text: a hash of its whole set, its tokens in one byte each, and its paths."""
     for batch in batches:
         for part in (batch.slice(i, 250) for i in range(0, batch.num_rows, 250)):
-            sets = shingle_sets(part.column("text").to_pylist())
+            sets = shingle_sets(part.column("text").to_pylist(), width)
             full = [i for i, s in enumerate(sets) if len(s)]
             whole, marks, paths = [0] * len(sets), [b""] * len(sets), [[]] * len(sets)
             if full:
@@ -132,7 +135,7 @@ def _trees(linked: np.ndarray) -> np.ndarray:
         label = least
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], near: float) -> Iterator[pa.RecordBatch]:
     """Compare the texts of each path; emit edges that connect those with enough equal tokens."""
     for rows in whole_groups(batches, "path"):
         path, text = rows.column("path").to_numpy(), rows.column("text").to_numpy()
@@ -140,21 +143,21 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin, end = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(path)]])
         marks, out = _marks(rows.column("marks")), []
         pairs = begin[end - begin == 2]
-        close = pairs[(marks[pairs] == marks[pairs + 1]).mean(1) >= NEAR]
+        close = pairs[(marks[pairs] == marks[pairs + 1]).mean(1) >= near]
         out.append((text[close], text[close + 1]))
         for a, b in zip(begin[end - begin > 2], end[end - begin > 2]):
             own = marks[a:b]
             equal = np.zeros((b - a, b - a), np.int16)
             for i in range(TOKENS):
                 equal += own[:, i, None] == own[None, :, i]
-            root = _trees(equal >= NEAR * TOKENS)
+            root = _trees(equal >= near * TOKENS)
             moved = root != np.arange(b - a)
             out.append((text[a:b][root[moved]], text[a:b][moved]))
         ends = [np.concatenate([o[i] for o in out]) for i in (0, 1)]
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], names=["a", "b"])
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split(batches: Iterator[pa.RecordBatch], near: float) -> Iterator[pa.RecordBatch]:
     """One more step for texts on crowded paths.
 
     Each is first compared with one text of its path, the pivot. Texts nearly equal to the pivot are
@@ -166,7 +169,7 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, pivot = _marks(batch.column("marks")), _marks(batch.column("pivot_marks"))
         text, other = batch.column("text").to_numpy(), batch.column("pivot").to_numpy()
         equal = (marks == pivot).mean(1)
-        linked, on = (equal >= NEAR) & (text != other), np.flatnonzero(equal < SAME)
+        linked, on = (equal >= near) & (text != other), np.flatnonzero(equal < SAME)
         path = _step(batch.column("path").to_numpy().view(np.uint64), marks, 0).view(np.int64)
         none = [None] * int(linked.sum())
         yield pa.RecordBatch.from_arrays([
@@ -175,28 +178,31 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([*other[linked], *[None] * len(on)], pa.int64())], names=["path", "text", "marks", "pivot"])
 
 
-def candidate_edges(texts: DataFrame) -> DataFrame:
+def candidate_edges(texts: DataFrame, near: float) -> DataFrame:
     """Edges ``a < b`` that connect all texts (``text``, ``marks``, ``paths``) that may be similar."""
     rows = stored(texts.select(F.explode("paths").alias("path"), "text", "marks"), "paths")
-    found = []
+    found, used = [], []
     while True:
         pivot = F.min(F.struct("text", "marks")).alias("p")
         crowded = rows.groupBy("path").agg(F.count("*").alias("n"), pivot).where(F.col("n") > BUCKET)
         crowded = stored(crowded.select("path", F.col("p.text").alias("pivot"), F.col("p.marks").alias("pivot_marks")), "crowded")
         small = rows.join(crowded, "path", "left_anti")
-        small = small.repartition("path").sortWithinPartitions("path")
-        found.append(stored(small.select("path", "text", "marks").mapInArrow(_compare, "a long, b long").distinct(), "edges"))
-        if crowded.isEmpty():
+        small = small.repartition("path").sortWithinPartitions("path").select("path", "text", "marks")
+        found.append(stored(small.mapInArrow(lambda batches: _compare(batches, near), "a long, b long").distinct(), "edges"))
+        last = crowded.isEmpty()
+        if not last:
+            split = rows.join(crowded, "path").select("path", "text", "marks", "pivot", "pivot_marks")
+            schema = "path long, text long, marks binary, pivot long"
+            split = stored(split.mapInArrow(lambda batches: _split(batches, near), schema), "split")
+            found.append(split.where("path is null").select(F.least("text", "pivot").alias("a"), F.greatest("text", "pivot").alias("b")))
+            used.append(split)
+        discard(rows, crowded)
+        if last:
             break
-        split = rows.join(crowded, "path").select("path", "text", "marks", "pivot", "pivot_marks")
-        split = stored(split.mapInArrow(_split, "path long, text long, marks binary, pivot long"), "split")
-        near = split.where("path is null").select(F.least("text", "pivot").alias("a"), F.greatest("text", "pivot").alias("b"))
-        found.append(near)
         rows = split.where("path is not null").select("path", "text", "marks")
-    edges = found[0]
-    for more in found[1:]:
-        edges = edges.union(more)
-    return edges.distinct()
+    edges = stored(reduce(DataFrame.union, found).distinct(), "all-edges")
+    discard(*found, *used)
+    return edges
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -213,7 +219,9 @@ def components(edges: DataFrame) -> DataFrame:
         large = stored(large, "large-star")
         least = large.groupBy("b").agg(F.min("a").alias("m"))
         small = large.join(least, "b").select(F.col("m").alias("x"), F.explode(F.array("a", "b")).alias("b"))
-        edges = stored(small.where("x < b").select(F.col("x").alias("a"), "b").distinct(), "small-star")
+        shorter = stored(small.where("x < b").select(F.col("x").alias("a"), "b").distinct(), "small-star")
+        discard(edges, large)
+        edges = shorter
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("b").alias("text"), F.col("a").alias("root")).union(
@@ -221,14 +229,14 @@ def components(edges: DataFrame) -> DataFrame:
         before = state
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in (batch.slice(i, 250) for i in range(0, batch.num_rows, 250)):
-            sets = [s.tobytes() for s in shingle_sets(part.column("body").to_pylist())]
+            sets = [s.tobytes() for s in shingle_sets(part.column("body").to_pylist(), width)]
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(sets, pa.binary())], names=[*part.schema.names[:-1], "shingles"])
 
 
-def _verify(rows: pd.DataFrame) -> pd.DataFrame:
+def _verify(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Exact links inside a block, or between two: copies linked to each text, and a tree of links."""
     rows = rows.drop_duplicates("text").sort_values("text")
     sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
@@ -244,7 +252,7 @@ def _verify(rows: pd.DataFrame) -> pd.DataFrame:
         held = np.zeros((n, 4096), np.float32)
         held[owner[a:b], column[a:b] - start] = 1
         common += held @ held.T
-    linked = common >= SIMILARITY * (sizes[:, None] + sizes[None, :] - common) - 1e-6
+    linked = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-6
     np.fill_diagonal(linked, False)
     block, first, second = rows["block"].to_numpy(), rows["i"].iloc[0], rows["j"].iloc[0]
     if first != second:
@@ -253,37 +261,45 @@ def _verify(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"text": texts, "links": linked @ rows["copies"].to_numpy(), "root": texts[_trees(linked)]})
 
 
-def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Link texts of similarity 0.8 or more: ``key``, ``class_id``, ``n_links``, one row per row of ``docs``.
+def similar_texts(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
+) -> DataFrame:
+    """Link texts of this similarity or more: ``key``, ``class_id``, ``n_links``, one row per row of ``docs``.
 
     ``n_links`` counts the other rows whose text is similar, copies included. ``class_id`` is the
     smallest key among all rows connected by links. Rows with equal shingle sets are copies of each
     other; so are texts without words (NULL, empty or blank). A shorter text is one shingle. NULL
     keys are allowed, and a class of them only has the ``class_id`` NULL. Other columns are left out.
     """
-    runs = runs_needed()
+    runs, near = runs_needed(similarity), similarity - MARGIN
     keyed = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
     sketches = stored(keyed.mapInArrow(
-        lambda batches: _sketch(batches, runs), "doc long, row long, whole long, marks binary, paths array<long>"), "sketches")
+        lambda batches: _sketch(batches, runs, shingle_words), "doc long, row long, whole long, marks binary, paths array<long>"), "sketches")
     texts = sketches.groupBy("whole").agg(
         F.min(F.struct("row", "marks", "paths")).alias("one"), F.count("*").alias("copies"), F.min("doc").alias("least"))
     texts = stored(texts.select(F.col("one.row").alias("text"), "one.marks", "one.paths", "whole", "copies", "least"), "texts")
-    groups = components(candidate_edges(texts.where(F.size("paths") > 0)))
+    edges = candidate_edges(texts.where(F.size("paths") > 0), near)
+    groups = components(edges)
     members = stored(groups.join(texts.select("text", "copies"), "text"), "groups")
     sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = members.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("text"), "blocks").cast("int"))
+    # Stored, so that its size is known: a short list goes to the texts instead of the texts to it.
+    blocked = stored(members.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("text"), "blocks").cast("int")), "members")
     bodies = keyed.select(F.col("row").alias("text"), F.col("text").alias("body"))
-    held = members.join(bodies, "text").select("text", "root", "copies", "blocks", "block", "body")
-    held = held.mapInArrow(_sets, "text long, root long, copies long, blocks int, block int, shingles binary")
+    held = blocked.join(bodies, "text").select("text", "root", "copies", "blocks", "block", "body")
+    held = held.mapInArrow(lambda batches: _sets(batches, shingle_words), "text long, root long, copies long, blocks int, block int, shingles binary")
     paired = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "text", "root", "copies", "block", "shingles", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    checked = stored(paired.groupBy("root", "i", "j").applyInPandas(_verify, "text long, links long, root long"), "links")
+    checked = stored(paired.groupBy("root", "i", "j").applyInPandas(
+        lambda rows: _verify(rows, similarity), "text long, links long, root long"), "links")
+    discard(edges, members, blocked)
     links = checked.groupBy("text").agg(F.sum("links").alias("links"))
     trees = components(checked.where("root < text").select(F.col("root").alias("a"), F.col("text").alias("b")))
+    unlinked = texts
     texts = texts.join(links, "text", "left").join(trees, "text", "left").withColumn("root", F.coalesce("root", "text"))
-    texts = stored(texts.select("whole", "root", "least", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "linked")
-    classes = texts.groupBy("root").agg(F.min("least").alias("class_id"))
-    decided = texts.join(classes, "root").select("whole", "class_id", "n_links")
+    linked = stored(texts.select("whole", "root", "least", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "linked")
+    discard(unlinked, checked)
+    classes = linked.groupBy("root").agg(F.min("least").alias("class_id"))
+    decided = linked.join(classes, "root").select("whole", "class_id", "n_links")
     return sketches.select("doc", "whole").join(decided, "whole").select(F.col("doc").alias(key), "class_id", "n_links")
 
 
