@@ -222,6 +222,13 @@ def test_page_blocks_resume_after_hidden_elements():
         "<article><p>One <a class='share'>Tweet <a>x</a></a></a>two<p>Three</article>": "One two|Three",
         "<article><p class='ad'>Buy<p>One</p><article class='comment'>Nice</article><p>Two</article>": "One|Two",
         "<article><div><span class='promo'>Buy</div><p>One</p></article>": "One",
+        "<div class='layout has-sidebar'><article>One</article></div>": "One",
+        "<article class='post no-comments'>One</article>": "One",
+        "<main class='page with-banner'><p>One</main>": "One",
+        "<div class='sidebar'><article class='share'>One</article></div>": "One",
+        "<div class='sidebar'><article>Teaser</article></div><article>One</article>": "One",
+        "<article>One<p hidden>No</p><div style='color:red; display: none'>No</div><p title='hidden text'>Two</article>": "One|Two",
+        "<article>One <span hidden>no</span>two</article>": "One two",
         "<article><div class='widget'><div>a</div><p>b</div>One<button>Go</button></article>": "One",
     }
     for page, text in cases.items():

@@ -2,8 +2,8 @@
 
 Markup settles most of a page: what lies inside its article is text, and menus, footers, forms or
 adverts are not. What markup leaves open is decided by repetition. The words outside the article of
-all pages of a host are one token stream each; their suffixes, sorted by their first words, show
-which runs of words many distinct pages of the host share. Words covered by such runs are
+all pages of a host are one token stream each; their suffixes, grouped by a hash of their first words,
+show which runs of words many distinct pages of the host share. Words covered by such runs are
 boilerplate; the runs between them are kept.
 """
 
@@ -32,21 +32,44 @@ MARKS = re.compile(
     r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|login|masthead"
     r"|menu|modal|navbar|navigation|nav|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe"
     r"|toolbar|widget)(?=$|[\s_-])", re.I)
+#: Beginnings of class names that only tell what an element holds or lacks, such as ``has-sidebar``.
+_ABOUT = re.compile(r"(?:has|have|no|not|with|without|is|show|hide)[_-]", re.I)
+#: Elements that a browser does not show.
+_UNSEEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none", re.I)
 #: Elements that stay inside a line of text.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+_ARTICLE = re.compile(r"<(?:article|main)\b", re.I)
+#: Attributes whose values may hold any words.
+_QUOTED_TEXT = re.compile(r"\b(?!style\b)[\w-]+\s*=\s*(?:\"[^\"]*\"|'[^']*')")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+def _is_marked(attributes: str) -> bool:
+    """Whether the class, id or role names an element as furniture."""
+    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).split()
+    return any(MARKS.search(name) and not _ABOUT.match(name) for name in names)
+
+
 def page_blocks(page: str) -> list[tuple[str, str]]:
     """A page's blocks of text in order, each ``main``, ``furniture`` or ``open``.
 
     ``main`` lies inside the article, ``open`` outside of any telling element. Character references
-    are decoded once, and white space within a block is one space.
+    are decoded once, and white space within a block is one space. An element that is or holds the page's
+    only article is text, whatever its name says.
     """
+    blocks = _blocks(page, names=True)
+    if any(zone == "main" for zone, _ in blocks) or not _ARTICLE.search(page):
+        return blocks
+    plain = _blocks(page, names=False)
+    return plain if any(zone == "main" for zone, _ in plain) else blocks
+
+
+def _blocks(page: str, names: bool) -> list[tuple[str, str]]:
+    """The blocks, with or without regard to what elements outside the article are named."""
     blocks: list[tuple[str, str]] = []
     parts: list[str] = []
     zone, hidden, unread, inside = "open", "", False, 0
@@ -77,7 +100,8 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
                 after = page.find(">", at)
                 at = after + 1 if after >= 0 else len(page)
                 continue
-        if name == "br" or name in INLINE and name != hidden and not _NAMES.search(attributes):
+        unseen = not ends and name not in VOID and bool(_UNSEEN.search(_QUOTED_TEXT.sub("", attributes)))
+        if name == "br" or name in INLINE and name != hidden and not unseen and not _NAMES.search(attributes):
             if name == "br":
                 parts.append(" ")
             continue
@@ -97,9 +121,9 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
                 parts += around
             if not cut:
                 continue
-        marked = not ends and name not in ("html", "body") and name not in VOID and MARKS.search(
-            " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)))
-        hides = not ends and (name in UNREAD or name in FURNITURE and not (name == "header" and inside) or marked)
+        telling = inside or names and name not in ("html", "body", "article", "main")
+        marked = not ends and telling and name not in VOID and _is_marked(attributes)
+        hides = not ends and (name in UNREAD or name in FURNITURE and not (name == "header" and inside) or marked or unseen)
         if name not in INLINE:
             close()
         if hides:
