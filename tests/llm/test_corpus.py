@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tidelake.llm.common import marked
 from tidelake.llm import language_model, mixing, neighbours, page_text, quality, segmentation, similar_texts, site_lines, token_files, tool_calls
 
 DOCS = "doc_id long, text string, source string, size long"
@@ -278,3 +279,11 @@ def test_stages_keep_columns_with_the_names_they_use(spark):
         assert found.columns == docs.columns
         rows = found.collect()
         assert len(rows) == 12 and all(row[name] == name for row in rows for name in names)
+
+
+def test_marked_rows_hold_all_members(spark):
+    members = spark.range(0, 3000, 7).select(F.xxhash64("id").alias("row"))
+    rows = spark.range(3000).select("id", F.xxhash64("id").alias("row"))
+    found = {r.id for r in marked(rows, "row", members).where("marked").collect()}
+    assert set(range(0, 3000, 7)) <= found and len(found) < 429 + 0.1 * 3000
+    assert marked(rows, "row", members.limit(0)).where("marked").isEmpty()

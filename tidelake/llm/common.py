@@ -62,6 +62,26 @@ def whole_row(docs: DataFrame) -> Column:
     return F.struct(*[F.col(f"`{name}`") for name in docs.columns])
 
 
+#: Bits, as a power of two, of the largest bitmap that ``marked`` sends to all tasks (16 MB).
+MAX_BITS = 27
+
+
+def marked(rows: DataFrame, key: str, members: DataFrame, name: str = "marked") -> DataFrame:
+    """Add ``name``: false for rows whose 64-bit hash ``key`` is surely none of ``members``' (a stored table).
+
+    It tells by a bitmap, so that a join with a list of any length need only shuffle the rows it may
+    concern. Of the others one in 32 is marked too, or more where the members outgrow the bitmap: only the
+    join itself decides.
+    """
+    size = min(max((32 * members.count()).bit_length(), 15), MAX_BITS)
+    place = F.pmod(F.col(key), F.lit(1 << size))
+    bucket, at = F.shiftright(place, 15).alias("_bucket"), place.bitwiseAND(F.lit((1 << 15) - 1))
+    bits = members.select(bucket, at.alias("_at")).groupBy("_bucket").agg(F.bitmap_construct_agg("_at").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = rows.withColumn("_bucket", bucket).join(F.broadcast(bits), "_bucket", "left")
+    return held.select(*rows.columns, F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False)).alias(name))
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Scatter unsigned 64-bit integers evenly over their range (the splitmix64 finaliser)."""
     x = x.astype(np.uint64, copy=True)

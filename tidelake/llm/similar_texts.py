@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.llm.common import discard, mix64, stored, table, whole_groups
+from tidelake.llm.common import discard, marked, mix64, stored, table, whole_groups, whole_row
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Tokens a text is embedded in; the steps of a path, and positions taken at each.
@@ -282,9 +282,9 @@ def similar_texts(
     groups = components(edges)
     members = stored(groups.join(texts.select("text", "copies"), "text"), "groups")
     sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    # Stored, so that its size is known: a short list goes to the texts instead of the texts to it.
     blocked = stored(members.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("text"), "blocks").cast("int")), "members")
     bodies = keyed.select(F.col("row").alias("text"), F.col("text").alias("body"))
+    bodies = marked(bodies, "text", blocked).where("marked")
     held = blocked.join(bodies, "text").select("text", "root", "copies", "blocks", "block", "body")
     held = held.mapInArrow(lambda batches: _sets(batches, shingle_words), "text long, root long, copies long, blocks int, block int, shingles binary")
     paired = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
@@ -309,12 +309,18 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     Rows are told apart by a hash of all their columns, so keys may be NULL or repeated. Of rows that
     are equal in every column one is kept.
     """
-    marked = docs.withColumn("_row", F.xxhash64(*docs.columns, *[F.col(name).isNull() for name in docs.columns]))
-    classes = similar_texts(marked, "_row", text).select("_row", "class_id").distinct()
-    order = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.col("_row").alias("row"))
-    kept = marked.select("_row", order.alias("_order")).join(classes, "_row").groupBy("class_id").agg(F.min("_order").alias("first"))
-    chosen = marked.join(kept.select(F.col("first.row").alias("_row")), "_row", "left_semi")
-    return chosen.dropDuplicates(["_row"]).select(*docs.columns)
+    row = F.xxhash64(*docs.columns, *[F.col(name).isNull() for name in docs.columns])
+    rows = docs.select(whole_row(docs).alias("doc"), row.alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+    classes = similar_texts(rows, "row", "text").select("row", "class_id").distinct()
+    order = F.struct(F.col("key").isNull().alias("none"), "key", "row")
+    one = rows.groupBy("row").agg(F.min(order).alias("order"), F.count("*").alias("n")).join(classes, "row")
+    first = one.groupBy("class_id").agg(F.min("order").alias("order")).select(F.col("order.row").alias("row"))
+    # Most rows are the only one of their class. The others, and repeated ones, are listed and looked up.
+    listed = one.select("row", "n").join(first.withColumn("first", F.lit(True)), "row", "left")
+    listed = stored(listed.where("n > 1 or first is null").select("row", F.col("first").isNull().alias("goes")), "not-alone")
+    told = marked(rows.select("doc", "row"), "row", listed)
+    asked = told.where("marked").join(listed, "row", "left").where("goes is null or not goes").dropDuplicates(["row"])
+    return told.where("not marked").select("doc.*").union(asked.select("doc.*"))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
