@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidelake.schemas import LOG_SCHEMA
 from tidelake.sources.fs import is_file, list_child_dirs, path_exists
 from tidelake.sources.log import read_topics_batch, read_topics_stream
-from tidelake.sources.snapshot import read_snapshot
+from tidelake.sources.snapshot import expire_versions, hold_snapshot, read_snapshot, stored_versions, version_path, write_snapshot
 
 
 def _rows(df):
@@ -92,3 +93,20 @@ def test_exact_wait_covers_rate_limited_file_sources(spark, scratch):
     await_caught_up([query], timeout_seconds=120, since_ms=since, exact=True)
     stop_all([query])
     assert spark.read.schema(LOG_SCHEMA).parquet(f"{scratch}/out").count() == 3
+
+
+def test_held_versions_outlive_newer_ones(spark, scratch):
+    with hold_snapshot(spark, scratch) as none:
+        assert not none.exists and expire_versions(spark, scratch) == []
+    write_snapshot(spark.range(1), scratch)
+    with hold_snapshot(spark, scratch) as held:
+        for n in (2, 3):
+            write_snapshot(spark.range(n), scratch)
+        with pytest.raises(Exception):
+            write_snapshot(spark.range(4).selectExpr("raise_error('the write stops half way')"), scratch)
+        foreign = version_path(scratch, 9)
+        spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(foreign)
+        assert expire_versions(spark, scratch) == [2, 4] and held.data.count() == 1
+        assert stored_versions(spark, scratch) == [1, 3, 9] and read_snapshot(spark, scratch).data.count() == 3
+    assert expire_versions(spark, scratch) == [1] and expire_versions(spark, scratch) == []
+    assert stored_versions(spark, scratch) == [3, 9]

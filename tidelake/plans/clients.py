@@ -27,7 +27,8 @@ from tidelake.schemas import (
     CLIENT_PROCESSED_SCHEMA,
     CLIENT_RAW_SCHEMA,
 )
-from tidelake.session import prepare_session, shared_checkpoint_dir
+from tidelake.session import prepare_session
+from tidelake.session import stored as stored_table
 from tidelake.sources.fs import path_exists
 from tidelake.sources.log import CLIENT_TOPIC_PATTERN, LogSource, read_topics_batch, read_topics_stream
 from tidelake.sources.snapshot import read_snapshot, write_snapshot
@@ -138,8 +139,7 @@ def upsert_latest(
     """
     if new_rows_are_later:
         # Ranked once, in shared storage: the check, the anti-join and the union all read that.
-        shared_checkpoint_dir(spark)
-        new = latest_per_key(new, keys, order).checkpoint()
+        new = stored_table(latest_per_key(new, keys, order), "new-records")
     if new.isEmpty():
         return None
     stored = read_snapshot(spark, snapshot_root)
@@ -172,8 +172,11 @@ def unmerged_processed(spark: SparkSession, config: ClientsConfig) -> DataFrame:
         (F.concat("year", "month", "day") >= F.lit(day))
         & (F.col("processed_at") >= F.timestamp_micros(F.lit(newest)))
     )
+    best = stored_table(latest_per_key(recent, ("client_id",), CLIENT_ORDER), "recent-records")
+    # The snapshot is cut down to the run's clients where it lies; only those rows are shuffled.
     held = stored.data.select("client_id", F.struct(*CLIENT_ORDER).alias("_held"))
-    best = latest_per_key(recent, ("client_id",), CLIENT_ORDER).join(held, "client_id", "left")
+    held = held.join(best.select("client_id"), "client_id", "left_semi")
+    best = best.join(held, "client_id", "left")
     beats = F.col("_held").isNull() | (F.struct(*CLIENT_ORDER) > F.col("_held"))
     return best.where(beats).select(*processed.columns)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every query relies on: event days and padded date parts are UTC, and case mapping
 #: is the plain per-character Unicode mapping (so ``initcap`` never expands ``ß`` to ``Ss``).
@@ -52,3 +52,10 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_root(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one job invocation."""
     return f"{shared_checkpoint_dir(spark)}/tidelake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back: computed once, and of a size the planner knows."""
+    path = f"{new_work_root(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

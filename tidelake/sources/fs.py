@@ -36,6 +36,14 @@ def list_child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path``; empty when the path does not exist."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isFile())
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file (a completion marker), replacing none that exists."""
     fs, jpath = _fs_and_path(spark, path)
