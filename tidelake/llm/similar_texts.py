@@ -208,10 +208,11 @@ def candidate_edges(texts: DataFrame, near: float) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of ``edges`` (``a < b``): each ``text`` with its smallest member, ``root``.
 
-    Edges are moved towards the smallest neighbour, first those to larger texts and then those to
-    smaller ones, until every text hangs on its root; only minima are grouped, never neighbour lists.
+    ``edges`` is a table written by ``stored``, which is used up. They are moved towards the smallest
+    neighbour, first those to larger texts and then those to smaller ones, until every text hangs on its
+    root; only minima are grouped, never neighbour lists.
     """
-    edges, before = stored(edges, "component-edges"), None
+    before = None
     while True:
         both = edges.union(edges.select("b", "a")).toDF("u", "v")
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -278,22 +279,21 @@ def similar_texts(
     texts = sketches.groupBy("whole").agg(
         F.min(F.struct("row", "marks", "paths")).alias("one"), F.count("*").alias("copies"), F.min("doc").alias("least"))
     texts = stored(texts.select(F.col("one.row").alias("text"), "one.marks", "one.paths", "whole", "copies", "least"), "texts")
-    edges = candidate_edges(texts.where(F.size("paths") > 0), near)
-    groups = components(edges)
+    groups = components(candidate_edges(texts.where(F.size("paths") > 0), near))
     members = stored(groups.join(texts.select("text", "copies"), "text"), "groups")
     sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    blocked = stored(members.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("text"), "blocks").cast("int")), "members")
+    blocked = members.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("text"), "blocks").cast("int"))
     bodies = keyed.select(F.col("row").alias("text"), F.col("text").alias("body"))
-    bodies = marked(bodies, "text", blocked).where("marked")
+    bodies = marked(bodies, "text", members).where("marked")
     held = blocked.join(bodies, "text").select("text", "root", "copies", "blocks", "block", "body")
     held = held.mapInArrow(lambda batches: _sets(batches, shingle_words), "text long, root long, copies long, blocks int, block int, shingles binary")
     paired = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "text", "root", "copies", "block", "shingles", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     checked = stored(paired.groupBy("root", "i", "j").applyInPandas(
         lambda rows: _verify(rows, similarity), "text long, links long, root long"), "links")
-    discard(edges, members, blocked)
+    discard(members)
     links = checked.groupBy("text").agg(F.sum("links").alias("links"))
-    trees = components(checked.where("root < text").select(F.col("root").alias("a"), F.col("text").alias("b")))
+    trees = components(stored(checked.where("root < text").select(F.col("root").alias("a"), F.col("text").alias("b")), "links-by-root"))
     unlinked = texts
     texts = texts.join(links, "text", "left").join(trees, "text", "left").withColumn("root", F.coalesce("root", "text"))
     linked = stored(texts.select("whole", "root", "least", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "linked")
