@@ -188,7 +188,7 @@ def test_segmentations_are_distinct_and_decode(docs, none, rows):
     assert all(s.text == texts[s.doc_id] and s.log_inclusion <= 0 for s in samples)
     assert len({(s.doc_id, tuple(s.ids)) for s in samples}) == len(samples) > 3 * 60
     lattice = segmentation.Lattice(model, 1.0)
-    every = segmentation.sample_paths(lattice, lattice.pieces_of("reason"), 1000, np.random.default_rng(1))
+    every = lattice.sample(["reason"], 1000, [np.random.default_rng(1)])[0]
     assert sum(np.exp(log) for _, log, *_ in every) == pytest.approx(1)
     assert segmentation.encode_samples(none, model).count() == 0
 
@@ -201,12 +201,31 @@ def test_segmentations_cross_the_borders_of_the_best_one():
         return [()] if not word else [(word[:i], *more) for i in range(1, len(word) + 1) if word[:i] in names for more in ways(word[i:])]
 
     for word in ("dornest", "unseated", "a"):
-        found = segmentation.sample_paths(lattice, lattice.pieces_of(word), 5000, np.random.default_rng(1))
+        found = lattice.sample([word], 5000, [np.random.default_rng(1)])[0]
         paths = {tuple(lattice.model.id_to_piece(int(i)) for i in ids) for ids, *_ in found}
         assert paths == set(ways("\u2581" + word)) and len(paths) == len(found)
         assert sum(np.exp(log) for _, log, *_ in found) == pytest.approx(1)
 
 
+def test_segmentations_come_as_often_as_their_chance():
+    lattice = segmentation.Lattice(_folder("piece_bpe_32k.model"), 1.0)
+    chance = {tuple(ids): np.exp(log) for ids, log, *_ in lattice.sample(["on it"], 5000, [np.random.default_rng(1)])[0]}
+    assert sum(chance.values()) == pytest.approx(1)
+    pairs = lattice.sample(["on it"] * 8000, 2, [np.random.default_rng(i) for i in range(8000)])
+    first, second = (Counter(tuple(pair[i][0]) for pair in pairs) for i in (0, 1))
+    for path, p in chance.items():
+        after = sum(q * p / (1 - q) for other, q in chance.items() if other != path)
+        assert abs(first[path] / 8000 - p) < 0.025 and abs(second[path] / 8000 - after) < 0.025
+
+
+def test_segmentations_keep_spaces_and_line_ends():
+    lattice = segmentation.Lattice(_folder("piece_bpe_32k.model"), 1.0)
+    texts = ["a\nb", "a\n\nb c", "a \nb", "\na", "a\n", " a", "a ", "a  b", "\n", " ", "\n a", "a\n  b", "a\tb\r\nc", "x\u2581y", ""]
+    for text, paths in zip(texts, lattice.sample(texts, 3, [np.random.default_rng(i) for i in range(len(texts))])):
+        expected = lattice.model.decode(lattice.model.encode(text))
+        assert paths and all(lattice.model.decode(ids.tolist()) == expected for ids, *_ in paths), repr(text)
+
+
 def test_page_text_keeps_the_article(spark):
     head = "<html><head><title>T</title><script>x='<p>'</script></head><body><nav>Home</nav>"
     article = "<article><header><h1>Title</h1></header><p>One &amp;amp; <b>two</b><br>three<p>Four<div class='comments'>no</div></article>"

@@ -13,18 +13,21 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.llm.common import mix64, table
 
-#: Words whose pieces a worker remembers.
-KNOWN_WORDS = 500_000
+#: Arcs of known words that a worker keeps (28 bytes each) before it starts afresh.
+KNOWN_ARCS = 6_000_000
+#: Bytes of text that are sampled together; arrays of this length stay in a processor's cache.
+TOGETHER = 1 << 18
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Symbols are characters, and from here on the pieces that stand for a byte.
@@ -33,31 +36,51 @@ _BYTES, _SPACE = 0x110000, ord("\u2581")
 _models: dict[tuple[str, float], Lattice] = {}
 
 
-class Arcs(NamedTuple):
-    """Pieces between the states (characters) of some words; arcs that leave one state lie together."""
+class Arcs:
+    """Pieces between the characters of words. A state, which is a character, goes by its first arc's number.
 
-    starts: np.ndarray
-    #: The state after the piece, -1 at the end of a word.
-    ends: np.ndarray
-    pieces: np.ndarray
-    #: Log chance given that a path reaches the start, and that of all other arcs there.
-    logs: np.ndarray
-    others: np.ndarray
-    #: Start plus the chance of this arc and those before it.
-    steps: np.ndarray
+    Arcs that leave one state lie together, the longest piece first, since it is most often the likeliest.
+    """
 
-    def walk(self, states: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """Random arcs from each state to the end of its word, one word after the other."""
-        owner, found = np.arange(len(states)), []
+    #: First arc of the same state; state after the piece, or -1 at the end of a word; the piece; log
+    #: chance given that a path reaches the state; chance of this arc and those before it, 2 for the last one.
+    KINDS = {"starts": np.int32, "ends": np.int32, "pieces": np.int32, "logs": float, "upto": float}
+
+    def __init__(self):
+        self.size = 0
+        for name, kind in self.KINDS.items():
+            setattr(self, name, np.empty(0, kind))
+
+    def add(self, **columns: np.ndarray) -> None:
+        size = self.size + len(columns["starts"])
+        for name, column in columns.items():
+            held = getattr(self, name)
+            if size > len(held):
+                held = np.concatenate([held[:self.size], np.empty(size, held.dtype)])
+                setattr(self, name, held)
+            held[self.size:size] = column
+        self.size = size
+
+    def walk(self, states: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Random arcs from each state to the end of its word, one word after the other, and each word's number of arcs."""
+        owner, steps, sizes = np.arange(len(states)), [], np.zeros(len(states), np.int64)
         while len(owner):
-            arc = np.searchsorted(self.steps, states + random.random(len(owner)) * (1 - 1e-9), side="right")
-            found.append((owner, arc))
-            more = self.ends[arc] >= 0
-            owner, states = owner[more], self.ends[arc][more]
-        if not found:
-            return np.empty(0, np.int64)
-        owners, arcs = (np.concatenate(part) for part in zip(*found))
-        return arcs[np.argsort(owners, kind="stable")]
+            seeds = seeds + _ODD
+            chance = (mix64(seeds) >> np.uint64(11)) * 2.0**-53
+            arc = states.copy()
+            late = np.flatnonzero(chance >= self.upto[arc])
+            while len(late):
+                arc[late] += 1
+                late = late[chance[late] >= self.upto[arc[late]]]
+            steps.append((owner, arc))
+            sizes[owner] += 1
+            states = self.ends[arc]
+            more = np.flatnonzero(states >= 0)
+            owner, states, seeds = owner[more], states[more], seeds[more]
+        place, found = np.cumsum(sizes) - sizes, np.empty(sizes.sum(), np.int64)
+        for i, (owner, arc) in enumerate(steps):
+            found[place[owner] + i] = arc
+        return found, sizes
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -65,8 +88,14 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def _chunks(text: str) -> list[str]:
+    """The text cut before spaces and line ends, where no piece reaches across; whole if spaces lie at its ends or together."""
+    cut = text.replace("\n", " \n")
+    return [text] if not text or "  " in cut or cut[0] == " " or cut[-1] == " " else cut.split(" ")
+
+
 class Lattice:
-    """A SentencePiece model's pieces, and the lattices of words over them."""
+    """A SentencePiece model's pieces, and the lattices of the words met so far over them."""
 
     def __init__(self, model: str, sharpness: float):
         import sentencepiece
@@ -78,7 +107,9 @@ class Lattice:
         self.weights = np.array([0.0 if special[i] else -sharpness * np.log(2.0 - self.model.get_score(i)) for i in range(size)])
         self.sizes = np.array([len(own) for own in symbols])
         self.first, self.symbols = np.cumsum(self.sizes) - self.sizes, np.concatenate(symbols).astype(np.int64)
+        #: First states of the words in each chunk met so far.
         self.known: dict[str, bytes] = {}
+        self.arcs = Arcs()
         # Every beginning of a piece by its hash, with the piece that ends there or -1.
         begun: dict[int, int] = {}
         for piece, own in enumerate(symbols):
@@ -90,41 +121,38 @@ class Lattice:
         self.codes = np.array(sorted(begun), np.uint64)
         self.ending = np.array([begun[code] for code in sorted(begun)])
 
-    def pieces_of(self, text: str) -> np.ndarray:
-        """The model's own pieces. No piece spans a space between words, so words are remembered."""
-        if "  " in text or text[:1] == " " or text[-1:] == " " or not text:
-            return np.array(self.model.encode(text), np.int32)
-        words = text.split(" ")
-        try:
-            found = b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-            new = list({w for w in words if w not in self.known})
-            ids = self.model.encode(new, num_threads=1)
-            self.known.update((w, np.array(i, np.int32).tobytes()) for w, i in zip(new, ids))
-            found = b"".join(map(self.known.__getitem__, words))
-        return np.frombuffer(found, np.int32)
-
-    def arcs(self, texts: list[np.ndarray]) -> tuple[Arcs, list[np.ndarray]]:
-        """The lattice of all distinct words of some texts (given in pieces), and each text's words by their first state."""
-        pieces = np.concatenate([*texts, np.empty(0, np.int32)]).astype(np.int64)
+    def words_of(self, texts: list[str]) -> list[np.ndarray]:
+        """The first states of each text's words. They hold until the next call."""
+        chunks = [_chunks(text) for text in texts]
+        new = set().union(*chunks).difference(self.known)
+        if new and self.arcs.size > KNOWN_ARCS:
+            self.known, self.arcs.size = {}, 0
+            new = set().union(*chunks)
+        if new:
+            self._learn(list(new))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in chunks]
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Add the lattices of all words in some chunks."""
+        encoded = self.model.encode(chunks, num_threads=1)
+        pieces = np.fromiter(chain.from_iterable(encoded), np.int64)
         symbols = self.symbols[_ranges(self.first[pieces], self.sizes[pieces])]
         upto = np.concatenate([[0], np.cumsum(self.sizes[pieces])])
-        cuts = upto[np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)]
+        cuts = upto[np.concatenate([[0], np.cumsum([len(own) for own in encoded])]).astype(np.int64)]
+        # The model puts a space before each chunk; before a line end there is none in the text.
+        extra = [cuts[i] for i, chunk in enumerate(chunks) if chunk[:1] == "\n" and len(chunk.split(" ")) == 1]
+        kept = np.ones(len(symbols), bool)
+        kept[extra] = False
+        symbols, cuts = symbols[kept], np.concatenate([[0], np.cumsum(kept)])[cuts]
         if not len(symbols):
-            none = np.empty(0, np.int64)
-            return Arcs(none, none, none, none, none, none), [none] * len(texts)
+            self.known.update((chunk, b"") for chunk in chunks)
+            return
         before = np.concatenate([[0], symbols[:-1]])
         border = (symbols == _SPACE) & (before != _SPACE) | (symbols >= _BYTES) | (before >= _BYTES)
         border[cuts[cuts < len(symbols)]] = True
         begin = np.flatnonzero(border)
         length = np.diff(np.append(begin, len(symbols)))
-        place = _ranges(np.zeros(len(begin), np.int64), length).astype(np.uint64)
-        names = np.add.reduceat(mix64(mix64(symbols + 1) + place * _ODD), begin)
-        _, one, word = np.unique(names, return_index=True, return_inverse=True)
-        symbols, length = symbols[_ranges(begin[one], length[one])], length[one]
-        # States are numbered by the characters left in their word, so that sums run from its end.
+        # Characters are numbered by those left in their word, so that sums run from its end.
         left = np.repeat(np.cumsum(length), length) - np.arange(len(symbols))
         order = np.argsort(left, kind="stable")
         state = np.empty(len(symbols), np.int64)
@@ -141,7 +169,7 @@ class Lattice:
             start = at[whole]
             end = np.where(left[start] == size, -1, state[np.minimum(start + size, len(symbols) - 1)])
             found.append((state[start], end, piece[whole]))
-        starts, ends, pieces = (np.concatenate(part) for part in zip(*found))
+        starts, ends, pieces = (np.concatenate(part) for part in zip(*found[::-1]))
         sort = np.argsort(starts, kind="stable")
         starts, ends, pieces = starts[sort], ends[sort], pieces[sort]
         sums, tail = self.weights[pieces], np.full(len(symbols) + 1, -np.inf)
@@ -152,67 +180,105 @@ class Lattice:
                 sums[a:b] += tail[ends[a:b]]
                 heads = np.flatnonzero(np.diff(starts[a:b], prepend=-1))
                 tail[starts[a:b][heads]] = np.logaddexp.reduceat(sums[a:b], heads)
-        alive = sums > -np.inf
-        starts, ends, pieces, logs = starts[alive], ends[alive], pieces[alive], (sums[alive] - tail[starts[alive]])
+        alive = np.flatnonzero(sums > -np.inf)
+        starts, ends, pieces, logs = starts[alive], ends[alive], pieces[alive], sums[alive] - tail[starts[alive]]
         heads = np.flatnonzero(np.diff(starts, prepend=-1))
         counts, chances = np.diff(np.append(heads, len(starts))), np.exp(logs)
-        small = np.add.reduceat(np.where(chances > 0.5, 0.0, chances), heads)
-        with np.errstate(divide="ignore"):
-            others = np.log(np.where(chances > 0.5, np.repeat(small, counts), 1 - chances))
         sums = np.cumsum(chances)
-        steps = starts + np.clip(sums - np.repeat(sums[heads] - chances[heads], counts), 0.0, 1.0)
-        steps[heads + counts - 1] = starts[heads] + 1
-        words = state[np.cumsum(length) - length][word]
-        return Arcs(starts, ends, pieces.astype(np.int32), logs, others, steps), np.split(words, np.searchsorted(begin, cuts[1:-1]))
+        sums -= np.repeat(sums[heads] - chances[heads], counts)
+        sums[heads + counts - 1] = 2.0
+        number = np.full(len(symbols) + 1, -1)
+        number[starts[heads]] = heads + self.arcs.size
+        words = number[state[begin]].astype(np.int32)
+        self.arcs.add(starts=number[starts], ends=number[ends], pieces=pieces, logs=np.minimum(logs, 0.0), upto=sums)
+        cuts = np.searchsorted(begin, cuts) * words.itemsize
+        held = words.tobytes()
+        self.known.update((chunk, held[a:b]) for chunk, a, b in zip(chunks, cuts[:-1].tolist(), cuts[1:].tolist()))
+
+    def sample(self, texts: list[str], k: int, randoms: list[np.random.Generator]) -> list[list[tuple[np.ndarray, float, float, float]]]:
+        """Up to ``k`` distinct paths of each text, best perturbed value first: ids, log chance, value, log inclusion chance.
+
+        The texts take their steps side by side, each with its own random numbers.
+        """
+        words = self.words_of(texts)
+        searches = [Search(self.arcs, own, k, random) for own, random in zip(words, randoms)]
+        while active := [search for search in searches if search.sets and len(search.found) < k]:
+            states = [search.open() for search in active]
+            seeds = [search.random.integers(0, 2**64, len(own), np.uint64) for search, own in zip(active, states)]
+            arcs, sizes = self.arcs.walk(np.concatenate(states), np.concatenate(seeds))
+            cuts = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, states)])].tolist()
+            for search, a, b in zip(active, cuts[:-1], cuts[1:]):
+                search.close(arcs[a:b])
+        return [search.result() for search in searches]
+
+
+class Search:
+    """The A* search for one text's paths."""
+
+    def __init__(self, arcs: Arcs, words: np.ndarray, k: int, random: np.random.Generator):
+        self.arcs, self.words, self.k, self.random = arcs, words, k, random
+        # A set: minus its value, a tie-breaker, the arcs its paths share, their words and log chance,
+        # the state where its paths leave those found before, and the arcs taken there.
+        self.sets = [(-random.gumbel(), 0, np.empty(0, np.int64), 0, 0.0, -1, ())]
+        self.serial, self.found = 1, []
+
+    def open(self) -> np.ndarray:
+        """Take the best set; the states from which a path of it goes on at random."""
+        value, _, self.kept, done, self.before, state, self.taken = heapq.heappop(self.sets)
+        self.value, self.turn = -value, []
+        if state < 0:
+            return self.words
+        stop = state + 1
+        while stop < self.arcs.size and self.arcs.starts[stop] == state:
+            stop += 1
+        free = np.setdiff1d(np.arange(state, stop), self.taken)
+        chances = np.exp(self.arcs.logs[free])
+        pick = self.random.choice(len(free), p=chances / chances.sum())
+        self.turn, self.taken = [int(free[pick])], (*self.taken, int(free[pick]))
+        with np.errstate(divide="ignore"):
+            self.left = np.log(np.delete(chances, pick).sum())
+        end = self.arcs.ends[free[pick]]
+        return np.concatenate([[end], self.words[done + 1:]]).astype(np.int32) if end >= 0 else self.words[done + 1:]
+
+    def close(self, walked: np.ndarray) -> None:
+        """Note the path, and split the rest of its set by where paths leave it."""
+        arcs, new = self.arcs, np.concatenate([self.turn, walked]).astype(np.int64)
+        path = np.concatenate([self.kept, new])
+        logs = arcs.logs[new]
+        upto = np.cumsum(np.concatenate([[self.before], logs]))
+        self.found.append((arcs.pieces[path], float(upto[-1]), self.value))
+        with np.errstate(divide="ignore"):
+            mass = upto[:-1] + np.log(-np.expm1(logs))
+        if self.turn:
+            mass[0] = self.before + self.left
+        values = _bounded_noise(mass, self.value, self.random)
+        room = self.k + 1 - len(self.found)
+        for i in _greatest(values, room):
+            if mass[i] == -np.inf:
+                continue
+            at = len(self.kept) + i
+            gone = self.taken if i == 0 and self.turn else (int(path[at]),)
+            full = int(np.count_nonzero(arcs.ends[path[:at]] < 0))
+            state = int(arcs.starts[path[at]])
+            heapq.heappush(self.sets, (-float(values[i]), self.serial, path[:at], full, float(upto[i]), state, gone))
+            self.serial += 1
+
+    def result(self) -> list[tuple[np.ndarray, float, float, float]]:
+        bound = -self.sets[0][0] if self.sets else -np.inf
+        return [(ids, log, value, _log_inclusion(log - bound)) for ids, log, value in self.found]
+
+
+def _greatest(values: np.ndarray, room: int) -> list[int]:
+    """Places of the ``room`` greatest values."""
+    if len(values) <= room:
+        return list(range(len(values)))
+    return [int(values.argmax())] if room == 1 else np.argpartition(-values, room)[:room].tolist()
 
 
 def _bounded_noise(mass: np.ndarray, bound: float, random: np.random.Generator) -> np.ndarray:
     """Largest Gumbel-perturbed value in sets of log ``mass``, given that it lies under ``bound``."""
     with np.errstate(divide="ignore", over="ignore"):
-        return mass - np.log(random.exponential(size=len(mass)) + np.exp(mass - bound))
-
-
-def sample_paths(lattice: Lattice, pieces: np.ndarray, k: int, random: np.random.Generator) -> list[tuple[np.ndarray, float, float, float]]:
-    """``draw_paths`` for one text, given in pieces."""
-    arcs, (words,) = lattice.arcs([pieces])
-    return draw_paths(arcs, words, k, random)
-
-
-def draw_paths(arcs: Arcs, words: np.ndarray, k: int, random: np.random.Generator) -> list[tuple[np.ndarray, float, float, float]]:
-    """Up to ``k`` distinct paths, best perturbed value first: ids, log chance, value, log inclusion chance."""
-    # A set: minus its value, a tie-breaker, the arcs its paths share, their words and log chance,
-    # the state where its paths leave those found before, and the arcs taken there.
-    sets, serial, found = [(-random.gumbel(), 0, np.empty(0, np.int64), 0, 0.0, -1, ())], 1, []
-    while sets and len(found) < k:
-        value, _, kept, done, before, state, taken = heapq.heappop(sets)
-        value, new, left = -value, [], -np.inf
-        if state >= 0:
-            free = np.setdiff1d(np.arange(*np.searchsorted(arcs.starts, [state, state + 1])), taken)
-            chances = np.exp(arcs.logs[free])
-            pick = random.choice(len(free), p=chances / chances.sum())
-            arc, taken, done = int(free[pick]), (*taken, int(free[pick])), done + 1
-            with np.errstate(divide="ignore"):
-                left = np.log(np.delete(chances, pick).sum())
-            new = [[arc], arcs.walk(arcs.ends[[arc]][arcs.ends[[arc]] >= 0], random)]
-        new = np.concatenate([*new, arcs.walk(words[done:], random)]).astype(np.int64)
-        path, upto = np.concatenate([kept, new]), np.concatenate([[before], before + np.cumsum(arcs.logs[new])])
-        found.append((arcs.pieces[path], float(upto[-1]), value))
-        # The rest of this set: paths that leave the new one at one of its new arcs.
-        mass = upto[:-1] + arcs.others[new]
-        if state >= 0:
-            mass[0] = before + left
-        values = _bounded_noise(mass, value, random)
-        room = k + 1 - len(found)
-        for i in np.argpartition(-values, room)[:room] if len(values) > room else range(len(values)):
-            if mass[i] == -np.inf:
-                continue
-            at = len(kept) + int(i)
-            gone = taken if i == 0 and state >= 0 else (int(path[at]),)
-            full = int((arcs.ends[path[:at]] < 0).sum())
-            heapq.heappush(sets, (-float(values[i]), serial, path[:at], full, float(upto[i]), int(arcs.starts[path[at]]), gone))
-            serial += 1
-    bound = -sets[0][0] if sets else -np.inf
-    return [(ids, log, value, _log_inclusion(log - bound)) for ids, log, value in found]
+        return mass - np.log(random.standard_exponential(len(mass)) + np.exp(mass - bound))
 
 
 def _log_inclusion(above: float) -> float:
@@ -236,13 +302,13 @@ def encode_samples(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _models.get((model, sharpness)) or _models.setdefault((model, sharpness), Lattice(model, sharpness))
         for batch in batches:
-            for part in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
-                rows = []
-                arcs, texts = lattice.arcs([lattice.pieces_of(body or "") for body in part.column(1).to_pylist()])
-                for own, words in zip(part.column(0).to_pylist(), texts):
-                    random = np.random.Generator(np.random.PCG64([seed, (own or 0) % 2**64]))
-                    paths = draw_paths(arcs, words, k, random)
-                    rows += [(own, i, *path) for i, path in enumerate(paths, 1)]
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TOGETHER, prepend=-1)).tolist()
+            for part in (batch.slice(a, b - a) for a, b in zip(cuts, [*cuts[1:], batch.num_rows])):
+                keys = part.column(0).to_pylist()
+                randoms = [np.random.Generator(np.random.PCG64([seed, (own or 0) % 2**64])) for own in keys]
+                samples = lattice.sample([body or "" for body in part.column(1).to_pylist()], k, randoms)
+                rows = [(own, i, *path) for own, paths in zip(keys, samples) for i, path in enumerate(paths, 1)]
                 keys, numbers, ids, logs, values, chances = zip(*rows)
                 ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
