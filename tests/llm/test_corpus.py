@@ -220,7 +220,7 @@ def test_segmentations_come_as_often_as_their_chance():
 
 def test_segmentations_keep_spaces_and_line_ends():
     lattice = segmentation.Lattice(_folder("piece_bpe_32k.model"), 1.0)
-    texts = ["a\nb", "a\n\nb c", "a \nb", "\na", "a\n", " a", "a ", "a  b", "\n", " ", "\n a", "a\n  b", "a\tb\r\nc", "x\u2581y", ""]
+    texts = ["a\nb", "a\n\nb c", "a \nb", "\na", "a\n", " a", "a ", "a  b", "\n", " ", "\n a", "a\n  b", "a\tb\r\nc", "x\u2581y", "\U0001F9FF\ud7fbé\u0307 ﬁ\nߐ", ""]
     for text, paths in zip(texts, lattice.sample(texts, 3, [np.random.default_rng(i) for i in range(len(texts))])):
         expected = lattice.model.decode(lattice.model.encode(text))
         assert paths and all(lattice.model.decode(ids.tolist()) == expected for ids, *_ in paths), repr(text)

@@ -13,7 +13,6 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -105,8 +104,10 @@ class Lattice:
         special = [self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i) for i in range(size)]
         symbols = [[_BYTES + i] if special[i] else [ord(c) for c in self.model.id_to_piece(i)] for i in range(size)]
         self.weights = np.array([0.0 if special[i] else -sharpness * np.log(2.0 - self.model.get_score(i)) for i in range(size)])
-        self.sizes = np.array([len(own) for own in symbols])
-        self.first, self.symbols = np.cumsum(self.sizes) - self.sizes, np.concatenate(symbols).astype(np.int64)
+        self.longest = max(map(len, symbols))
+        #: Whether a character is a piece by itself.
+        self.single = np.zeros(_BYTES, bool)
+        self.single[[own[0] for own in symbols if len(own) == 1 and own[0] < _BYTES]] = True
         #: First states of the words in each chunk met so far.
         self.known: dict[str, bytes] = {}
         self.arcs = Arcs()
@@ -132,18 +133,28 @@ class Lattice:
             self._learn(list(new))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in chunks]
 
+    def _spelt(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of some characters, and their number for each: those without a piece become their UTF-8 bytes."""
+        sizes = np.where(self.single[letters], 1, 1 + (letters >= 0x80) + (letters >= 0x800) + (letters >= 0x10000))
+        symbols = np.repeat(letters, sizes)
+        odd = np.flatnonzero(~self.single[symbols])
+        code, size, place = symbols[odd], np.repeat(sizes, sizes)[odd], _ranges(np.zeros(len(sizes), np.int64), sizes)[odd]
+        part = code >> 6 * (size - 1 - place)
+        byte = np.where(size == 1, code, np.where(place == 0, 0xF00 >> size & 0xFF | part, 0x80 | part & 0x3F))
+        symbols[odd] = _BYTES + self.model.piece_to_id("<0x00>") + byte
+        return symbols, sizes
+
     def _learn(self, chunks: list[str]) -> None:
         """Add the lattices of all words in some chunks."""
-        encoded = self.model.encode(chunks, num_threads=1)
-        pieces = np.fromiter(chain.from_iterable(encoded), np.int64)
-        symbols = self.symbols[_ranges(self.first[pieces], self.sizes[pieces])]
-        upto = np.concatenate([[0], np.cumsum(self.sizes[pieces])])
-        cuts = upto[np.concatenate([[0], np.cumsum([len(own) for own in encoded])]).astype(np.int64)]
+        written = self.model.normalize(chunks)
+        letters = np.frombuffer("".join(written).encode("utf-32-le"), np.uint32).astype(np.int64)
+        cuts = np.cumsum([0, *map(len, written)])
         # The model puts a space before each chunk; before a line end there is none in the text.
-        extra = [cuts[i] for i, chunk in enumerate(chunks) if chunk[:1] == "\n" and len(chunk.split(" ")) == 1]
-        kept = np.ones(len(symbols), bool)
-        kept[extra] = False
-        symbols, cuts = symbols[kept], np.concatenate([[0], np.cumsum(kept)])[cuts]
+        kept = np.ones(len(letters), bool)
+        kept[[start for start, chunk in zip(cuts.tolist(), chunks) if chunk[:1] == "\n" and " " not in chunk]] = False
+        letters, cuts = letters[kept], np.concatenate([[0], np.cumsum(kept)])[cuts]
+        symbols, sizes = self._spelt(letters)
+        cuts = np.concatenate([[0], np.cumsum(sizes)])[cuts]
         if not len(symbols):
             self.known.update((chunk, b"") for chunk in chunks)
             return
@@ -158,7 +169,7 @@ class Lattice:
         state = np.empty(len(symbols), np.int64)
         state[order] = np.arange(len(symbols))
         at, code, found = np.arange(len(symbols)), np.zeros(len(symbols), np.uint64), []
-        for size in range(1, int(self.sizes.max()) + 1):
+        for size in range(1, self.longest + 1):
             inside = left[at] >= size
             at = at[inside]
             code = code[inside] * _ODD + (symbols[at + size - 1] + 1).astype(np.uint64)
