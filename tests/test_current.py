@@ -110,29 +110,80 @@ def plain_records(data_root, folder, creates_only):
     return records
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_current_clients(spark, data_root, folder):
+def plain_changes(data_root, folder):
+    """Each client's updates and deletes as (operation, order, event, time)."""
     changes = defaultdict(list)
     for operation, parsed, event in plain_client_messages(data_root, folder):
         if operation != "create" and parsed["client_id"] is not None:
             changes[parsed["client_id"]].append((operation, low(parsed["timestamp"], parsed["event_id"]), event, parsed["timestamp"]))
-    expected = {}
-    for client, records in plain_records(data_root, folder, creates_only=True).items():
-        at, event_id, name, email = max(records, key=lambda r: low(*r))
-        after = [change for change in changes[client] if change[1] > low(at, event_id)]
-        if any(operation == "delete" for operation, *_ in after):
-            continue
-        state, times = {"name": name, "email": email}, [at]
-        for field, normal, fits in (("name", rules.normalize_name, bool), ("email", rules.normalize_email, rules.email_ok)):
-            given = [(when, normal(event["new_value"]), seconds) for operation, when, event, seconds in after
-                     if operation == "update" and event.get("changed_field") == field and isinstance(event.get("new_value"), str)]
-            given = [g for g in given if fits(g[1])]
-            if given:
-                state[field] = max(given)[1]
-                times.append(max(given)[2])
-        expected[client] = (state["name"], state["email"], max((t for t in times if t is not None), default=None))
+    return changes
+
+
+def plain_client(records, changes):
+    """A client's name, email and latest time out of its records and changes; None if it does not exist."""
+    if not records:
+        return None
+    at, event_id, name, email = max(records, key=lambda r: low(*r))
+    after = [change for change in changes if change[1] > low(at, event_id)]
+    if any(operation == "delete" for operation, *_ in after):
+        return None
+    state, times = {"name": name, "email": email}, [at]
+    for field, normal, fits in (("name", rules.normalize_name, bool), ("email", rules.normalize_email, rules.email_ok)):
+        given = [(when, normal(event["new_value"]), seconds) for operation, when, event, seconds in after
+                 if operation == "update" and event.get("changed_field") == field and isinstance(event.get("new_value"), str)]
+        given = [g for g in given if fits(g[1])]
+        if given:
+            state[field] = max(given)[1]
+            times.append(max(given)[2])
+    return state["name"], state["email"], max((t for t in times if t is not None), default=None)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_current_clients(spark, data_root, folder):
+    changes = plain_changes(data_root, folder)
+    expected = {client: plain_client(records, changes[client]) for client, records in plain_records(data_root, folder, creates_only=True).items()}
     found = {row[0]: tuple(row)[1:] for row in current.current_clients(spark, f"{data_root}/{folder}").collect()}
-    assert found == expected
+    assert found == {client: state for client, state in expected.items() if state}
+
+
+def plain_history(records, changes):
+    """A client's periods (name, email, from, to), by working out its state anew at each time."""
+    periods, before = [], None
+    for time in sorted({r[0] for r in records} | {c[3] for c in changes}, key=low):
+        now = plain_client([r for r in records if low(r[0]) <= low(time)], [c for c in changes if low(c[3]) <= low(time)])
+        now = now and now[:2]
+        if now != before:
+            if before:
+                periods[-1][3] = time
+            if now:
+                periods.append([*now, time, None])
+            before = now
+    return [tuple(period) for period in periods]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_client_history(spark, data_root, folder):
+    changes = plain_changes(data_root, folder)
+    records = plain_records(data_root, folder, creates_only=True)
+    expected = [(client, *period) for client, own in records.items() for period in plain_history(own, changes[client])]
+    found = [tuple(row) for row in current.client_history(spark, f"{data_root}/{folder}").collect()]
+    assert sorted(found, key=lambda row: low(*row)) == sorted(expected, key=lambda row: low(*row))
+
+
+def test_client_history_across_spans(spark):
+    """Made-up changes of one client: undated, of one time, without effect, and a new start after a delete."""
+    columns = "client_id int, kind string, event_timestamp double, event_id string, name string, email string"
+    record = spark.createDataFrame([(1, None, "a", "Ana", "a@x.io"), (2, 5.0, "a", "Bo", None)], "client_id long, event_timestamp double, event_id string, name string, email string")
+    rows = [(1, "name", 10.0, "b", "Eva", None), (1, "name", 10.0, "c", "Ida", None), (1, "name", 25.0, "d", "Ida", None),
+            (1, "email", 31.0, "e", None, "i@x.io"), (1, "delete", 90.0, "f", None, None), (1, "name", 95.0, "g", "Liv", None),
+            (1, "record", 200.0, "h", "Ida", "i@x.io"), (3, "delete", 1.0, "a", None, None), (3, "name", 2.0, "b", "Una", None)]
+    changes = spark.createDataFrame(rows + rows[:4], columns).repartition(3)
+    expected = [(1, "Ana", "a@x.io", None, 10.0), (1, "Ida", "a@x.io", 10.0, 31.0), (1, "Ida", "i@x.io", 31.0, 90.0),
+                (1, "Ida", "i@x.io", 200.0, None), (2, "Bo", None, 5.0, None)]
+    for span in (1, 20, 10_000):
+        found = [tuple(row) for row in ops.client_history(record, changes, span_seconds=span).collect()]
+        assert sorted(found, key=lambda row: low(*row)) == expected
+    assert ops.client_history(record.limit(0), changes.limit(0)).count() == 0
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

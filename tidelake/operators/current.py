@@ -16,7 +16,9 @@ from tidelake.functions.validation import invalid_reason, is_valid_client_id, is
 
 #: Columns of a client record that compete for a client, in order of precedence.
 RECORD = ("event_timestamp", "event_id", "name", "email")
-#: Seconds of a client's events that are looked through together when sales meet client records.
+#: What orders a client's changes.
+WHEN = ("event_timestamp", "event_id")
+#: Seconds of a client's events that are looked through together.
 SPAN_SECONDS = 3600
 
 
@@ -87,25 +89,65 @@ def current_clients(records: DataFrame, changes: DataFrame) -> DataFrame:
     A client's records are its rows of ``records`` (a stored snapshot) and of kind ``record`` in ``changes`` (see
     ``client_changes``). The latest one counts, then every later update; a later delete removes the client.
     """
+    found = _latest_changes(records, changes, "client_id")
+    times = [F.when(_later(field), F.col(f"_{field}.event_timestamp")) for field in ("name", "email")]
+    return found.where(_exists()).select(
+        "client_id", _value("name"), _value("email"), F.greatest("_record.event_timestamp", *times).alias("event_timestamp"))
+
+
+def _latest_changes(records: DataFrame, changes: DataFrame, *keys: str) -> DataFrame:
+    """The latest change of each kind, in columns named for the kinds, for each value of ``keys``."""
     stored = records.select(F.col("client_id").cast("int").alias("client_id"), F.lit("record").alias("kind"), *RECORD)
 
     def latest(kind: str, *columns: str) -> Column:
         return F.max(F.when(F.col("kind") == kind, F.struct(*columns))).alias(f"_{kind}")
 
-    when = ("event_timestamp", "event_id")
-    found = stored.unionByName(changes).groupBy("client_id").agg(
-        latest("record", *RECORD), latest("delete", *when), latest("name", *when, "name"), latest("email", *when, "email"))
+    return stored.unionByName(changes).groupBy(*keys).agg(
+        latest("record", *RECORD), latest("delete", *WHEN), latest("name", *WHEN, "name"), latest("email", *WHEN, "email"))
+
+
+def _later(kind: str) -> Column:
+    """Whether there is a change of the kind that came after the record."""
+    at = [F.struct(*[F.col(f"{source}.{c}").alias(c) for c in WHEN]) for source in (f"_{kind}", "_record")]
+    return F.col(f"_{kind}").isNotNull() & (at[0] > at[1])
+
 
-    def later(kind: str) -> Column:
-        at = [F.struct(*[F.col(f"{source}.{c}").alias(c) for c in when]) for source in (f"_{kind}", "_record")]
-        return F.col(f"_{kind}").isNotNull() & (at[0] > at[1])
+def _exists() -> Column:
+    return F.col("_record").isNotNull() & ~_later("delete")
 
-    def value(field: str) -> Column:
-        return F.when(later(field), F.col(f"_{field}.{field}")).otherwise(F.col(f"_record.{field}")).alias(field)
 
-    times = [F.when(later(field), F.col(f"_{field}.event_timestamp")) for field in ("name", "email")]
-    return found.where(F.col("_record").isNotNull() & ~later("delete")).select(
-        "client_id", value("name"), value("email"), F.greatest("_record.event_timestamp", *times).alias("event_timestamp"))
+def _value(field: str) -> Column:
+    return F.when(_later(field), F.col(f"_{field}.{field}")).otherwise(F.col(f"_record.{field}")).alias(field)
+
+
+def client_history(records: DataFrame, changes: DataFrame, span_seconds: int = SPAN_SECONDS) -> DataFrame:
+    """Every client's past and present ``name`` and ``email``, each pair with ``valid_from`` and ``valid_to``.
+
+    What holds at a time is what ``current_clients`` gives for the records and changes up to then. Both times
+    are event times: ``valid_from`` is NULL for what rests on undated events alone, ``valid_to`` for what still
+    holds. Changes of one time count as one. A client created again after a delete starts a new row.
+
+    Each client's changes are cut into spans of time, and what was known before a span is carried into it,
+    so a client with a large share of all changes is spread over its spans.
+    """
+    kinds, first, at = ["_record", "_delete", "_name", "_email"], Window.unboundedPreceding, F.col("event_timestamp")
+    span = F.coalesce(F.floor(at / span_seconds), F.lit(-(2**63)))
+    moments = _latest_changes(records, changes, "client_id", "event_timestamp").withColumns({"_span": span, "_own": F.lit(True)})
+    spans = Window.partitionBy("client_id").orderBy("_span")
+    carried = moments.groupBy("client_id", "_span").agg(*[F.max(kind).alias(kind) for kind in kinds]).select(
+        "client_id", "_span", F.lit(False).alias("_own"), *[F.max(kind).over(spans.rowsBetween(first, -1)).alias(kind) for kind in kinds])
+    inside = Window.partitionBy("client_id", "_span").orderBy("_own", at.asc_nulls_first())
+    known = moments.unionByName(carried, allowMissingColumns=True).select(
+        "client_id", "_span", "_own", "event_timestamp", *[F.max(kind).over(inside.rowsBetween(first, 0)).alias(kind) for kind in kinds])
+    states = known.select("client_id", "_span", "_own", "event_timestamp", F.when(_exists(), F.struct(_value("name"), _value("email"))).alias("_state"))
+    turns = states.withColumn("_before", F.lag("_state").over(inside)).where(F.col("_own") & ~F.col("_state").eqNullSafe(F.col("_before")))
+    turns = turns.select("client_id", "_span", "event_timestamp", "_state")
+    # The last state of a span holds until the first turn of the client's next one.
+    after = turns.groupBy("client_id", "_span").agg(F.min("event_timestamp").alias("event_timestamp")).select(
+        "client_id", "_span", F.lead("event_timestamp").over(spans).alias("event_timestamp")).where("event_timestamp is not null")
+    until = F.lead("event_timestamp").over(Window.partitionBy("client_id", "_span").orderBy(at.asc_nulls_first()))
+    return turns.unionByName(after, allowMissingColumns=True).withColumn("valid_to", until).where("_state is not null").select(
+        "client_id", "_state.name", "_state.email", at.alias("valid_from"), "valid_to")
 
 
 def enrich_sales(creates: DataFrame, records: DataFrame, span_seconds: int = SPAN_SECONDS) -> DataFrame:

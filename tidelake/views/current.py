@@ -21,6 +21,15 @@ def current_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.current_clients(clients.stored_snapshot(spark, tables_dir), ops.client_changes(messages))
 
 
+def client_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name and email a client has had, with the time each was valid, for reports as of any date."""
+    messages = parse_client_events(decode_envelope(clients.read_topics_batch(spark, tables_dir)), updates=True)
+    shared_checkpoint_dir(spark)
+    # The history reads the changes more than once; stored, their names are folded once.
+    changes = ops.client_changes(messages).checkpoint()
+    return ops.client_history(clients.stored_snapshot(spark, tables_dir), changes)
+
+
 def enrich_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every created sale with the client record that was valid then."""
     created = sales.sales_trusted(spark, tables_dir).where("event_type = 'CREATE'")
