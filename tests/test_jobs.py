@@ -266,6 +266,21 @@ def test_later_rows_merge_matches_general_merge(spark, scratch, tables):
     assert general.exceptAll(fast).isEmpty() and fast.exceptAll(general).isEmpty()
 
 
+def test_snapshot_from_one_file_is_spread_over_all_tasks(spark, scratch):
+    # Clients made up for the test, all in one partition, as a table in a single file is read.
+    stored = spark.range(0, 4000, 1, 1).select(F.col("id").alias("client_id"), F.lit("old").alias("name"))
+    order = ("name",)
+    write_snapshot(stored, scratch)
+    new = stored.where("client_id < 40").withColumn("name", F.lit("new"))
+    clients_job.upsert_latest(spark, new, scratch, order=order, new_rows_are_later=True)
+    tasks = spark.sparkContext.defaultParallelism
+    for version in (1, 2):
+        rows = spark.read.parquet(version_path(scratch, version))
+        files = rows.where("name = 'old'").groupBy(F.input_file_name()).count().collect()
+        assert max(f["count"] for f in files) <= 4000 / tasks * 1.5
+    assert rows.count() == 4000 and rows.where("name = 'new'").count() == 40
+
+
 def test_publish_halves_then_run_lands_each_message_once(spark, scratch, tables):
     outbox = spark.read.parquet(f"{tables}/outbox.parquet")
     config = clients_job.ClientsConfig(f"{scratch}/log", f"{scratch}/lake", f"{scratch}/ckpt")

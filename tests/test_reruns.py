@@ -39,6 +39,18 @@ def test_repeated_run_time_keeps_new_clients(spark, scratch):
         run_clients(spark, config, "2024-03-01 01:00:00")
 
 
+def test_repeated_run_stopped_early_is_caught_up(spark, scratch):
+    config = _config(scratch)
+    runs = (("2024-03-02 01:00:00", None), ("2024-03-02 01:00:00", "processed"), ("2024-03-03 01:00:00", None))
+    for client, (run_ts, stop_after) in enumerate(runs, 1):
+        messages = [_client(f"e{client}", client, "Ann", 1e9, "a@b.c"), _client(f"f{client}", 9, "Bob", 1e9 - client, "b@b.c")]
+        _append_log(spark, config.log, messages[: 1 if client == 3 else 2], start_offset=2 * client)
+        run_clients(spark, config, run_ts, stop_after=stop_after)
+    assert _clients(spark, config) == {1, 2, 3, 9}
+    # Of two events processed at the same time the later one stays, whichever run brought it.
+    assert read_snapshot(spark, config.snapshot_root).data.where("client_id = 9").first().event_id == "f1"
+
+
 def test_old_log_files_are_read(spark, scratch):
     config = _config(scratch)
     _append_log(spark, config.log, [_client("e1", 1, "Ann", 1e9, "a@b.c")])

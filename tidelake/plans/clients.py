@@ -172,11 +172,10 @@ def unmerged_processed(spark: SparkSession, config: ClientsConfig) -> DataFrame:
         (F.concat("year", "month", "day") >= F.lit(day))
         & (F.col("processed_at") >= F.timestamp_micros(F.lit(newest)))
     )
-    best = stored_table(latest_per_key(recent, ("client_id",), CLIENT_ORDER), "recent-records")
-    # The snapshot is cut down to the run's clients where it lies; only those rows are shuffled.
-    held = stored.data.select("client_id", F.struct(*CLIENT_ORDER).alias("_held"))
-    held = held.join(best.select("client_id"), "client_id", "left_semi")
-    best = best.join(held, "client_id", "left")
+    best = latest_per_key(recent, ("client_id",), CLIENT_ORDER)
+    # No stored row is newer than these, and one that is older loses: only the newest are compared.
+    held = stored.data.where(F.unix_micros("processed_at") == newest)
+    best = best.join(held.select("client_id", F.struct(*CLIENT_ORDER).alias("_held")), "client_id", "left")
     beats = F.col("_held").isNull() | (F.struct(*CLIENT_ORDER) > F.col("_held"))
     return best.where(beats).select(*processed.columns)
 

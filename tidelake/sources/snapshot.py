@@ -79,6 +79,9 @@ def write_snapshot(
     ``schema`` optionally casts and orders the columns before writing. ``known_non_empty`` skips
     the emptiness check when the caller has established it (a merge with new rows), so the
     merge is not run once just to find a first row.
+
+    The first version is dealt out evenly to as many files as tasks can run at once. A merge writes stored
+    rows in the tasks that read them, so later versions keep that layout without a shuffle.
     """
     if not known_non_empty and df.isEmpty():
         return None
@@ -87,6 +90,8 @@ def write_snapshot(
     version = (existing[-1] + 1) if existing else 1
     if schema is not None:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    if not existing:
+        df = df.repartition(spark.sparkContext.defaultParallelism)
     path = version_path(root, version)
     _own.add(path)
     _unfinished.add(path)
